@@ -9,12 +9,16 @@ Jobs that write tables write them under the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from histolog import schema as S
 from histolog.config import DEFAULT
 from histolog.plans import accessioning as acc
-from histolog.plans import dispatch, grouped, rows, sectioning
+from histolog.plans import audit, dispatch, graph, grouped, ingest, mining, rows, sectioning
 from histolog.plans import translate as tr
-from histolog.sources.lis import read_events, read_tables, table_path
+from histolog.session import new_output_dir
+from histolog.sources.lis import read_events, read_late, read_source, read_tables, table_path
+from histolog.sources.sinks import write_log, write_partitioned_log, write_sorted
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,3 +226,198 @@ def case_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     events, access = read_tables(spark, data_dir)
     case = tr.largest_case(events)
     return tr.case_trace(tr.translate_all(events, access), case)
+
+
+def translate_event_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log with the three corrected readings, written as Parquet and read back."""
+    events, access = read_tables(spark, data_dir)
+    path = write_log(tr.translate_all(events, access, clean=True), new_output_dir(spark, "translate_event_log_clean"))
+    return read_source(spark, path, S.EVENT_LOG)
+
+
+def stored_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete event log written as a Parquet dataset and read back."""
+    path = write_log(translate_event_log(spark, data_dir), new_output_dir(spark, "event_log"))
+    return read_source(spark, path, S.EVENT_LOG)
+
+
+def accessioning_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity 20 written as a Parquet log part and read back."""
+    events, access = read_tables(spark, data_dir)
+    path = write_log(acc.accessioning_log(events, access), new_output_dir(spark, "accessioning_log"))
+    return read_source(spark, path, S.EVENT_LOG)
+
+
+def sort_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log sorted for export, written ordered across files, read back in that order."""
+    log = translate_event_log(spark, data_dir)
+    order = tr.export_order()
+    path = write_sorted(log, new_output_dir(spark, "sorted_event_log"), order)
+    return read_source(spark, path, S.EVENT_LOG).orderBy(*order)
+
+
+def write_event_log_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log written partitioned by activity and UTC date, read back with ``event_date``."""
+    path = write_partitioned_log(translate_event_log(spark, data_dir), new_output_dir(spark, "event_log_by_date"))
+    return spark.read.parquet(path).select(*S.LOG_COLUMNS, "event_date")
+
+
+# --- process mining ---------------------------------------------------------------------
+
+
+def activity_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, rows without time and cases per activity and event type."""
+    return mining.activity_event_counts(translate_event_log(spark, data_dir))
+
+
+def case_throughput_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last event, elapsed hours and events per case."""
+    return mining.case_throughput_times(translate_event_log(spark, data_dir))
+
+
+def activity_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start-to-finish seconds per activity and token."""
+    return mining.activity_durations(translate_event_log(spark, data_dir))
+
+
+def directly_follows_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The directly-follows graph of activity steps."""
+    return mining.directly_follows_counts(translate_event_log(spark, data_dir))
+
+
+def trace_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per trace variant."""
+    return mining.trace_variants(translate_event_log(spark, data_dir))
+
+
+def handover_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handovers of work between users within cases."""
+    return mining.handover_counts(translate_event_log(spark, data_dir))
+
+
+def lab_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and cases per laboratory and month."""
+    return mining.lab_monthly_volume(translate_event_log(spark, data_dir))
+
+
+def case_turnaround_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate throughput percentiles per registration month."""
+    return mining.case_turnaround_percentiles(translate_event_log(spark, data_dir))
+
+
+def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered but undispatched cases at the end of each day."""
+    return mining.open_case_backlog(translate_event_log(spark, data_dir))
+
+
+def activity_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps reachable from each step over directly-follows edges, with fewest hops."""
+    edges = directly_follows_counts(spark, data_dir)
+    r = graph.reachability(edges, ["from_name", "from_type"], ["to_name", "to_type"])
+    return r.select("from_name", "from_type", "to_name", "to_type", "hops")
+
+
+def handover_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams of users connected through handovers."""
+    cc = graph.connected_components(handover_counts(spark, data_dir), "from_user", "to_user")
+    return cc.select(F.col("node").alias("username"), "component", "component_size")
+
+
+# --- raw tables -----------------------------------------------------------------------------
+
+
+def event_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local and UTC time of every audit row."""
+    return audit.event_timestamps(_events(spark, data_dir))
+
+
+def actor_previous_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each action with the same user's previous action."""
+    return audit.actor_previous_action(_events(spark, data_dir))
+
+
+def actor_gap_to_next(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each action with the time to the same user's next action."""
+    return audit.actor_gap_to_next(_events(spark, data_dir))
+
+
+def actor_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions and cases per user and local day."""
+    return audit.actor_daily_workload(_events(spark, data_dir))
+
+
+def workstation_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions and users per workstation and local hour."""
+    return audit.workstation_hourly_load(_events(spark, data_dir))
+
+
+def approx_distinct_cases_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct cases per local day."""
+    return audit.approx_distinct_cases_per_day(_events(spark, data_dir))
+
+
+def archive_retrieval_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between a case's last archiving and its next retrieval."""
+    return audit.archive_retrieval_lag(_events(spark, data_dir))
+
+
+def duplicate_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit rows occurring more than once."""
+    return audit.duplicate_event_rows(_events(spark, data_dir))
+
+
+def dedupe_lis_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct audit rows with their number of copies."""
+    return audit.dedupe_lis_events(_events(spark, data_dir))
+
+
+def unmatched_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit rows that no activity rule selects."""
+    return audit.unmatched_event_rows(_events(spark, data_dir))
+
+
+def dst_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local times skipped or repeated by daylight-saving changes."""
+    events, access = read_tables(spark, data_dir)
+    return audit.dst_local_times(events, access)
+
+
+def orphan_accesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accesses to cases the audit table does not know."""
+    raw = read_source(spark, table_path(data_dir, "lis_access"), S.LIS_ACCESS_RAW)
+    return audit.orphan_accesses(_events(spark, data_dir), raw)
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-sent share and delay of a late delivery per delivery day."""
+    late = read_late(spark, table_path(data_dir, "lis_events_late"))
+    return audit.late_arrival_report(_events(spark, data_dir), late)
+
+
+def validate_lis_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split raw audit rows into a validated and a quarantine table; returns the quarantine."""
+    raw = read_source(spark, table_path(data_dir, "lis_events"), S.LIS_EVENTS)
+    passing, failing = audit.validate(raw)
+    root = new_output_dir(spark, "validate_lis_events")
+    passing.write.mode("overwrite").parquet(f"{root}/validated")
+    failing.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
+# --- ingest ---------------------------------------------------------------------------------
+
+
+def convert_lis_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite both raw tables as hash-partitioned Parquet; returns the access table read back."""
+    return ingest.convert_lis_files(spark, data_dir, new_output_dir(spark, "convert_lis_files"))
+
+
+def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the late delivery into a store of the audit table; returns the merged store."""
+    root = new_output_dir(spark, "audit_store")
+    return ingest.merge_late_delivery(spark, data_dir, root)
+
+
+def refresh_event_log_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a stored log up to date after the late delivery, recomputing affected cases and users."""
+    return ingest.refresh_after_delivery(spark, data_dir, new_output_dir(spark, "refresh_event_log"))

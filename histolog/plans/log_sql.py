@@ -298,3 +298,134 @@ TRANSLATE_EVENT_LOG_CASE_TOKENS_SQL = (
     "SELECT event_name, event_type, happened_at, requisitionid, requisitionid AS token_id, token_type, revision, "
     f"username, workstation, lab_ref FROM ({TRANSLATE_EVENT_LOG_SQL})"
 )
+
+
+# --- views of the raw tables ---------------------------------------------------------
+
+_ALL11 = TIE_COLUMNS
+
+ACTOR_DAILY_WORKLOAD_SQL = """SELECT username, eventdate, count(*) AS actions, count(DISTINCT requisitionid) AS cases
+FROM lis_events WHERE username IS NOT NULL GROUP BY username, eventdate"""
+
+WORKSTATION_HOURLY_LOAD_SQL = """SELECT workstation, CAST(eventtime // 3600000000000 AS INT) AS local_hour,
+  count(*) AS actions, count(DISTINCT username) AS users
+FROM lis_events WHERE workstation IS NOT NULL AND eventtime IS NOT NULL GROUP BY 1, 2"""
+
+DEDUPE_LIS_EVENTS_SQL = f"SELECT {_ALL11}, count(*) AS copies FROM lis_events GROUP BY ALL"
+DUPLICATE_EVENT_ROWS_SQL = f"SELECT {_ALL11}, count(*) AS copies FROM lis_events GROUP BY ALL HAVING count(*) >= 2"
+
+UNMATCHED_EVENT_ROWS_SQL = f"""SELECT {_ALL11} FROM lis_events WHERE NOT COALESCE(
+  COALESCE(eventid = 'AO', false) OR COALESCE(eventid = 'ERF' AND eventcategory = '2', false)
+  OR COALESCE(eventcategory = '934', false) OR COALESCE(eventid IN ('ARCH', 'DELA'), false)
+  OR COALESCE(eventcategory = 'FREM' AND eventid = 'START', false) OR COALESCE(eventcategory = 'DEKAL', false)
+  OR COALESCE(eventcategory IN ('STØP', 'IN_ATEK2_HBE') AND status IS NOT NULL, false)
+  OR COALESCE(eventcategory = 'KOORD' AND eventid = 'STOP', false) OR COALESCE(eventcategory = 'SECT' AND eventid = 'STOP', false)
+  OR COALESCE(eventcategory = 'FARG' AND status IN ('IN-TTHIST', 'FARGE', 'IN_DAKO_HBE', 'IN_BENCH'), false)
+  OR COALESCE(eventcategory = 'SKAN', false) OR COALESCE(eventid IN ('PAT_DAN', 'PAT_EAN'), false), false)"""
+
+ORPHAN_ACCESSES_SQL = """SELECT requisitionid, eventdate, eventtime, username FROM lis_access a
+WHERE requisitionid IS NULL OR NOT EXISTS (SELECT 1 FROM lis_events e WHERE e.requisitionid = a.requisitionid)"""
+
+ACTOR_PREVIOUS_ACTION_SQL = _with(EV) + f"""SELECT username, happened_at, requisitionid, eventid,
+  lag(happened_at) OVER w AS prev_at, lag(eventid) OVER w AS prev_eventid
+FROM ev WHERE username IS NOT NULL AND happened_at IS NOT NULL
+WINDOW w AS (PARTITION BY username ORDER BY happened_at, {TIE})"""
+
+ACTOR_GAP_TO_NEXT_SQL = _with(EV) + f"""SELECT username, happened_at, requisitionid, eventid,
+  date_diff('microsecond', happened_at, lead(happened_at) OVER w) AS gap_us
+FROM ev WHERE username IS NOT NULL AND happened_at IS NOT NULL
+WINDOW w AS (PARTITION BY username ORDER BY happened_at, {TIE})"""
+
+VALIDATE_LIS_EVENTS_SQL = f"""SELECT * FROM (SELECT {_ALL11},
+  CASE WHEN requisitionid IS NULL THEN 'null_case'
+       WHEN eventdate IS NULL OR eventtime IS NULL THEN 'null_time'
+       WHEN eventtime < 0 OR eventtime >= 86400000000000 THEN 'bad_time'
+       WHEN regexp_matches(eventid, '^\\s|\\s$') OR regexp_matches(eventcategory, '^\\s|\\s$') THEN 'padded_code' END AS reason
+  FROM lis_events) WHERE reason IS NOT NULL"""
+
+ARCHIVE_RETRIEVAL_LAG_SQL = _with(EV) + """, arch AS (SELECT requisitionid, max(happened_at) AS archived_at FROM ev
+  WHERE requisitionid IS NOT NULL AND eventid = 'ARCH' AND regexp_matches(info, '\\S+ \\S+ \\d+ RESTMAT') GROUP BY 1)
+SELECT a.requisitionid, a.archived_at, min(e.happened_at) AS retrieved_at,
+  date_diff('microsecond', a.archived_at, min(e.happened_at)) / 86400e6 AS days
+FROM arch a JOIN ev e ON e.requisitionid = a.requisitionid AND e.eventid = 'DELA' AND e.happened_at > a.archived_at
+GROUP BY a.requisitionid, a.archived_at"""
+
+_LATE = f"""late AS (SELECT * EXCLUDE (_l), {_UTC} AS happened_at FROM (SELECT *, {_LOCAL} AS _l FROM lis_events_late))"""
+
+LATE_ARRIVAL_REPORT_SQL = _with(_LATE) + f"""SELECT CAST(delivered_at AS DATE) AS delivery_date, count(*) AS delivered,
+  count(*) FILTER (WHERE resent) AS resent, count(*) - count(*) FILTER (WHERE resent) AS fresh,
+  max(date_diff('microsecond', happened_at, delivered_at) / 3600e6) AS max_delay_hours
+FROM (SELECT l.*, EXISTS (SELECT 1 FROM lis_events e WHERE {' AND '.join(f'e.{c} IS NOT DISTINCT FROM l.{c}' for c in _ALL11.split(', '))}) AS resent
+      FROM late l) GROUP BY 1"""
+
+MERGE_LATE_EVENTS_SQL = f"""SELECT {_ALL11} FROM lis_events
+UNION ALL
+SELECT * FROM (SELECT DISTINCT {_ALL11} FROM lis_events_late EXCEPT SELECT {_ALL11} FROM lis_events)"""
+
+# --- views of the event log ---------------------------------------------------------------
+
+_LOG = f"log AS ({TRANSLATE_EVENT_LOG_SQL})"
+
+ACTIVITY_EVENT_COUNTS_SQL = "WITH " + _LOG + """
+SELECT event_name, event_type, count(*) AS events, count(*) FILTER (WHERE happened_at IS NULL) AS null_times,
+  count(DISTINCT requisitionid) AS cases FROM log GROUP BY 1, 2"""
+
+CASE_THROUGHPUT_TIMES_SQL = "WITH " + _LOG + """
+SELECT requisitionid, min(happened_at) AS first_at, max(happened_at) AS last_at,
+  date_diff('microsecond', min(happened_at), max(happened_at)) / 3600e6 AS hours, count(*) AS events
+FROM log WHERE requisitionid IS NOT NULL GROUP BY 1"""
+
+ACTIVITY_DURATIONS_SQL = "WITH " + _LOG + """
+SELECT * , date_diff('microsecond', started_at, finished_at) / 1e6 AS seconds FROM (
+  SELECT event_name, requisitionid, token_id,
+    min(happened_at) FILTER (WHERE event_type = 1) AS started_at, max(happened_at) FILTER (WHERE event_type = 2) AS finished_at
+  FROM log WHERE happened_at IS NOT NULL AND event_name IS NOT NULL AND requisitionid IS NOT NULL AND token_id IS NOT NULL
+  GROUP BY 1, 2, 3) WHERE started_at IS NOT NULL AND finished_at IS NOT NULL"""
+
+_CASE_ORDER = ", ".join(
+    f"{c} ASC NULLS FIRST" for c in ["happened_at", "event_name", "event_type", "token_id", "token_type", "username", "workstation", "lab_ref"]
+)
+
+DIRECTLY_FOLLOWS_COUNTS_SQL = "WITH " + _LOG + f"""
+SELECT from_name, from_type, event_name AS to_name, event_type AS to_type, count(*) AS pairs FROM (
+  SELECT *, lag(event_name) OVER w AS from_name, lag(event_type) OVER w AS from_type FROM log
+  WHERE requisitionid IS NOT NULL AND happened_at IS NOT NULL
+  WINDOW w AS (PARTITION BY requisitionid ORDER BY {_CASE_ORDER})) WHERE from_type IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
+HANDOVER_COUNTS_SQL = "WITH " + _LOG + f"""
+SELECT from_user, username AS to_user, count(*) AS handovers FROM (
+  SELECT *, lag(username) OVER w AS from_user FROM log
+  WHERE requisitionid IS NOT NULL AND happened_at IS NOT NULL
+  WINDOW w AS (PARTITION BY requisitionid ORDER BY {_CASE_ORDER}))
+WHERE from_user IS NOT NULL AND username IS NOT NULL AND from_user <> username GROUP BY 1, 2"""
+
+TRACE_VARIANTS_SQL = "WITH " + _LOG + f"""
+, steps AS (SELECT requisitionid, string_agg(CAST(event_name AS VARCHAR) || ':' || CAST(event_type AS VARCHAR), ',' ORDER BY {_CASE_ORDER}) AS v
+  FROM log WHERE requisitionid IS NOT NULL AND happened_at IS NOT NULL GROUP BY 1)
+SELECT coalesce(s.v, '') AS variant, count(*) AS cases
+FROM (SELECT DISTINCT requisitionid FROM log WHERE requisitionid IS NOT NULL) c LEFT JOIN steps s USING (requisitionid)
+GROUP BY 1"""
+
+LAB_MONTHLY_VOLUME_SQL = "WITH " + _LOG + """
+SELECT lab_ref, CAST(date_trunc('month', happened_at) AS DATE) AS month_start, count(*) AS events,
+  count(DISTINCT requisitionid) AS cases FROM log WHERE happened_at IS NOT NULL GROUP BY 1, 2"""
+
+OPEN_CASE_BACKLOG_SQL = "WITH " + _LOG + """
+, c AS (SELECT requisitionid, CAST(min(happened_at) FILTER (WHERE event_name = 20 AND event_type = 2) AS DATE) AS reg,
+    CAST(min(happened_at) FILTER (WHERE event_name = 80) AS DATE) AS disp
+  FROM log WHERE requisitionid IS NOT NULL GROUP BY 1),
+d AS (SELECT CAST(unnest(generate_series(min(reg), max(reg), INTERVAL 1 DAY)) AS DATE) AS backlog_date FROM c)
+SELECT backlog_date, (SELECT count(*) FROM c WHERE reg <= backlog_date AND (disp IS NULL OR disp > backlog_date)) AS open_cases
+FROM d"""
+
+DISPATCH_REASSIGNMENT_RATE_SQL = _with(EV, DISPATCH) + """
+SELECT CAST(date_trunc('month', f.happened_at) AS DATE) AS month_start, count(*) AS cases,
+  count(*) FILTER (WHERE r.n >= 2) AS reassigned, count(*) FILTER (WHERE r.n >= 2) / count(*) AS rate
+FROM disp_first f JOIN (SELECT requisitionid, count(*) AS n FROM disp GROUP BY 1) r USING (requisitionid)
+WHERE f.requisitionid IS NOT NULL AND f.happened_at IS NOT NULL GROUP BY 1"""
+
+ACCESSIONING_STAGE_COUNTS_SQL = _with(EV, AC, ACC_FIN, SA, ACC_SA, ACC_SM) + """
+SELECT 'finish' AS stage, (SELECT count(*) FROM acc_fin) AS row_count
+UNION ALL SELECT 'start_access', (SELECT count(*) FROM acc_sa)
+UNION ALL SELECT 'start_manual', (SELECT count(*) FROM acc_sm)
+UNION ALL SELECT 'log', (SELECT count(*) FROM acc_fin) + (SELECT count(*) FROM acc_sa) + (SELECT count(*) FROM acc_sm)"""

@@ -9,7 +9,7 @@ Spark reuses their exchanges.  Building the plan runs no job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histolog.config import DEFAULT, Config
@@ -21,39 +21,75 @@ from histolog.plans.sectioning import Sectioning
 from histolog.schema import LOG_COLUMNS
 
 
-def translate_all(
-    events: DataFrame,
-    access: DataFrame,
-    cfg: Config = DEFAULT,
-    token_ids: str = "token",
-    clean: bool = False,
-) -> DataFrame:
-    """Translate audit actions and case accesses into the event log.
+CASE_SCOPE = "case"
+TOKEN_SCOPE = "token"
+USER_SCOPE = "user"
 
-    ``token_ids='case'`` writes the case id as token id on every row.
-    ``clean=True`` switches on the corrected readings: one decalcification event
-    per row, reassignments without the first dispatch and emitted once, and
-    closed sectioning batches finishing at the next batch's first scan.
-    """
+
+def case_parts(events: DataFrame, access: DataFrame, cfg: Config = DEFAULT, clean: bool = False) -> list[DataFrame]:
+    """Activities whose rows for a case depend only on that case's rows and accesses."""
     starts = acc.start_access_rows(events, access, cfg)
     finishes = grouped.grossing_finish_rows(events, cfg)
     firsts = dispatch.first_per_recipient(events, cfg)
-    sect = Sectioning(events, cfg, clean)
-    log = union_logs(
+    return [
         row_activities(events, cfg, clean),
         acc.accessioning_start_access(events, access, cfg, starts),
-        acc.accessioning_start_manual(events, access, cfg, starts),
         grouped.grossing_finish(events, cfg, finishes),
         grouped.grossing_start(events, access, cfg, finishes),
         grouped.container_archived(events, cfg),
         grouped.container_retrieved(events, cfg),
         grouped.processing(events, cfg),
         grouped.automatic_embedding(events, cfg),
-        grouped.embedding_coordination(events, cfg),
-        sect.log(),
         dispatch.case_assignment(events, cfg, firsts),
         dispatch.case_reassignment(events, cfg, firsts, clean),
+    ]
+
+
+def token_parts(events: DataFrame, cfg: Config = DEFAULT) -> list[DataFrame]:
+    """Activities grouped by token alone."""
+    return [grouped.embedding_coordination(events, cfg)]
+
+
+def user_parts(events: DataFrame, starts: DataFrame, cfg: Config = DEFAULT, clean: bool = False) -> list[DataFrame]:
+    """Activities that depend on a user's whole timeline: manual accessioning and sectioning.
+
+    ``starts`` are the access starts (``requisitionid, happened_at, username``)
+    that enter the users' accessioning timelines.
+    """
+    return [
+        acc.accessioning_start_manual(events, None, cfg, starts),
+        Sectioning(events, cfg, clean).log(),
+    ]
+
+
+def scoped_log(events: DataFrame, access: DataFrame, cfg: Config = DEFAULT, clean: bool = False) -> DataFrame:
+    """The log with ``_scope`` and ``_key``: the case, token or user whose input rows determine the row."""
+    starts = acc.start_access_rows(events, access, cfg)
+    tag = lambda df, scope, key: df.select(*LOG_COLUMNS, F.lit(scope).alias("_scope"), F.col(key).alias("_key"))
+    parts = (
+        [tag(df, CASE_SCOPE, "requisitionid") for df in case_parts(events, access, cfg, clean)]
+        + [tag(df, TOKEN_SCOPE, "token_id") for df in token_parts(events, cfg)]
+        + [tag(df, USER_SCOPE, "username") for df in user_parts(events, starts, cfg, clean)]
     )
+    return union_logs(*parts)
+
+
+def translate_all(
+    events: DataFrame,
+    access: DataFrame,
+    cfg: Config = DEFAULT,
+    token_ids: str = "token",
+    clean: bool = False,
+) -> DataFrame:
+    """Translate audit actions and case accesses into the event log.
+
+    ``token_ids='case'`` writes the case id as token id on every row.
+    ``clean=True`` switches on the corrected readings: one decalcification event
+    per row, reassignments without the first dispatch and emitted once, and
+    closed sectioning batches finishing at the next batch's first scan.
+    """
+    starts = acc.start_access_rows(events, access, cfg)
+    log = union_logs(*case_parts(events, access, cfg, clean), *token_parts(events, cfg), *user_parts(events, starts, cfg, clean))
     if token_ids == "case":
         log = log.withColumn("token_id", F.col("requisitionid"))
     elif token_ids != "token":
@@ -61,9 +97,6 @@ def translate_all(
     return log.select(*LOG_COLUMNS)
 
 
-LOG_ORDER = LOG_COLUMNS
-
-
 def order_log(log: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Sort ascending, nulls first, on ``by`` and then the remaining columns."""
     by = list(by or ["happened_at"])
@@ -81,18 +114,21 @@ def case_trace(log: DataFrame, case_id: int) -> DataFrame:
     return order_log(log.where(F.col("requisitionid") == F.lit(case_id).cast("long")))
 
 
+EXPORT_KEYS = ["happened_at", "requisitionid", "event_name", "event_type"]
+
+
+def export_order() -> list:
+    """Time, case, activity, type, then the remaining columns; ascending, nulls first."""
+    rest = [c for c in LOG_COLUMNS if c not in EXPORT_KEYS]
+    return [F.col(c).asc_nulls_first() for c in EXPORT_KEYS + rest]
+
+
 def sort_for_export(log: DataFrame) -> DataFrame:
-    """The log ordered by time, case, activity, type and the rest, for process-mining tools."""
-    return order_log(log, ["happened_at", "requisitionid", "event_name", "event_type"])
+    """The log ordered for process-mining tools."""
+    return log.orderBy(*export_order())
 
 
 def largest_case(events: DataFrame) -> int | None:
     """The largest case id of the audit table (one scalar to the driver)."""
     row = events.agg(F.max("requisitionid").alias("m")).first()
     return None if row is None else row["m"]
-
-
-def empty_translation(spark: SparkSession) -> DataFrame:
-    from histolog.operators.emit import empty_log
-
-    return empty_log(spark)

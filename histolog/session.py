@@ -54,3 +54,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of job ``name``."""
     return os.path.join(shared_dir(spark), name, uuid.uuid4().hex)
+
+
+def materialize(df, name: str):
+    """Compute ``df`` once and cut its lineage.
+
+    Uses ``checkpoint()`` into the session's checkpoint folder when one is set,
+    else writes a Parquet table under the shared folder and reads it back.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -39,7 +39,8 @@ def neighbour(
     )
     edge = F.max if previous else F.min
     fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)] + [F.col(v).alias(f"_v{i}") for i, v in enumerate(values)]
-    ends = df.groupBy(*keys).agg(edge(F.struct(*fields)).alias("_end"))
+    # Derived from ``out`` so that both uses share the window's exchange.
+    ends = out.groupBy(*keys).agg(edge(F.struct(*fields)).alias("_end"))
     wb = Window.partitionBy(*key).orderBy(bucket)
     carry = ends.select(*keys, shift(F.col("_end")).over(wb).alias("_carry"))
     out = out.join(carry, on=keys, how="left")
@@ -65,7 +66,7 @@ def running_total(
     else:
         w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = df.withColumn(out, F.sum(value).over(w))
-    totals = df.groupBy(*keys).agg(F.sum(value).alias("_total"))
+    totals = within.groupBy(*keys).agg(F.sum(value).alias("_total"))
     wb = Window.partitionBy(*key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, F.coalesce(F.sum("_total").over(wb), F.lit(0)).alias("_offset"))
     return (

@@ -23,6 +23,7 @@ from histolog.operators.emit import emit_event, emit_rules, event_struct, union_
 from histolog.operators.pick import order_key
 from histolog.operators.timeline import neighbour, running_total
 from histolog.schema import EVENT_COLUMNS
+from histolog.session import materialize
 
 DEC = "decimal(38,0)"
 
@@ -106,7 +107,7 @@ def batched_scans(events: DataFrame, cfg: Config = DEFAULT, prof: DataFrame | No
 
 
 def sectioning_batches(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    return batched_scans(events, cfg).select("username", "happened_at", "requisitionid", "tokenid", "batch")
+    return Sectioning(events, cfg).batched.select("username", "happened_at", "requisitionid", "tokenid", "batch")
 
 
 def batch_summary(batched: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def batch_summary(batched: DataFrame) -> DataFrame:
 
 
 def sectioning_batch_summary(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    return batch_summary(batched_scans(events, cfg)).select(
+    return Sectioning(events, cfg).summary.select(
         "username", "batch", "first_at", "last_at", "scans", "span_seconds", "seconds_per_scan"
     )
 
@@ -211,15 +212,14 @@ def batch_bounds(summary: DataFrame, median: DataFrame, clean: bool = False) ->
 
 
 def sectioning_median_time_per_item(events: DataFrame, cfg: Config = DEFAULT, approximate: bool = False) -> DataFrame:
-    med = median_time_per_item(batch_summary(batched_scans(events, cfg)), cfg, approximate)
+    med = median_time_per_item(Sectioning(events, cfg).summary, cfg, approximate)
     if approximate:
         return med.select("username", "raw_seconds", "seconds", "capped")
     return med
 
 
 def sectioning_batch_bounds(events: DataFrame, cfg: Config = DEFAULT, clean: bool = False) -> DataFrame:
-    summary = batch_summary(batched_scans(events, cfg))
-    return batch_bounds(summary, median_time_per_item(summary, cfg), clean)
+    return Sectioning(events, cfg, clean).bounds
 
 
 def _lab(cfg: Config) -> Column:
@@ -241,20 +241,26 @@ def _emit_batched(batched: DataFrame, bounds: DataFrame, mode: str, cfg: Config)
 
 
 class Sectioning:
-    """The shared intermediate tables of activity 60, built once per translation."""
+    """The shared intermediate tables of activity 60, built once per translation.
 
-    def __init__(self, events: DataFrame, cfg: Config = DEFAULT, clean: bool = False):
+    With ``materialized=True`` (the default) the batched scans are computed once
+    and their lineage cut (:func:`histolog.session.materialize`): the summary,
+    medians, bounds and all three modes then read that table instead of
+    recomputing the scan-level windows for each use.
+    """
+
+    def __init__(self, events: DataFrame, cfg: Config = DEFAULT, clean: bool = False, materialized: bool = True):
         self.cfg = cfg
         self.scans = scans(events, cfg)
         self.profile = profile(self.scans, cfg)
-        self.batched = batched_scans(events, cfg, self.profile)
+        batched = batched_scans(events, cfg, self.profile)
+        self.batched = materialize(batched, "sectioning_batches") if materialized else batched
         self.summary = batch_summary(self.batched)
         self.median = median_time_per_item(self.summary, cfg)
         self.bounds = batch_bounds(self.summary, self.median, clean)
 
     def quick(self) -> DataFrame:
-        quick_actors = self.profile.where(F.col("mode") == "quick").select("username")
-        rows = self.scans.join(quick_actors, "username", "inner")
+        rows = self.batched.where(F.col("mode") == "quick")
         return emit_event(rows, C.SECTIONING, C.START, token="tokenid", token_type=C.BLOCK_TOKEN, lab_ref=_lab(self.cfg))
 
     def open_start(self) -> DataFrame:

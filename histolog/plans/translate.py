@@ -1,10 +1,11 @@
 """The full translation: sixteen activities as one event log.
 
-Row-level activities run as one pass over the audit rows; each grouped activity
-is its own aggregation over a filtered, column-pruned scan.  Intermediates that
+By default the audit rows are first staged once, partitioned by rule family
+(:mod:`histolog.plans.staging`), and each rule reads only its family's
+partition.  Unstaged, row-level activities share one pass over the audit rows
+and each grouped activity is its own aggregation over a filtered scan.  Intermediates that
 several activities share (access starts, grossing finishes, per-recipient first
-dispatches, sectioning tables) are built once and referenced by each user, so
-Spark reuses their exchanges.  Building the plan runs no job.
+dispatches, sectioning tables) are built once and referenced by each user.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from histolog.config import DEFAULT, Config
 from histolog.operators.emit import union_logs
 from histolog.plans import accessioning as acc
-from histolog.plans import dispatch, grouped
-from histolog.plans.rows import row_activities
+from histolog.plans import dispatch, grouped, rows
+from histolog.plans.staging import Families, staged_families
 from histolog.plans.sectioning import Sectioning
 from histolog.schema import LOG_COLUMNS
 
@@ -26,50 +27,78 @@ TOKEN_SCOPE = "token"
 USER_SCOPE = "user"
 
 
-def case_parts(events: DataFrame, access: DataFrame, cfg: Config = DEFAULT, clean: bool = False) -> list[DataFrame]:
-    """Activities whose rows for a case depend only on that case's rows and accesses."""
-    starts = acc.start_access_rows(events, access, cfg)
-    finishes = grouped.grossing_finish_rows(events, cfg)
-    firsts = dispatch.first_per_recipient(events, cfg)
-    return [
-        row_activities(events, cfg, clean),
-        acc.accessioning_start_access(events, access, cfg, starts),
-        grouped.grossing_finish(events, cfg, finishes),
-        grouped.grossing_start(events, access, cfg, finishes),
-        grouped.container_archived(events, cfg),
-        grouped.container_retrieved(events, cfg),
-        grouped.processing(events, cfg),
-        grouped.automatic_embedding(events, cfg),
-        dispatch.case_assignment(events, cfg, firsts),
-        dispatch.case_reassignment(events, cfg, firsts, clean),
+def case_parts(
+    events: DataFrame, access: DataFrame, cfg: Config = DEFAULT, clean: bool = False, fam: Families | None = None
+) -> list[DataFrame]:
+    """Activities whose rows for a case depend only on that case's rows and accesses.
+
+    ``fam`` gives each rule its family of rows (staged partitions); without it
+    every rule filters ``events`` itself and the row-level rules share one pass.
+    """
+    fam = fam or Families(events, None, cfg)
+    acc_rows = fam("accessioning")
+    starts = acc.start_access_rows(acc_rows, access, cfg)
+    finishes = grouped.grossing_finish_rows(fam("grossing"), cfg)
+    firsts = dispatch.first_per_recipient(fam("dispatch"), cfg)
+    if fam.is_staged:
+        row_level = [
+            rows.accessioning_finish(acc_rows, cfg),
+            rows.decalcination(fam("decalcination"), cfg, clean),
+            rows.manual_embedding(fam("embedding"), cfg),
+            rows.automatic_staining(fam("staining"), cfg),
+            rows.manual_staining(fam("staining"), cfg),
+            rows.ihc_staining(fam("staining"), cfg),
+            rows.scanning(fam("scanning"), cfg),
+        ]
+    else:
+        row_level = [rows.row_activities(events, cfg, clean)]
+    return row_level + [
+        acc.accessioning_start_access(acc_rows, access, cfg, starts),
+        grouped.grossing_finish(fam("grossing"), cfg, finishes),
+        grouped.grossing_start(fam("grossing"), access, cfg, finishes),
+        grouped.container_archived(fam("archive"), cfg),
+        grouped.container_retrieved(fam("archive"), cfg),
+        grouped.processing(fam("processing"), cfg),
+        grouped.automatic_embedding(fam("embedding"), cfg),
+        dispatch.case_assignment(fam("dispatch"), cfg, firsts),
+        dispatch.case_reassignment(fam("dispatch"), cfg, firsts, clean),
     ]
 
 
-def token_parts(events: DataFrame, cfg: Config = DEFAULT) -> list[DataFrame]:
+def token_parts(events: DataFrame, cfg: Config = DEFAULT, fam: Families | None = None) -> list[DataFrame]:
     """Activities grouped by token alone."""
-    return [grouped.embedding_coordination(events, cfg)]
+    fam = fam or Families(events, None, cfg)
+    return [grouped.embedding_coordination(fam("coordination"), cfg)]
 
 
-def user_parts(events: DataFrame, starts: DataFrame, cfg: Config = DEFAULT, clean: bool = False) -> list[DataFrame]:
+def user_parts(
+    events: DataFrame, starts: DataFrame, cfg: Config = DEFAULT, clean: bool = False, fam: Families | None = None
+) -> list[DataFrame]:
     """Activities that depend on a user's whole timeline: manual accessioning and sectioning.
 
     ``starts`` are the access starts (``requisitionid, happened_at, username``)
     that enter the users' accessioning timelines.
     """
+    fam = fam or Families(events, None, cfg)
     return [
-        acc.accessioning_start_manual(events, None, cfg, starts),
-        Sectioning(events, cfg, clean).log(),
+        acc.accessioning_start_manual(fam("accessioning"), None, cfg, starts),
+        Sectioning(fam("sectioning"), cfg, clean).log(),
     ]
 
 
-def scoped_log(events: DataFrame, access: DataFrame, cfg: Config = DEFAULT, clean: bool = False) -> DataFrame:
+def _families(events: DataFrame, cfg: Config, stage: bool) -> Families:
+    return staged_families(events, cfg) if stage else Families(events, None, cfg)
+
+
+def scoped_log(events: DataFrame, access: DataFrame, cfg: Config = DEFAULT, clean: bool = False, stage: bool = True) -> DataFrame:
     """The log with ``_scope`` and ``_key``: the case, token or user whose input rows determine the row."""
-    starts = acc.start_access_rows(events, access, cfg)
+    fam = _families(events, cfg, stage)
+    starts = acc.start_access_rows(fam("accessioning"), access, cfg)
     tag = lambda df, scope, key: df.select(*LOG_COLUMNS, F.lit(scope).alias("_scope"), F.col(key).alias("_key"))
     parts = (
-        [tag(df, CASE_SCOPE, "requisitionid") for df in case_parts(events, access, cfg, clean)]
-        + [tag(df, TOKEN_SCOPE, "token_id") for df in token_parts(events, cfg)]
-        + [tag(df, USER_SCOPE, "username") for df in user_parts(events, starts, cfg, clean)]
+        [tag(df, CASE_SCOPE, "requisitionid") for df in case_parts(events, access, cfg, clean, fam)]
+        + [tag(df, TOKEN_SCOPE, "token_id") for df in token_parts(events, cfg, fam)]
+        + [tag(df, USER_SCOPE, "username") for df in user_parts(events, starts, cfg, clean, fam)]
     )
     return union_logs(*parts)
 
@@ -80,6 +109,7 @@ def translate_all(
     cfg: Config = DEFAULT,
     token_ids: str = "token",
     clean: bool = False,
+    stage: bool = True,
 ) -> DataFrame:
     """Translate audit actions and case accesses into the event log.
 
@@ -87,9 +117,15 @@ def translate_all(
     ``clean=True`` switches on the corrected readings: one decalcification event
     per row, reassignments without the first dispatch and emitted once, and
     closed sectioning batches finishing at the next batch's first scan.
+    ``stage=True`` first writes the rule-relevant rows once, partitioned by rule
+    family (one job), so each rule reads only its partition; ``stage=False``
+    keeps the whole translation one lazy plan over ``events``.
     """
-    starts = acc.start_access_rows(events, access, cfg)
-    log = union_logs(*case_parts(events, access, cfg, clean), *token_parts(events, cfg), *user_parts(events, starts, cfg, clean))
+    fam = _families(events, cfg, stage)
+    starts = acc.start_access_rows(fam("accessioning"), access, cfg)
+    log = union_logs(
+        *case_parts(events, access, cfg, clean, fam), *token_parts(events, cfg, fam), *user_parts(events, starts, cfg, clean, fam)
+    )
     if token_ids == "case":
         log = log.withColumn("token_id", F.col("requisitionid"))
     elif token_ids != "token":

@@ -25,6 +25,7 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "his
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for k, v in (extra or {}).items():
         b = b.config(k, v)
@@ -59,12 +60,11 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 def materialize(df, name: str):
     """Compute ``df`` once and cut its lineage.
 
-    Uses ``checkpoint()`` into the session's checkpoint folder when one is set,
-    else writes a Parquet table under the shared folder and reads it back.
+    Writes a Parquet table under the shared folder and reads it back: one job,
+    and the table survives the loss of executors (an eager ``checkpoint()`` would
+    compute ``df`` twice unless it were also cached).
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     path = new_output_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -19,6 +19,7 @@ from histolog.plans import translate as tr
 from histolog.session import new_output_dir
 from histolog.sources.lis import read_events, read_late, read_source, read_tables, table_path
 from histolog.sources.sinks import write_log, write_partitioned_log, write_sorted
+from histolog.streaming import jobs as streams
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,3 +421,36 @@ def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_event_log_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a stored log up to date after the late delivery, recomputing affected cases and users."""
     return ingest.refresh_after_delivery(spark, data_dir, new_output_dir(spark, "refresh_event_log"))
+
+
+# --- streaming --------------------------------------------------------------------------------
+
+
+def streaming_row_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-level activities translated continuously from the audit file stream."""
+    return streams.streaming_row_activities(spark, data_dir, new_output_dir(spark, "streaming_row_activities"))
+
+
+def streaming_case_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A continuously updated progress record per case."""
+    return streams.streaming_case_progress(spark, data_dir, new_output_dir(spark, "streaming_case_progress"))
+
+
+def streaming_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions per hour and category, counted continuously with late rows."""
+    return streams.streaming_hourly_counts(spark, data_dir, new_output_dir(spark, "streaming_hourly_counts"))
+
+
+def streaming_actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' work sessions, kept current as rows stream in."""
+    return streams.streaming_actor_sessions(spark, data_dir, new_output_dir(spark, "streaming_actor_sessions"))
+
+
+def streaming_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bulk extract and the late delivery streamed with each distinct row passed on once."""
+    return streams.streaming_dedupe_events(spark, data_dir, new_output_dir(spark, "streaming_dedupe_events"))
+
+
+def streaming_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete event log, revised as audit rows stream in."""
+    return streams.streaming_event_log(spark, data_dir, new_output_dir(spark, "streaming_event_log"))

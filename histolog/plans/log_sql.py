@@ -429,3 +429,36 @@ SELECT 'finish' AS stage, (SELECT count(*) FROM acc_fin) AS row_count
 UNION ALL SELECT 'start_access', (SELECT count(*) FROM acc_sa)
 UNION ALL SELECT 'start_manual', (SELECT count(*) FROM acc_sm)
 UNION ALL SELECT 'log', (SELECT count(*) FROM acc_fin) + (SELECT count(*) FROM acc_sa) + (SELECT count(*) FROM acc_sm)"""
+
+
+# --- streaming results (their final state over the whole stream) --------------------------
+
+STREAMING_ROW_ACTIVITIES_SQL = _with(EV, ACC_FIN, DECAL, MAN_EMB, AUTO_STAIN, MAN_STAIN, IHC, SCAN) + _union(
+    "acc_fin", "decal", "man_emb", "auto_stain", "man_stain", "ihc", "scan"
+)
+
+STREAMING_CASE_PROGRESS_SQL = _with(EV) + """SELECT requisitionid, count(*) AS events, min(happened_at) AS first_at,
+  max(happened_at) AS last_at, count(DISTINCT username) AS actors,
+  arg_max(eventid, (happened_at IS NOT NULL, happened_at, eventid)) AS last_eventid
+FROM ev WHERE requisitionid IS NOT NULL GROUP BY requisitionid"""
+
+STREAMING_HOURLY_COUNTS_SQL = _with(EV) + """SELECT date_trunc('hour', happened_at) AS hour_start, eventcategory, count(*) AS actions
+FROM ev WHERE happened_at IS NOT NULL GROUP BY 1, 2"""
+
+STREAMING_ACTOR_SESSIONS_SQL = _with(EV) + """, g AS (
+  SELECT username, happened_at,
+    CASE WHEN lag(happened_at) OVER (PARTITION BY username ORDER BY happened_at) IS NOT NULL
+          AND date_diff('microsecond', lag(happened_at) OVER (PARTITION BY username ORDER BY happened_at), happened_at) > 900000000
+         THEN 1 ELSE 0 END AS opens
+  FROM ev WHERE username IS NOT NULL AND happened_at IS NOT NULL),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY username ORDER BY happened_at
+        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM g)
+SELECT username, min(happened_at) AS session_start, max(happened_at) AS session_end, count(*) AS actions
+FROM s GROUP BY username, session"""
+
+STREAMING_DEDUPE_EVENTS_SQL = f"SELECT DISTINCT {_ALL11} FROM (SELECT {_ALL11} FROM lis_events UNION ALL SELECT {_ALL11} FROM lis_events_late)"
+
+STREAMING_EVENT_LOG_SQL = TRANSLATE_EVENT_LOG_SQL
+REFRESH_EVENT_LOG_INCREMENTAL_SQL = TRANSLATE_EVENT_LOG_SQL.replace(
+    "FROM lis_events))", f"FROM ({MERGE_LATE_EVENTS_SQL})))", 1
+)

@@ -70,6 +70,22 @@ class Families:
         return self.staged is not None
 
 
+STAGE_ABOVE_BYTES = 1 << 30
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` in bytes, from the file listing it already made."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def should_stage(events: DataFrame, threshold: int = STAGE_ABOVE_BYTES) -> bool:
+    """Stage when re-reading the audit files would cost more than one staged copy.
+
+    Small inputs are cheaper to filter again per rule than to write once.
+    """
+    return input_bytes(events) > threshold
+
+
 def staged_families(events: DataFrame, cfg: Config = DEFAULT) -> Families:
     """Stage ``events`` under the session's shared folder and return family access."""
     path = new_output_dir(events.sparkSession, "staged_events")

@@ -17,7 +17,7 @@ from histolog.config import DEFAULT, Config
 from histolog.operators.emit import union_logs
 from histolog.plans import accessioning as acc
 from histolog.plans import dispatch, grouped, rows
-from histolog.plans.staging import Families, staged_families
+from histolog.plans.staging import Families, should_stage, staged_families
 from histolog.plans.sectioning import Sectioning
 from histolog.schema import LOG_COLUMNS
 
@@ -28,7 +28,12 @@ USER_SCOPE = "user"
 
 
 def case_parts(
-    events: DataFrame, access: DataFrame, cfg: Config = DEFAULT, clean: bool = False, fam: Families | None = None
+    events: DataFrame,
+    access: DataFrame,
+    cfg: Config = DEFAULT,
+    clean: bool = False,
+    fam: Families | None = None,
+    starts: DataFrame | None = None,
 ) -> list[DataFrame]:
     """Activities whose rows for a case depend only on that case's rows and accesses.
 
@@ -37,7 +42,7 @@ def case_parts(
     """
     fam = fam or Families(events, None, cfg)
     acc_rows = fam("accessioning")
-    starts = acc.start_access_rows(acc_rows, access, cfg)
+    starts = acc.start_access_rows(acc_rows, access, cfg) if starts is None else starts
     finishes = grouped.grossing_finish_rows(fam("grossing"), cfg)
     firsts = dispatch.first_per_recipient(fam("dispatch"), cfg)
     if fam.is_staged:
@@ -86,17 +91,19 @@ def user_parts(
     ]
 
 
-def _families(events: DataFrame, cfg: Config, stage: bool) -> Families:
+def _families(events: DataFrame, cfg: Config, stage) -> Families:
+    if stage == "auto":
+        stage = should_stage(events)
     return staged_families(events, cfg) if stage else Families(events, None, cfg)
 
 
-def scoped_log(events: DataFrame, access: DataFrame, cfg: Config = DEFAULT, clean: bool = False, stage: bool = True) -> DataFrame:
+def scoped_log(events: DataFrame, access: DataFrame, cfg: Config = DEFAULT, clean: bool = False, stage="auto") -> DataFrame:
     """The log with ``_scope`` and ``_key``: the case, token or user whose input rows determine the row."""
     fam = _families(events, cfg, stage)
     starts = acc.start_access_rows(fam("accessioning"), access, cfg)
     tag = lambda df, scope, key: df.select(*LOG_COLUMNS, F.lit(scope).alias("_scope"), F.col(key).alias("_key"))
     parts = (
-        [tag(df, CASE_SCOPE, "requisitionid") for df in case_parts(events, access, cfg, clean, fam)]
+        [tag(df, CASE_SCOPE, "requisitionid") for df in case_parts(events, access, cfg, clean, fam, starts)]
         + [tag(df, TOKEN_SCOPE, "token_id") for df in token_parts(events, cfg, fam)]
         + [tag(df, USER_SCOPE, "username") for df in user_parts(events, starts, cfg, clean, fam)]
     )
@@ -109,7 +116,7 @@ def translate_all(
     cfg: Config = DEFAULT,
     token_ids: str = "token",
     clean: bool = False,
-    stage: bool = True,
+    stage="auto",
 ) -> DataFrame:
     """Translate audit actions and case accesses into the event log.
 
@@ -119,12 +126,15 @@ def translate_all(
     closed sectioning batches finishing at the next batch's first scan.
     ``stage=True`` first writes the rule-relevant rows once, partitioned by rule
     family (one job), so each rule reads only its partition; ``stage=False``
-    keeps the whole translation one lazy plan over ``events``.
+    keeps the whole translation one lazy plan over ``events``; ``"auto"`` stages
+    when the audit files exceed :data:`histolog.plans.staging.STAGE_ABOVE_BYTES`.
     """
     fam = _families(events, cfg, stage)
     starts = acc.start_access_rows(fam("accessioning"), access, cfg)
     log = union_logs(
-        *case_parts(events, access, cfg, clean, fam), *token_parts(events, cfg, fam), *user_parts(events, starts, cfg, clean, fam)
+        *case_parts(events, access, cfg, clean, fam, starts),
+        *token_parts(events, cfg, fam),
+        *user_parts(events, starts, cfg, clean, fam),
     )
     if token_ids == "case":
         log = log.withColumn("token_id", F.col("requisitionid"))

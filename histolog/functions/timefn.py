@@ -35,12 +35,26 @@ def local_timestamp(date, time_of_day_ns) -> Column:
     return F.timestamp_add("MICROSECOND", micros, day)
 
 
+_UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UTC+00:00"}
+
+
+def _session_is_utc() -> bool:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone", "") in _UTC_NAMES
+
+
 def convert_zone(ts, source: str = "Europe/Oslo", target: str = "UTC") -> Column:
     """Read wall time ``ts`` in ``source`` and express it as wall time in ``target``.
 
     A local time inside a spring-forward gap moves forward by the gap; an
-    ambiguous autumn time takes the earlier instant.
+    ambiguous autumn time takes the earlier instant.  Toward UTC in a UTC
+    session this uses ``to_utc_timestamp`` (the same rules, about twice as fast);
+    otherwise ``convert_timezone``, which does not depend on the session zone.
     """
+    if target in _UTC_NAMES and _session_is_utc():
+        return F.to_utc_timestamp(_col(ts).cast("timestamp"), source).cast("timestamp_ntz")
     return F.convert_timezone(F.lit(source), F.lit(target), _col(ts))
 
 

@@ -12,14 +12,21 @@ from histolog.config import REVISION
 
 
 def _value(v, name: str) -> Column:
-    """A column name, a Column or a literal (None for a typed null)."""
+    """A column name, a Column or a literal (None for a typed null).
+
+    Names and literals become one SQL expression each, which keeps plan
+    construction to a single call per column.
+    """
+    sql_type = LOG_TYPES[name].simpleString()
     if isinstance(v, Column):
-        c = v
-    elif isinstance(v, str):
-        c = F.col(v)
-    else:
-        c = F.lit(v)
-    return c.cast(LOG_TYPES[name]).alias(name)
+        return v.cast(LOG_TYPES[name]).alias(name)
+    if isinstance(v, str):
+        return F.expr(f"CAST(`{v}` AS {sql_type}) AS `{name}`")
+    if v is None:
+        return F.expr(f"CAST(NULL AS {sql_type}) AS `{name}`")
+    if isinstance(v, bool) or not isinstance(v, int):
+        raise TypeError(f"unsupported literal for {name}: {v!r}")
+    return F.expr(f"CAST({v} AS {sql_type}) AS `{name}`")
 
 
 def event_columns(

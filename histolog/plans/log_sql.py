@@ -462,3 +462,16 @@ STREAMING_EVENT_LOG_SQL = TRANSLATE_EVENT_LOG_SQL
 REFRESH_EVENT_LOG_INCREMENTAL_SQL = TRANSLATE_EVENT_LOG_SQL.replace(
     "FROM lis_events))", f"FROM ({MERGE_LATE_EVENTS_SQL})))", 1
 )
+
+# A wall time is skipped when neither offset (+1 h, +2 h) shows it in Oslo, and
+# shown twice when both do.
+_SHOWN = "timezone('Europe/Oslo', timezone('UTC', _l - INTERVAL {h} HOUR)) = _l"
+DST_LOCAL_TIMES_SQL = f"""WITH t AS (
+  SELECT 'lis_events' AS table_name, eventdate, {_LOCAL} AS _l FROM lis_events WHERE eventdate IS NOT NULL AND eventtime IS NOT NULL
+  UNION ALL
+  SELECT 'lis_access', eventdate, CAST(eventdate AS TIMESTAMP) + to_microseconds(TRY_CAST(eventtime AS BIGINT) // 1000)
+  FROM lis_access WHERE eventdate IS NOT NULL AND regexp_full_match(eventtime, '[0-9]+') AND TRY_CAST(eventtime AS BIGINT) IS NOT NULL),
+k AS (SELECT table_name, eventdate,
+  CASE WHEN NOT ({_SHOWN.format(h=1)}) AND NOT ({_SHOWN.format(h=2)}) THEN 'gap'
+       WHEN ({_SHOWN.format(h=1)}) AND ({_SHOWN.format(h=2)}) THEN 'overlap' END AS kind FROM t)
+SELECT table_name, kind, eventdate, count(*) AS rows_found FROM k WHERE kind IS NOT NULL GROUP BY 1, 2, 3"""

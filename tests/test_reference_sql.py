@@ -65,6 +65,7 @@ PAIRS = {
     "trace_variants": L.TRACE_VARIANTS_SQL,
     "lab_monthly_volume": L.LAB_MONTHLY_VOLUME_SQL,
     "open_case_backlog": L.OPEN_CASE_BACKLOG_SQL,
+    "dst_local_times": L.DST_LOCAL_TIMES_SQL,
 }
 
 

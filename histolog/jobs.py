@@ -399,8 +399,8 @@ def validate_lis_events(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_source(spark, table_path(data_dir, "lis_events"), S.LIS_EVENTS)
     passing, failing = audit.validate(raw)
     root = new_output_dir(spark, "validate_lis_events")
-    passing.write.mode("overwrite").parquet(f"{root}/validated")
-    failing.write.mode("overwrite").parquet(f"{root}/quarantine")
+    passing.write.parquet(f"{root}/validated")
+    failing.write.parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine")
 
 

@@ -8,21 +8,24 @@ from pyspark.sql import functions as F
 from histolog.schema import LOG_COLUMNS
 
 
-def repartition_write(df: DataFrame, path: str, keys=("eventid", "requisitionid"), partitions: int | None = None) -> str:
-    """Hash-partition on the first of ``keys`` present and overwrite a Parquet dataset.
+def repartition_write(
+    df: DataFrame, path: str, keys=("eventid", "requisitionid"), partitions: int | None = None, mode: str = "errorifexists"
+) -> str:
+    """Hash-partition on the first of ``keys`` present and write a Parquet dataset.
 
-    With none of the keys present the rows are written as they are.
+    With none of the keys present the rows are written as they are.  An existing
+    ``path`` is an error unless the caller passes ``mode="overwrite"``.
     """
     key = next((k for k in keys if k in df.columns), None)
     if key is not None:
         df = df.repartition(partitions, key) if partitions else df.repartition(key)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode(mode).parquet(path)
     return path
 
 
-def write_log(log: DataFrame, path: str) -> str:
-    """Overwrite a Parquet dataset with the ten log columns."""
-    log.select(*LOG_COLUMNS).write.mode("overwrite").parquet(path)
+def write_log(log: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write the ten log columns as a Parquet dataset."""
+    log.select(*LOG_COLUMNS).write.mode(mode).parquet(path)
     return path
 
 
@@ -30,16 +33,17 @@ def with_event_date(log: DataFrame) -> DataFrame:
     return log.select(*LOG_COLUMNS, F.to_date("happened_at").alias("event_date"))
 
 
-def write_partitioned_log(log: DataFrame, path: str) -> str:
+def write_partitioned_log(log: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write the log partitioned by ``event_name`` and UTC ``event_date``.
 
-    Dynamic partition overwrite replaces only the partitions present in ``log``;
-    rows without a time go to the null-date partition.  Rows are clustered by
-    the partition columns first so each task writes few files.
+    With ``mode="overwrite"`` dynamic partition overwrite replaces only the
+    partitions present in ``log``; rows without a time go to the null-date
+    partition.  Rows are clustered by the partition columns first so each task
+    writes few files.
     """
     out = with_event_date(log).repartition("event_name", "event_date")
     (
-        out.write.mode("overwrite")
+        out.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_name", "event_date")
         .parquet(path)
@@ -47,7 +51,7 @@ def write_partitioned_log(log: DataFrame, path: str) -> str:
     return path
 
 
-def write_sorted(df: DataFrame, path: str, order: list) -> str:
+def write_sorted(df: DataFrame, path: str, order: list, mode: str = "errorifexists") -> str:
     """Write ``df`` globally sorted: range-partitioned, so file i holds keys below file i+1."""
-    df.orderBy(*order).write.mode("overwrite").parquet(path)
+    df.orderBy(*order).write.mode(mode).parquet(path)
     return path

@@ -10,11 +10,23 @@ from histolog.operators.emit import (
     expand_interval,
     union_logs,
 )
-from histolog.operators.joins import attach_group_latest, earliest_preceding, exclude_matching
+from histolog.operators.frames import combine_date_time, convert_zone, filter_codes, filter_regex
+from histolog.operators.joins import attach_batch_bounds, attach_group_latest, earliest_preceding, exclude_matching
 from histolog.operators.pick import extreme_time, order_key, pick_record
-from histolog.operators.timeline import neighbour, running_total
+from histolog.operators.stats import actor_cadence, capped_median
+from histolog.operators.timeline import gap_to_next, neighbour, previous_action, running_total, sessionize
 
 __all__ = [
+    "actor_cadence",
+    "attach_batch_bounds",
+    "capped_median",
+    "combine_date_time",
+    "convert_zone",
+    "filter_codes",
+    "filter_regex",
+    "gap_to_next",
+    "previous_action",
+    "sessionize",
     "attach_group_latest",
     "earliest_preceding",
     "emit_event",

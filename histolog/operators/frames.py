@@ -1,0 +1,30 @@
+"""DataFrame-level forms of the time and filter expressions."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from histolog.functions import timefn
+
+
+def combine_date_time(df: DataFrame, date: str, time_ns: str, out: str) -> DataFrame:
+    """Add ``out``: the local wall time of a date and nanoseconds since midnight."""
+    return df.withColumn(out, timefn.local_timestamp(date, time_ns))
+
+
+def convert_zone(df: DataFrame, col: str, source: str = "Europe/Oslo", target: str = "UTC") -> DataFrame:
+    """Re-express wall time ``col`` from zone ``source`` in zone ``target``."""
+    return df.withColumn(col, timefn.convert_zone(col, source, target))
+
+
+def filter_codes(df: DataFrame, *predicates: Column) -> DataFrame:
+    """Rows for which all predicates hold; a null comparison drops the row."""
+    return df.where(reduce(lambda a, b: a & b, predicates))
+
+
+def filter_regex(df: DataFrame, col: str, pattern: str) -> DataFrame:
+    """Rows whose ``col`` contains a match of ``pattern`` anywhere (Java regular expression)."""
+    return df.where(F.col(col).rlike(pattern))

@@ -54,3 +54,8 @@ def attach_group_latest(rows: DataFrame, pool: DataFrame, keys: list[str], at: s
 def exclude_matching(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``left`` with no equal ``keys`` in ``right`` (nulls never match)."""
     return left.join(right.select(*keys).distinct(), on=keys, how="left_anti")
+
+
+def attach_batch_bounds(rows: DataFrame, bounds: DataFrame, keys: list[str]) -> DataFrame:
+    """Many-to-one join of per-batch bounds onto the member rows (one bounds row per key)."""
+    return rows.join(bounds, on=keys, how="inner")

@@ -13,7 +13,7 @@ or null bucket should be removed by the caller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -74,3 +74,37 @@ def running_total(
         .withColumn(out, F.col(out) + F.col("_offset"))
         .drop("_offset")
     )
+
+
+def previous_action(df: DataFrame, actor: str, at: str, values: list[str], order: list[str] | None = None, bucket_hours: int = 24) -> DataFrame:
+    """Add ``prev_<v>`` from the same actor's previous row in time order (null actors never match)."""
+    from histolog.functions.timefn import hour_bucket
+
+    rows = df.where(F.col(actor).isNotNull() & F.col(at).isNotNull()).withColumn("_bucket", hour_bucket(at, bucket_hours))
+    return neighbour(rows, [actor], order or [at], values, "_bucket", "previous").drop("_bucket")
+
+
+def gap_to_next(df: DataFrame, actor: str, at: str, order: list[str] | None = None, bucket_hours: int = 24, out: str = "gap_us") -> DataFrame:
+    """Add ``out``: microseconds until the same actor's next row (null for the last)."""
+    from histolog.functions.timefn import hour_bucket, micros_between
+
+    rows = df.where(F.col(actor).isNotNull() & F.col(at).isNotNull()).withColumn("_bucket", hour_bucket(at, bucket_hours))
+    nxt = neighbour(rows, [actor], order or [at], [at], "_bucket", "next", "_next_")
+    return nxt.withColumn(out, micros_between(at, f"_next_{at}")).drop("_bucket", f"_next_{at}")
+
+
+def sessionize(df: DataFrame, actor: str, at: str, gap_us, out: str = "session", bucket_hours: int = 24) -> DataFrame:
+    """Number each actor's runs of rows from 0: a gap strictly above ``gap_us`` opens a new one.
+
+    ``gap_us`` is a constant or a per-row column of microseconds; rows at equal
+    times share a run.
+    """
+    from histolog.functions.timefn import hour_bucket, micros_between
+
+    limit = gap_us if isinstance(gap_us, Column) else F.lit(int(gap_us))
+    rows = df.where(F.col(actor).isNotNull() & F.col(at).isNotNull()).withColumn("_bucket", hour_bucket(at, bucket_hours))
+    rows = neighbour(rows, [actor], [at], [at], "_bucket", "previous", "_prev_")
+    opens = F.col(f"_prev_{at}").isNotNull() & (micros_between(f"_prev_{at}", at) > limit)
+    rows = rows.withColumn("_opens", F.when(opens, 1).otherwise(0))
+    rows = running_total(rows, [actor], [at], "_opens", "_bucket", out, peers=True)
+    return rows.withColumn(out, F.col(out).cast("int")).drop("_opens", "_bucket", f"_prev_{at}")

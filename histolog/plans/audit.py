@@ -12,11 +12,10 @@ from histolog.functions.timefn import (
     NANOS_PER_DAY,
     add_seconds,
     convert_zone,
-    hour_bucket,
     local_timestamp,
     micros_between,
 )
-from histolog.operators.timeline import neighbour
+from histolog.operators.timeline import gap_to_next, previous_action
 from histolog.schema import EVENT_COLUMNS
 
 
@@ -25,18 +24,12 @@ def event_timestamps(events: DataFrame) -> DataFrame:
     return events.select("requisitionid", "eventid", local_timestamp("eventdate", "eventtime").alias("local_at"), "happened_at")
 
 
-def _actor_rows(events: DataFrame, cfg: Config) -> DataFrame:
-    return events.where(F.col("username").isNotNull() & F.col("happened_at").isNotNull()).withColumn(
-        "_bucket", hour_bucket("happened_at", cfg.timeline_bucket_hours)
-    )
-
-
 ACTOR_ORDER = ["happened_at"] + EVENT_COLUMNS
 
 
 def actor_previous_action(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Every action with the time and code of the same user's previous action."""
-    rows = neighbour(_actor_rows(events, cfg), ["username"], ACTOR_ORDER, ["happened_at", "eventid"], "_bucket", "previous")
+    rows = previous_action(events, "username", "happened_at", ["happened_at", "eventid"], ACTOR_ORDER, cfg.timeline_bucket_hours)
     return rows.select(
         "username",
         "happened_at",
@@ -49,10 +42,8 @@ def actor_previous_action(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame
 
 def actor_gap_to_next(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Every action with the microseconds until the same user's next action."""
-    rows = neighbour(_actor_rows(events, cfg), ["username"], ACTOR_ORDER, ["happened_at"], "_bucket", "next", "next_")
-    return rows.select(
-        "username", "happened_at", "requisitionid", "eventid", micros_between("happened_at", "next_happened_at").alias("gap_us")
-    )
+    rows = gap_to_next(events, "username", "happened_at", ACTOR_ORDER, cfg.timeline_bucket_hours)
+    return rows.select("username", "happened_at", "requisitionid", "eventid", "gap_us")
 
 
 def actor_daily_workload(events: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from histolog.config import DEFAULT, Config
 from histolog.functions.codes import map_codes
 from histolog.functions.timefn import MICROS_PER_SECOND, add_seconds, hour_bucket, micros_between
 from histolog.operators.emit import emit_event, emit_rules, event_struct, union_logs
+from histolog.operators.joins import attach_batch_bounds
 from histolog.operators.pick import order_key
 from histolog.operators.timeline import neighbour, running_total
 from histolog.schema import EVENT_COLUMNS
@@ -227,10 +228,10 @@ def _lab(cfg: Config) -> Column:
 
 
 def _emit_batched(batched: DataFrame, bounds: DataFrame, mode: str, cfg: Config) -> DataFrame:
-    rows = batched.where(F.col("mode") == mode).join(
+    rows = attach_batch_bounds(
+        batched.where(F.col("mode") == mode),
         bounds.where(F.col("mode") == mode).select("username", "batch", "batch_start", "batch_finish"),
         ["username", "batch"],
-        "inner",
     )
     kw = dict(token="tokenid", token_type=C.BLOCK_TOKEN, lab_ref=_lab(cfg))
     rules = [

@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 
 from histolog import schema as S
 from histolog.config import DEFAULT, Config
-from histolog.functions.timefn import MICROS_PER_MINUTE, hour_bucket, micros_between
-from histolog.operators.timeline import neighbour, running_total
+from histolog.functions.timefn import MICROS_PER_MINUTE
+from histolog.operators.timeline import sessionize
 from histolog.plans import ingest
 from histolog.plans.rows import row_activities
 from histolog.sources.lis import normalize_access, read_source, table_path, with_event_time
@@ -107,11 +107,7 @@ def streaming_hourly_counts(
 
 def sessions_of(rows: DataFrame, gap_minutes: int, cfg: Config = DEFAULT) -> DataFrame:
     """Work sessions of each user's rows: a gap strictly above ``gap_minutes`` opens a new one."""
-    r = rows.withColumn("_bucket", hour_bucket("happened_at", cfg.timeline_bucket_hours))
-    r = neighbour(r, ["username"], ["happened_at"], ["happened_at"], "_bucket", "previous")
-    opens = micros_between("prev_happened_at", "happened_at") > F.lit(gap_minutes * MICROS_PER_MINUTE)
-    r = r.withColumn("_opens", F.when(F.col("prev_happened_at").isNotNull() & opens, 1).otherwise(0))
-    r = running_total(r, ["username"], ["happened_at"], "_opens", "_bucket", "_session", peers=True)
+    r = sessionize(rows, "username", "happened_at", gap_minutes * MICROS_PER_MINUTE, "_session", cfg.timeline_bucket_hours)
     return r.groupBy("username", "_session").agg(
         F.min("happened_at").alias("session_start"), F.max("happened_at").alias("session_end"), F.count(F.lit(1)).alias("actions")
     ).drop("_session")

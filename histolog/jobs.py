@@ -454,3 +454,13 @@ def streaming_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete event log, revised as audit rows stream in."""
     return streams.streaming_event_log(spark, data_dir, new_output_dir(spark, "streaming_event_log"))
+
+
+def case_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Idle time between consecutive activities of each case."""
+    return mining.case_waiting_times(stored_event_log(spark, data_dir))
+
+
+def technician_weekly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sectioning output per technician."""
+    return sectioning.technician_weekly_throughput(_events(spark, data_dir))

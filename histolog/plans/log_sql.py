@@ -475,3 +475,18 @@ k AS (SELECT table_name, eventdate,
   CASE WHEN NOT ({_SHOWN.format(h=1)}) AND NOT ({_SHOWN.format(h=2)}) THEN 'gap'
        WHEN ({_SHOWN.format(h=1)}) AND ({_SHOWN.format(h=2)}) THEN 'overlap' END AS kind FROM t)
 SELECT table_name, kind, eventdate, count(*) AS rows_found FROM k WHERE kind IS NOT NULL GROUP BY 1, 2, 3"""
+
+CASE_WAITING_TIMES_SQL = "WITH " + _LOG + """
+, spans AS (SELECT requisitionid, event_name, min(happened_at) AS began_at, max(happened_at) AS ended_at
+  FROM log WHERE requisitionid IS NOT NULL AND happened_at IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT requisitionid, event_name AS from_activity, ended_at,
+    lead(event_name) OVER w AS to_activity, lead(began_at) OVER w AS next_began_at
+  FROM spans WINDOW w AS (PARTITION BY requisitionid ORDER BY began_at, event_name))
+SELECT requisitionid, from_activity, to_activity, ended_at, next_began_at,
+  date_diff('microsecond', ended_at, next_began_at) / 1e6 AS waited_seconds
+FROM p WHERE to_activity IS NOT NULL"""
+
+TECHNICIAN_WEEKLY_THROUGHPUT_SQL = _with(EV, SECTIONING) + """SELECT username, mode,
+  CAST(date_trunc('week', happened_at) AS DATE) AS week_start, count(*) AS scans, count(DISTINCT batch) AS batches,
+  count(DISTINCT tokenid) AS blocks, min(happened_at) AS first_scan, max(happened_at) AS last_scan
+FROM sc_batch GROUP BY 1, 2, 3"""

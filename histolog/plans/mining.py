@@ -154,3 +154,27 @@ def open_case_backlog(log: DataFrame) -> DataFrame:
     # One row per calendar day: the window below orders days, not cases.
     running = F.sum("delta").over(Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return days.select(F.col("d").alias("backlog_date"), running.cast("long").alias("open_cases"))
+
+
+def case_waiting_times(log: DataFrame) -> DataFrame:
+    """Idle time between consecutive activities of each case.
+
+    An activity of a case spans from its earliest to its latest timed event;
+    activities are ordered by their first event, then activity code.  For each
+    consecutive pair, ``waited_seconds`` is the next activity's first event minus
+    this activity's last (negative when they overlap).  The window runs over a
+    case's activities, at most one row per activity code.
+    """
+    spans = log.where(F.col("requisitionid").isNotNull() & F.col("happened_at").isNotNull()).groupBy(
+        "requisitionid", "event_name"
+    ).agg(F.min("happened_at").alias("began_at"), F.max("happened_at").alias("ended_at"))
+    w = Window.partitionBy("requisitionid").orderBy("began_at", "event_name")
+    pairs = spans.select(
+        "requisitionid",
+        F.col("event_name").alias("from_activity"),
+        F.lead("event_name").over(w).alias("to_activity"),
+        "ended_at",
+        F.lead("began_at").over(w).alias("next_began_at"),
+    ).where(F.col("to_activity").isNotNull())
+    waited = micros_between("ended_at", "next_began_at") / F.lit(float(MICROS_PER_SECOND))
+    return pairs.select("requisitionid", "from_activity", "to_activity", "ended_at", "next_began_at", waited.alias("waited_seconds"))

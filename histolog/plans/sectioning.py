@@ -284,3 +284,17 @@ def sectioning_open_start(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame
 
 def sectioning_open_end(events: DataFrame, cfg: Config = DEFAULT, clean: bool = False) -> DataFrame:
     return Sectioning(events, cfg, clean).open_end()
+
+
+def technician_weekly_throughput(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Per profiled sectioning technician and UTC week (starting Monday): scans, distinct
+    batches and blocks, and the first and last scan of the week."""
+    b = Sectioning(events, cfg).batched
+    week = F.date_trunc("week", F.col("happened_at").cast("timestamp")).cast("date")
+    return b.groupBy("username", "mode", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("scans"),
+        F.countDistinct("batch").alias("batches"),
+        F.countDistinct("tokenid").alias("blocks"),
+        F.min("happened_at").alias("first_scan"),
+        F.max("happened_at").alias("last_scan"),
+    )

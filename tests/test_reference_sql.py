@@ -66,6 +66,8 @@ PAIRS = {
     "lab_monthly_volume": L.LAB_MONTHLY_VOLUME_SQL,
     "open_case_backlog": L.OPEN_CASE_BACKLOG_SQL,
     "dst_local_times": L.DST_LOCAL_TIMES_SQL,
+    "case_waiting_times": L.CASE_WAITING_TIMES_SQL,
+    "technician_weekly_throughput": L.TECHNICIAN_WEEKLY_THROUGHPUT_SQL,
 }
 
 

@@ -77,7 +77,7 @@ class Config:
     histology_lab: int = 0
 
     # Width of the time buckets that split one actor's timeline into bounded tasks.
-    timeline_bucket_hours: int = 24
+    timeline_bucket_hours: int = 1
 
 
 DEFAULT = Config()

@@ -8,17 +8,33 @@ from pyspark.sql import functions as F
 from histolog.schema import LOG_COLUMNS
 
 
+def salt(df: DataFrame, exclude: list[str], buckets: int) -> "F.Column":
+    """A value in [0, buckets) hashed from the columns not in ``exclude``."""
+    others = [F.col(c) for c in df.columns if c not in exclude]
+    return F.pmod(F.xxhash64(*others), F.lit(buckets))
+
+
 def repartition_write(
-    df: DataFrame, path: str, keys=("eventid", "requisitionid"), partitions: int | None = None, mode: str = "errorifexists"
+    df: DataFrame,
+    path: str,
+    keys=("eventid", "requisitionid"),
+    partitions: int | None = None,
+    mode: str = "errorifexists",
+    salt_buckets: int = 16,
 ) -> str:
     """Hash-partition on the first of ``keys`` present and write a Parquet dataset.
 
-    With none of the keys present the rows are written as they are.  An existing
-    ``path`` is an error unless the caller passes ``mode="overwrite"``.
+    Each file holds rows of few key values, so readers filtering on the key skip
+    most files.  A key value that holds a large share of the rows is spread over
+    up to ``salt_buckets`` tasks by a hash of the other columns (``salt_buckets=1``
+    gives plain hash partitioning).  With none of the keys present the rows are
+    written as they are.  An existing ``path`` is an error unless the caller
+    passes ``mode="overwrite"``.
     """
     key = next((k for k in keys if k in df.columns), None)
     if key is not None:
-        df = df.repartition(partitions, key) if partitions else df.repartition(key)
+        cols = [F.col(key)] if salt_buckets <= 1 else [F.col(key), salt(df, [key], salt_buckets)]
+        df = df.repartition(partitions, *cols) if partitions else df.repartition(*cols)
     df.write.mode(mode).parquet(path)
     return path
 
@@ -33,15 +49,17 @@ def with_event_date(log: DataFrame) -> DataFrame:
     return log.select(*LOG_COLUMNS, F.to_date("happened_at").alias("event_date"))
 
 
-def write_partitioned_log(log: DataFrame, path: str, mode: str = "errorifexists") -> str:
+def write_partitioned_log(log: DataFrame, path: str, mode: str = "errorifexists", salt_buckets: int = 8) -> str:
     """Write the log partitioned by ``event_name`` and UTC ``event_date``.
 
     With ``mode="overwrite"`` dynamic partition overwrite replaces only the
     partitions present in ``log``; rows without a time go to the null-date
-    partition.  Rows are clustered by the partition columns first so each task
-    writes few files.
+    partition.  Rows are clustered by the partition columns (each task writes few
+    folders), and a busy activity-day is spread over up to ``salt_buckets``
+    tasks and files.
     """
-    out = with_event_date(log).repartition("event_name", "event_date")
+    dated = with_event_date(log)
+    out = dated.repartition("event_name", "event_date", salt(dated, ["event_name", "event_date"], salt_buckets))
     (
         out.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")

@@ -49,17 +49,16 @@ def with_event_date(log: DataFrame) -> DataFrame:
     return log.select(*LOG_COLUMNS, F.to_date("happened_at").alias("event_date"))
 
 
-def write_partitioned_log(log: DataFrame, path: str, mode: str = "errorifexists", salt_buckets: int = 8) -> str:
+def write_partitioned_log(log: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write the log partitioned by ``event_name`` and UTC ``event_date``.
 
     With ``mode="overwrite"`` dynamic partition overwrite replaces only the
     partitions present in ``log``; rows without a time go to the null-date
-    partition.  Rows are clustered by the partition columns (each task writes few
-    folders), and a busy activity-day is spread over up to ``salt_buckets``
-    tasks and files.
+    partition.  Rows are range-partitioned on (activity, date, case) first, so
+    each task writes a contiguous run of folders (about one file per folder) and
+    a busy activity-day is split between tasks by case.
     """
-    dated = with_event_date(log)
-    out = dated.repartition("event_name", "event_date", salt(dated, ["event_name", "event_date"], salt_buckets))
+    out = with_event_date(log).repartitionByRange("event_name", "event_date", "requisitionid")
     (
         out.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")

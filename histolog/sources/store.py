@@ -1,6 +1,9 @@
 """An append-only audit store with atomic commits, for late deliveries.
 
-Data lives in immutable Parquet folders under ``<root>/data/``.  A commit is a
+Data lives in immutable Parquet folders under ``<root>/data/``, each clustered
+by local date (range-partitioned on date and case, so a busy date still spans
+several files): a filter on dates skips the other files by their statistics.
+A commit is a
 small JSON manifest ``<root>/_manifests/<n>.json`` listing the folders that make
 up version ``n`` and the deliveries applied so far.  Manifests are created with
 create-if-absent on the cluster file system, so a version appears whole or not
@@ -16,6 +19,7 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from histolog import schema as S
 
@@ -95,15 +99,15 @@ class AuditStore:
         if self.version() is not None:
             return
         folder = self._new_folder()
-        rows.select(*self.schema.fieldNames()).write.partitionBy("eventdate").parquet(folder)
+        _clustered(rows.select(*self.schema.fieldNames())).write.parquet(folder)
         self._commit(0, [folder], [])
 
     def merge(self, delivery: DataFrame, delivery_id: str) -> bool:
         """Add the delivery's distinct rows that the store lacks, compared null-safely.
 
         Returns False when the delivery was applied before.  Only stored rows on
-        the delivery's local dates are compared, and the store is partitioned by
-        date, so the comparison reads those partitions only.
+        the delivery's local dates are compared, and the files are clustered by
+        date, so the comparison reads few of them.
         """
         m = self.manifest()
         if m is None:
@@ -112,16 +116,33 @@ class AuditStore:
             return False
         fresh = fresh_rows(self.read(), delivery, self.schema.fieldNames())
         folder = self._new_folder()
-        fresh.write.partitionBy("eventdate").parquet(folder)
+        _clustered(fresh).write.parquet(folder)
         self._commit(m["version"] + 1, m["folders"] + [folder], m["applied"] + [delivery_id])
         return True
 
 
+MAX_LISTED_DATES = 10_000
+
+
+def _clustered(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange("eventdate", "requisitionid").sortWithinPartitions("eventdate")
+
+
 def fresh_rows(events: DataFrame, delivery: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct delivery rows with no null-safe equal row among ``events``."""
+    """Distinct delivery rows with no null-safe equal row among ``events``.
+
+    The delivery's local dates (one value per day, at most ``MAX_LISTED_DATES``)
+    become a literal filter that Parquet statistics can use to skip files; a
+    longer list falls back to a semi-join.
+    """
     incoming = delivery.select(*columns).distinct()
     dates = incoming.select("eventdate").distinct()
-    stored = events.join(dates, "eventdate", "left_semi").select(*columns).distinct()
+    listed = dates.limit(MAX_LISTED_DATES + 1).collect()
+    if len(listed) <= MAX_LISTED_DATES:
+        on_dates = events.where(F.col("eventdate").isin([r.eventdate for r in listed]))
+    else:
+        on_dates = events.join(dates, "eventdate", "left_semi")
+    stored = on_dates.select(*columns).distinct()
     cond = [incoming[c].eqNullSafe(stored[c]) for c in columns]
     return incoming.join(stored, cond, "left_anti")
 

@@ -62,9 +62,17 @@ def utc_from_local(date, time_of_day_ns, source: str = "Europe/Oslo", target: st
     return convert_zone(local_timestamp(date, time_of_day_ns), source, target)
 
 
+def _interval_micros(interval: Column) -> Column:
+    return (interval.cast("interval second").cast("decimal(38,6)") * F.lit(MICROS_PER_SECOND)).cast("long")
+
+
 def epoch_micros(ts) -> Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` (a bigint)."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), _col(ts))
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` (a bigint).
+
+    Taken from the difference interval: ``timestampdiff`` on ``timestamp_ntz``
+    consults the session time zone, the subtraction does not.
+    """
+    return _interval_micros(_col(ts) - _epoch())
 
 
 def from_epoch_micros(micros) -> Column:
@@ -72,8 +80,8 @@ def from_epoch_micros(micros) -> Column:
 
 
 def micros_between(start, end) -> Column:
-    """``end - start`` in microseconds."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """``end - start`` in microseconds, independent of the session time zone."""
+    return _interval_micros(_col(end) - _col(start))
 
 
 def seconds_between(start, end) -> Column:

@@ -490,3 +490,37 @@ TECHNICIAN_WEEKLY_THROUGHPUT_SQL = _with(EV, SECTIONING) + """SELECT username, m
   CAST(date_trunc('week', happened_at) AS DATE) AS week_start, count(*) AS scans, count(DISTINCT batch) AS batches,
   count(DISTINCT tokenid) AS blocks, min(happened_at) AS first_scan, max(happened_at) AS last_scan
 FROM sc_batch GROUP BY 1, 2, 3"""
+
+_LOG_ORDER = ", ".join(
+    f"{c} ASC NULLS FIRST"
+    for c in ["happened_at", "event_name", "event_type", "requisitionid", "token_id", "token_type", "revision", "username", "workstation", "lab_ref"]
+)
+_EXPORT_ORDER = ", ".join(
+    f"{c} ASC NULLS FIRST"
+    for c in ["happened_at", "requisitionid", "event_name", "event_type", "token_id", "token_type", "revision", "username", "workstation", "lab_ref"]
+)
+
+HEAD_EVENT_LOG_SQL = f"SELECT * FROM ({TRANSLATE_EVENT_LOG_SQL}) ORDER BY {_LOG_ORDER} LIMIT 20"
+CASE_TRACE_SQL = (
+    f"SELECT * FROM ({TRANSLATE_EVENT_LOG_SQL}) WHERE requisitionid = (SELECT max(requisitionid) FROM lis_events) "
+    f"ORDER BY {_LOG_ORDER}"
+)
+SORT_EVENT_LOG_SQL = f"SELECT * FROM ({TRANSLATE_EVENT_LOG_SQL}) ORDER BY {_EXPORT_ORDER}"
+
+CONVERT_LIS_FILES_SQL = """SELECT requisitionid, eventdate,
+  CASE WHEN regexp_full_match(eventtime, '[0-9]+') THEN TRY_CAST(eventtime AS BIGINT) END AS eventtime, username
+FROM lis_access"""
+
+WRITE_EVENT_LOG_PARTITIONED_SQL = f"SELECT *, CAST(happened_at AS DATE) AS event_date FROM ({TRANSLATE_EVENT_LOG_SQL})"
+
+# Breadth-first over the directly-follows edges; a path never needs more hops
+# than there are steps, which bounds the recursion on cyclic graphs.
+ACTIVITY_REACHABILITY_SQL = f"""WITH RECURSIVE e AS (SELECT DISTINCT from_name, from_type, to_name, to_type FROM ({DIRECTLY_FOLLOWS_COUNTS_SQL})),
+n AS (SELECT count(*) AS k FROM (SELECT from_name, from_type FROM e UNION SELECT to_name, to_type FROM e)),
+r(from_name, from_type, to_name, to_type, hops) AS (
+  SELECT from_name, from_type, to_name, to_type, 1 FROM e
+  UNION
+  SELECT r.from_name, r.from_type, e.to_name, e.to_type, r.hops + 1
+  FROM r JOIN e ON r.to_name = e.from_name AND r.to_type = e.from_type
+  WHERE r.hops < (SELECT k FROM n))
+SELECT from_name, from_type, to_name, to_type, CAST(min(hops) AS INT) AS hops FROM r GROUP BY 1, 2, 3, 4"""

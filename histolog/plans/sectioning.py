@@ -290,7 +290,8 @@ def technician_weekly_throughput(events: DataFrame, cfg: Config = DEFAULT) -> Da
     """Per profiled sectioning technician and UTC week (starting Monday): scans, distinct
     batches and blocks, and the first and last scan of the week."""
     b = Sectioning(events, cfg).batched
-    week = F.date_trunc("week", F.col("happened_at").cast("timestamp")).cast("date")
+    day = F.to_date("happened_at")
+    week = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
     return b.groupBy("username", "mode", week.alias("week_start")).agg(
         F.count(F.lit(1)).alias("scans"),
         F.countDistinct("batch").alias("batches"),

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from histolog import schema as S
 from histolog.config import DEFAULT, Config
-from histolog.functions.timefn import MICROS_PER_MINUTE
+from histolog.functions.timefn import MICROS_PER_MINUTE, epoch_micros, from_epoch_micros
 from histolog.operators.timeline import sessionize
 from histolog.plans import ingest
 from histolog.plans.rows import row_activities
@@ -90,13 +90,16 @@ def streaming_hourly_counts(
 ) -> DataFrame:
     """Actions per UTC hour and category; windows stay open for late rows up to ``allowed_lateness``.
 
-    The session time zone must be UTC: the watermark needs a zoned timestamp.
+    The watermark needs a zoned timestamp: the UTC wall time is turned into the
+    instant with the same epoch microseconds, so nothing depends on the session
+    time zone.
     """
     table, cp = os.path.join(out_dir, "hourly_counts"), os.path.join(out_dir, "_checkpoint")
     rows = read_event_stream(spark, data_dir, cfg=cfg).where(F.col("happened_at").isNotNull())
-    rows = rows.withColumn("_ts", F.col("happened_at").cast("timestamp")).withWatermark("_ts", allowed_lateness)
+    rows = rows.withColumn("_ts", F.timestamp_micros(epoch_micros("happened_at"))).withWatermark("_ts", allowed_lateness)
     counts = rows.groupBy(F.window("_ts", "1 hour"), "eventcategory").agg(F.count(F.lit(1)).alias("actions"))
-    out = counts.select(F.col("window.start").cast("timestamp_ntz").alias("hour_start"), "eventcategory", "actions")
+    hour_start = from_epoch_micros(F.unix_micros(F.col("window.start")))
+    out = counts.select(hour_start.alias("hour_start"), "eventcategory", "actions")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))

@@ -6,8 +6,9 @@ starts, and the others' scans are grouped into work batches whose start or
 finish is inferred from the neighbouring batch.
 
 One plan handles all technicians: scan-level windows are partitioned by
-technician and time bucket (see :mod:`histolog.operators.timeline`), batch-level
-windows by technician over that technician's batches only.
+technician and time bucket, batch-level windows by technician and block of batch
+numbers (see :mod:`histolog.operators.timeline`); only the exact median ranks one
+technician's per-batch values together.
 """
 
 from __future__ import annotations
@@ -129,15 +130,25 @@ def sectioning_batch_summary(events: DataFrame, cfg: Config = DEFAULT) -> DataFr
     )
 
 
+BATCHES_PER_BUCKET = 1024
+
+
 def _with_neighbours(summary: DataFrame) -> DataFrame:
-    """Add the previous batch's last scan, the next batch's first and last scan, and the batch count."""
-    w = Window.partitionBy("username").orderBy("batch")
-    return summary.select(
-        "*",
-        F.lag("last_at").over(w).alias("prev_last"),
-        F.lead("first_at").over(w).alias("next_first"),
-        F.lead("last_at").over(w).alias("next_last"),
-        F.max("batch").over(Window.partitionBy("username")).alias("_last_batch"),
+    """Add the previous batch's last scan, the next batch's first and last scan, and the last batch number.
+
+    Batches are windowed per (technician, block of batch numbers) with the block
+    edges carried over, so a technician with very many batches is still split.
+    """
+    s = summary.withColumn("_bb", F.floor(F.col("batch") / F.lit(BATCHES_PER_BUCKET)).cast("long"))
+    s = neighbour(s, ["username"], ["batch"], ["last_at"], "_bb", "previous", "_p_")
+    s = neighbour(s, ["username"], ["batch"], ["first_at", "last_at"], "_bb", "next", "_n_")
+    last = summary.groupBy("username").agg(F.max("batch").alias("_last_batch"))
+    return s.join(last, "username", "inner").select(
+        *summary.columns,
+        F.col("_p_last_at").alias("prev_last"),
+        F.col("_n_first_at").alias("next_first"),
+        F.col("_n_last_at").alias("next_last"),
+        "_last_batch",
     )
 
 

@@ -162,3 +162,10 @@ def test_plan_has_no_python_udf(spark, small_dir):
     events, access = read_tables(spark, small_dir)
     plan = translate_all(events, access, stage=False)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_sectioning_bounds_with_one_batch_per_block(spark, monkeypatch):
+    # Every batch in its own block, so each neighbour comes through the block carry.
+    monkeypatch.setattr(sectioning, "BATCHES_PER_BUCKET", 1)
+    assert _bounds(spark, "SNHIST", SCANS) == sorted([(-1340, 180)] * 4 + [(180, 1320)] * 3 + [(1320, 2400)])
+    assert _bounds(spark, "SNIMM", SCANS) == sorted([(0, 1320)] * 4 + [(1200, 2400)] * 3 + [(2400, 2700)])

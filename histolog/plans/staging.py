@@ -11,8 +11,6 @@ pruning), which is a small slice of the table.  A row that feeds two families
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,5 +89,3 @@ def staged_families(events: DataFrame, cfg: Config = DEFAULT) -> Families:
     path = new_output_dir(events.sparkSession, "staged_events")
     return Families(events, stage_events(events, path, cfg), cfg)
 
-
-FamilySource = Callable[[str], DataFrame]

@@ -38,25 +38,11 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    pdf = pdf[columns].astype(object).where(pdf[columns].notna(), None)
-    return [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
-
-
-def _key(row):
-    return tuple((v is not None, str(type(v).__name__), v if v is not None else 0) for v in row)
-
-
-def sorted_rows(rows: list[tuple]) -> list[tuple]:
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
 def spark_rows(df) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
 def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
-    rel = con.sql(sql)
     cols = ", ".join(f'"{c}"' for c in columns)
     return [tuple(_norm(v) for v in r) for r in con.sql(f"SELECT {cols} FROM ({sql})").fetchall()]
 

@@ -29,14 +29,18 @@ from histolog.operators.timeline import sessionize
 from histolog.plans import ingest
 from histolog.plans.rows import row_activities
 from histolog.sources.lis import normalize_access, read_source, table_path, with_event_time
-from histolog.sources.store import TableVersions
+from histolog.sources.store import TableVersions, _Files
 
 
-def read_event_stream(spark: SparkSession, data_dir: str, tables=("lis_events",), cfg: Config = DEFAULT) -> DataFrame:
-    """The audit files of ``tables`` in ``data_dir`` as one stream, with ``happened_at``."""
+def read_event_stream(
+    spark: SparkSession, data_dir: str, tables=("lis_events",), cfg: Config = DEFAULT, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The audit files of ``tables`` (names or glob patterns) in ``data_dir`` as one stream, with ``happened_at``."""
     pattern = tables[0] + ".parquet" if len(tables) == 1 else "{" + ",".join(tables) + "}.parquet"
-    raw = spark.readStream.schema(S.LIS_EVENTS).option("pathGlobFilter", pattern).parquet(data_dir)
-    return with_event_time(raw, cfg)
+    reader = spark.readStream.schema(S.LIS_EVENTS).option("pathGlobFilter", pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return with_event_time(reader.parquet(data_dir), cfg)
 
 
 def _run(writer) -> None:
@@ -116,8 +120,37 @@ def sessions_of(rows: DataFrame, gap_minutes: int, cfg: Config = DEFAULT) -> Dat
     ).drop("_session")
 
 
+SESSION_COLUMNS = ["username", "session_start", "session_end", "actions"]
+SESSION_SCHEMA = T.StructType(
+    [
+        T.StructField("username", T.LongType()),
+        T.StructField("session_start", T.TimestampNTZType()),
+        T.StructField("session_end", T.TimestampNTZType()),
+        T.StructField("actions", T.LongType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
+
+def _latest_sessions(spark: SparkSession, table: str, before_batch: int | None) -> DataFrame:
+    """Each user's sessions from the latest batch that revised them (before ``before_batch``)."""
+    if not _Files(spark, table).list_names(table):
+        return spark.createDataFrame([], SESSION_SCHEMA).select(*SESSION_COLUMNS)
+    per_user = spark.read.schema(SESSION_SCHEMA).parquet(table)
+    if before_batch is not None:
+        per_user = per_user.where(F.col("batch") < before_batch)
+    newest = per_user.groupBy("username").agg(F.max("batch").alias("batch"))
+    return per_user.join(newest, ["username", "batch"], "left_semi").select(*SESSION_COLUMNS)
+
+
 def streaming_actor_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str, cfg: Config = DEFAULT, gap_minutes: int = 15
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    cfg: Config = DEFAULT,
+    gap_minutes: int = 15,
+    tables=("lis_events",),
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Work sessions per user, revised per micro-batch for the users the batch touches.
 
@@ -127,18 +160,25 @@ def streaming_actor_sessions(
     """
     rows_table, table = os.path.join(out_dir, "rows"), os.path.join(out_dir, "sessions")
     cp = os.path.join(out_dir, "_checkpoint")
-    rows = read_event_stream(spark, data_dir, cfg=cfg).where(F.col("username").isNotNull() & F.col("happened_at").isNotNull())
+    stream = read_event_stream(spark, data_dir, tables, cfg, max_files_per_trigger)
+    rows = stream.where(F.col("username").isNotNull() & F.col("happened_at").isNotNull())
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         batch.select("username", "happened_at").write.mode("overwrite").parquet(os.path.join(rows_table, f"batch={batch_id}"))
-        touched = batch.select("username").distinct()
-        history = spark.read.parquet(rows_table).where(F.col("batch") <= batch_id).join(touched, "username", "left_semi")
-        sessions_of(history, gap_minutes, cfg).write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
+        earliest = batch.groupBy("username").agg(F.min("happened_at").alias("_t"))
+        # Sessions that end more than the gap before a user's earliest new row cannot
+        # change; recompute from the start of the first session that can.
+        reach = F.timestamp_add("MINUTE", F.lit(-gap_minutes), F.col("_t"))
+        earlier = _latest_sessions(spark, table, batch_id).join(earliest, "username", "inner")
+        cut = earlier.where(F.col("session_end") >= reach).groupBy("username").agg(F.min("session_start").alias("_cut"))
+        cuts = earliest.join(cut, "username", "left").select("username", F.least("_t", F.coalesce("_cut", "_t")).alias("_cut"))
+        kept = earlier.join(cuts, "username").where(F.col("session_start") < F.col("_cut")).select(*SESSION_COLUMNS)
+        history = spark.read.parquet(rows_table).where(F.col("batch") <= batch_id).join(cuts, "username", "inner")
+        tail = sessions_of(history.where(F.col("happened_at") >= F.col("_cut")).select("username", "happened_at"), gap_minutes, cfg)
+        kept.unionByName(tail.select(*SESSION_COLUMNS)).write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
 
     _run(rows.writeStream.foreachBatch(revise).option("checkpointLocation", cp))
-    per_user = spark.read.parquet(table)
-    newest = per_user.groupBy("username").agg(F.max("batch").alias("batch"))
-    return per_user.join(newest, ["username", "batch"], "left_semi").select("username", "session_start", "session_end", "actions")
+    return _latest_sessions(spark, table, None)
 
 
 def streaming_dedupe_events(spark: SparkSession, data_dir: str, out_dir: str, cfg: Config = DEFAULT) -> DataFrame:

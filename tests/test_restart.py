@@ -49,3 +49,25 @@ def test_refresh_restart_gives_same_log(spark, small_dir):
     first = Counter(C.spark_rows(ingest.refresh_after_delivery(spark, small_dir, root)))
     again = Counter(C.spark_rows(ingest.refresh_after_delivery(spark, small_dir, root)))
     assert first == again
+
+
+def test_sessions_over_many_micro_batches_with_late_files(spark, small_dir):
+    """Made-up split of the small audit table into files delivered out of time order."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from histolog import schema as S
+    from histolog.sources.lis import read_source, table_path, with_event_time
+
+    src = _fresh()
+    raw = read_source(spark, table_path(small_dir, "lis_events"), S.LIS_EVENTS)
+    parts = raw.withColumn("_p", F.pmod(F.dayofmonth("eventdate") + F.month("eventdate"), F.lit(4)))
+    for i, p in enumerate([3, 0, 2, 1]):
+        parts.where(F.col("_p") == p).drop("_p").coalesce(1).write.parquet(os.path.join(src, f"tmp{i}"))
+        f = [x for x in os.listdir(os.path.join(src, f"tmp{i}")) if x.endswith(".parquet")][0]
+        os.link(os.path.join(src, f"tmp{i}", f), os.path.join(src, f"lis_events_part{i}.parquet"))
+    got = streams.streaming_actor_sessions(spark, src, _fresh(), tables=("lis_events_part*",), max_files_per_trigger=1)
+    rows = with_event_time(raw).where(F.col("username").isNotNull() & F.col("happened_at").isNotNull())
+    want = streams.sessions_of(rows.select("username", "happened_at"), 15)
+    assert Counter(C.spark_rows(got)) == Counter(C.spark_rows(want.select(*streams.SESSION_COLUMNS)))

@@ -21,7 +21,8 @@ def _value(v, name: str) -> Column:
     if isinstance(v, Column):
         return v.cast(LOG_TYPES[name]).alias(name)
     if isinstance(v, str):
-        return F.expr(f"CAST(`{v}` AS {sql_type}) AS `{name}`")
+        ident = ".".join(f"`{part}`" for part in v.split("."))
+        return F.expr(f"CAST({ident} AS {sql_type}) AS `{name}`")
     if v is None:
         return F.expr(f"CAST(NULL AS {sql_type}) AS `{name}`")
     if isinstance(v, bool) or not isinstance(v, int):

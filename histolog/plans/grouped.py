@@ -15,7 +15,7 @@ from histolog.functions.codes import parse_duration_minutes
 from histolog.functions.timefn import add_minutes
 from histolog.operators.emit import emit_event, emit_rules, event_struct, union_logs
 from histolog.operators.joins import attach_group_latest, earliest_preceding
-from histolog.operators.pick import extreme_time, pick_record
+from histolog.operators.pick import extreme_time, order_key, pick_record
 from histolog.schema import EVENT_COLUMNS
 
 ROW_COLUMNS = EVENT_COLUMNS + ["happened_at"]
@@ -144,3 +144,63 @@ def embedding_coordination(events: DataFrame, cfg: Config = DEFAULT) -> DataFram
     rows = events.where(_eq("eventcategory", cfg.coordination_category) & _eq("eventid", cfg.stop_code))
     last = pick_record(rows, ["tokenid"], "happened_at", "last", EVENT_COLUMNS, ["happened_at", "requisitionid", "username", "workstation"])
     return emit_event(last, C.EMBEDDING_COORDINATION, C.INSTANT, token="tokenid", token_type=C.BLOCK_TOKEN, lab_ref=cfg.histology_lab)
+
+
+# --- fused forms for the full translation -----------------------------------------------
+
+
+def block_activities(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Processing (40) and automatic embedding (51) in one aggregation per (case, block).
+
+    Each picked row is a ``min_by`` whose ordering is null outside its rule, so
+    one scan and one shuffle serve the three picks; results equal
+    :func:`processing` and :func:`automatic_embedding`.
+    """
+    proc = _eq("eventcategory", cfg.processing_category) & _eq("eventid", cfg.start_code)
+    emb = (
+        F.col("eventcategory").isin(*cfg.embedding_categories)
+        & F.col("status").isNotNull()
+        & (F.col("status") != F.lit(cfg.manual_embedding_status))
+    )
+    rows = events.where(proc | emb)
+    payload = F.struct(*[F.col(c) for c in ["happened_at", "status", "username", "workstation"]])
+    pick = lambda cond, which: F.min_by(payload, F.when(cond, order_key("happened_at", EVENT_COLUMNS, which)))
+    g = rows.groupBy("requisitionid", "tokenid").agg(
+        pick(proc, "last").alias("_proc"),
+        pick(emb & _eq("eventid", cfg.start_code), "first").alias("_emb_start"),
+        pick(emb & _eq("eventid", cfg.stop_code), "last").alias("_emb_stop"),
+    )
+    kw = dict(token="tokenid", token_type=C.BLOCK_TOKEN, lab_ref=cfg.histology_lab)
+    finish_at = add_minutes("_proc.happened_at", parse_duration_minutes("_proc.status", cfg.duration_pattern))
+
+    def ev(activity, etype, row, at=None):
+        return event_struct(activity, etype, at=at if at is not None else f"{row}.happened_at", user=f"{row}.username", workstation=f"{row}.workstation", **kw)
+
+    rules = [
+        (F.col("_proc").isNotNull(), ev(C.PROCESSING, C.START, "_proc")),
+        (F.col("_proc").isNotNull(), ev(C.PROCESSING, C.FINISH, "_proc", finish_at)),
+        (F.col("_emb_start").isNotNull(), ev(C.AUTOMATIC_EMBEDDING, C.START, "_emb_start")),
+        (F.col("_emb_stop").isNotNull(), ev(C.AUTOMATIC_EMBEDDING, C.FINISH, "_emb_stop")),
+    ]
+    return emit_rules(g, rules)
+
+
+def container_activities(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Archiving (31) and retrieval (32) in one aggregation per (case, user).
+
+    Results equal :func:`container_archived` and :func:`container_retrieved`.
+    """
+    arch = _eq("eventid", cfg.archive_code) & F.col("info").rlike(cfg.archive_pattern)
+    dela = _eq("eventid", cfg.retrieval_code)
+    g = events.where(arch | dela).groupBy("requisitionid", "username").agg(
+        F.max(F.when(arch, F.col("happened_at"))).alias("_archived"),
+        F.count(F.when(arch, 1)).alias("_n_arch"),
+        F.min(F.when(dela, F.col("happened_at"))).alias("_retrieved"),
+        F.count(F.when(dela, 1)).alias("_n_dela"),
+    )
+    kw = dict(token="requisitionid", token_type=C.CASE_TOKEN, workstation=None)
+    rules = [
+        (F.col("_n_arch") > 0, event_struct(C.CONTAINER_ARCHIVED, C.INSTANT, at="_archived", **kw)),
+        (F.col("_n_dela") > 0, event_struct(C.CONTAINER_RETRIEVED, C.INSTANT, at="_retrieved", **kw)),
+    ]
+    return emit_rules(g, rules)

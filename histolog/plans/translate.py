@@ -61,15 +61,25 @@ def case_parts(
         acc.accessioning_start_access(acc_rows, access, cfg, starts),
         grouped.grossing_finish(fam("grossing"), cfg, finishes),
         grouped.grossing_start(fam("grossing"), access, cfg, finishes),
-        grouped.container_archived(fam("archive"), cfg),
-        grouped.container_retrieved(fam("archive"), cfg),
-        grouped.processing(fam("processing"), cfg),
-        grouped.automatic_embedding(fam("embedding"), cfg),
+        *_container_and_block_parts(fam, cfg),
         dispatch.case_assignment(fam("dispatch"), cfg, firsts),
         dispatch.case_reassignment(fam("dispatch"), cfg, firsts, clean),
     ]
 
 
+def _container_and_block_parts(fam: Families, cfg: Config) -> list[DataFrame]:
+    """Archive/retrieval and processing/automatic embedding: one fused aggregation each over
+    the whole table, or the separate rules over their staged partitions."""
+    if fam.is_staged:
+        return [
+            grouped.container_archived(fam("archive"), cfg),
+            grouped.container_retrieved(fam("archive"), cfg),
+            grouped.processing(fam("processing"), cfg),
+            grouped.automatic_embedding(fam("embedding"), cfg),
+        ]
+    return [grouped.container_activities(fam("archive"), cfg), grouped.block_activities(fam("processing"), cfg)]
+
+
 def token_parts(events: DataFrame, cfg: Config = DEFAULT, fam: Families | None = None) -> list[DataFrame]:
     """Activities grouped by token alone."""
     fam = fam or Families(events, None, cfg)

@@ -14,7 +14,7 @@ from histolog.operators.frames import combine_date_time, convert_zone, filter_co
 from histolog.operators.joins import attach_batch_bounds, attach_group_latest, earliest_preceding, exclude_matching
 from histolog.operators.pick import extreme_time, order_key, pick_record
 from histolog.operators.stats import actor_cadence, capped_median
-from histolog.operators.timeline import gap_to_next, neighbour, previous_action, running_total, sessionize
+from histolog.operators.timeline import gap_to_next, neighbour, neighbours, previous_action, running_total, sessionize
 
 __all__ = [
     "actor_cadence",
@@ -38,6 +38,7 @@ __all__ = [
     "expand_interval",
     "extreme_time",
     "neighbour",
+    "neighbours",
     "order_key",
     "pick_record",
     "running_total",

@@ -51,6 +51,40 @@ def neighbour(
     return out.drop("_inside", "_carry")
 
 
+def neighbours(
+    df: DataFrame,
+    key: list[str],
+    order: list[str],
+    previous: list[str],
+    following: list[str],
+    bucket: str,
+) -> DataFrame:
+    """Add ``prev_<v>`` for ``previous`` and ``next_<v>`` for ``following`` in one pass:
+    one window, one edge aggregation, one carry window and one join."""
+    keys = list(key) + [bucket]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    out = df.select(
+        "*",
+        *[F.lag(F.col(v)).over(w).alias("prev_" + v) for v in previous],
+        *[F.lead(F.col(v)).over(w).alias("next_" + v) for v in following],
+        F.lag(F.lit(True)).over(w).alias("_has_prev"),
+        F.lead(F.lit(True)).over(w).alias("_has_next"),
+    )
+    order_fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
+    ends = out.groupBy(*keys).agg(
+        F.max(F.struct(*order_fields, *[F.col(v).alias(f"_v{i}") for i, v in enumerate(previous)])).alias("_last"),
+        F.min(F.struct(*order_fields, *[F.col(v).alias(f"_v{i}") for i, v in enumerate(following)])).alias("_first"),
+    )
+    wb = Window.partitionBy(*key).orderBy(bucket)
+    carry = ends.select(*keys, F.lag("_last").over(wb).alias("_carry_prev"), F.lead("_first").over(wb).alias("_carry_next"))
+    out = out.join(carry, on=keys, how="left")
+    for i, v in enumerate(previous):
+        out = out.withColumn("prev_" + v, F.when(F.col("_has_prev").isNull(), F.col("_carry_prev")[f"_v{i}"]).otherwise(F.col("prev_" + v)))
+    for i, v in enumerate(following):
+        out = out.withColumn("next_" + v, F.when(F.col("_has_next").isNull(), F.col("_carry_next")[f"_v{i}"]).otherwise(F.col("next_" + v)))
+    return out.drop("_has_prev", "_has_next", "_carry_prev", "_carry_next")
+
+
 def running_total(
     df: DataFrame, key: list[str], order: list[str], value: str, bucket: str, out: str, peers: bool = False
 ) -> DataFrame:

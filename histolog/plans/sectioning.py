@@ -23,7 +23,7 @@ from histolog.functions.timefn import MICROS_PER_SECOND, add_seconds, hour_bucke
 from histolog.operators.emit import emit_event, emit_rules, event_struct, union_logs
 from histolog.operators.joins import attach_batch_bounds
 from histolog.operators.pick import order_key
-from histolog.operators.timeline import neighbour, running_total
+from histolog.operators.timeline import neighbour, neighbours, running_total
 from histolog.schema import EVENT_COLUMNS
 from histolog.session import materialize
 
@@ -140,14 +140,13 @@ def _with_neighbours(summary: DataFrame) -> DataFrame:
     edges carried over, so a technician with very many batches is still split.
     """
     s = summary.withColumn("_bb", F.floor(F.col("batch") / F.lit(BATCHES_PER_BUCKET)).cast("long"))
-    s = neighbour(s, ["username"], ["batch"], ["last_at"], "_bb", "previous", "_p_")
-    s = neighbour(s, ["username"], ["batch"], ["first_at", "last_at"], "_bb", "next", "_n_")
+    s = neighbours(s, ["username"], ["batch"], ["last_at"], ["first_at", "last_at"], "_bb")
     last = summary.groupBy("username").agg(F.max("batch").alias("_last_batch"))
     return s.join(last, "username", "inner").select(
         *summary.columns,
-        F.col("_p_last_at").alias("prev_last"),
-        F.col("_n_first_at").alias("next_first"),
-        F.col("_n_last_at").alias("next_last"),
+        F.col("prev_last_at").alias("prev_last"),
+        F.col("next_first_at").alias("next_first"),
+        F.col("next_last_at").alias("next_last"),
         "_last_batch",
     )
 

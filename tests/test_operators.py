@@ -71,3 +71,18 @@ def test_cadence_and_capped_median(spark):
     # Lower median of {7} is 7; of {3000} is 3000, capped to 1800.
     med = {r.k: (r.rounded, r.capped) for r in capped_median(vals.where(F.col("v").isin(7.0, 3000.0)), ["k"], "v", 1800).collect()}
     assert med == {1: (7.0, False), 2: (1800.0, True)}
+
+
+def test_neighbours_in_one_pass_match_python(spark):
+    from histolog.functions.timefn import hour_bucket
+    from histolog.operators import neighbours
+
+    rows = _rows(5)
+    df = spark.createDataFrame(rows, "id long, actor long, at timestamp_ntz, code string")
+    df = df.where(df.actor.isNotNull() & df.at.isNotNull()).withColumn("_b", hour_bucket("at", 1))
+    got = {r.id: (r.prev_code, r.next_at) for r in neighbours(df, ["actor"], ["at", "id"], ["code"], ["at"], "_b").collect()}
+    want = {}
+    for line in _timelines(rows).values():
+        for i, r in enumerate(line):
+            want[r[0]] = (line[i - 1][3] if i else None, line[i + 1][2] if i + 1 < len(line) else None)
+    assert got == want

@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from histolog.llm.rows import KEY, read_table, row_key
@@ -179,13 +179,14 @@ def cut_out(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 def repeated_windows(documents: DataFrame, length: int = 400, gram: int = 128) -> DataFrame:
     """Runs of starts, ``low`` to ``high``, at which a string of ``length`` bytes stands that also starts elsewhere."""
     found = materialize(find_stretches(documents, length, gram), "stretches")
-    place = F.struct(*KEY, "low", "high", "shift")
-    kinds = materialize(found.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at")), "stretch_kinds")
-    open_ = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1").select("anchor")
-    wanted = kinds.join(open_, "anchor").select("anchor", "at.*").withColumn("end", F.col("high") + length)
+    around = Window.partitionBy("anchor")
+    counted = found.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"))
+    marked = counted.withColumn("open", (F.count(F.lit(1)).over(around) > 1) & (F.min("n").over(around) == 1)).where("open or n > 1")
+    shared = found.join(marked, ["anchor", "stretch"])
+    place = F.struct(*KEY, "low", (F.col("high") + length).alias("end"), "shift")
+    wanted = shared.where("open").groupBy("anchor", "stretch").agg(F.min(place).alias("at")).select("anchor", "at.*")
     compared = compare_stretches(cut_out(documents, wanted), length, gram)
-    whole = found.join(kinds.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"], "left_semi").select(*KEY, "low", "high")
-    return whole.unionByName(compared)
+    return shared.where("n > 1").select(*KEY, "low", "high").unionByName(compared)
 
 
 def remove_repeats(documents: DataFrame, length: int = 400, gram: int = 128) -> DataFrame:

@@ -119,18 +119,18 @@ def find_matches(documents: DataFrame, items: DataFrame, window: int = 10, slop:
     rows = documents.select(*row_key("doc_id", "text"), F.col("text").cast("binary").alias("text")).where("text is not null")
 
     def one_pass(block: int) -> DataFrame:
-        shared = documents.sparkSession.sparkContext.broadcast(Phrases([(r.item_id, bytes(r.text)) for r in asked.where(F.col("block") == block).collect()], window))
+        phrases = Phrases([(r.item_id, bytes(r.text)) for r in asked.where(F.col("block") == block).collect()], window)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                if not len(shared.value.length):
+                if not len(phrases.length):
                     continue
                 size = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64)
                 for part in np.split(np.arange(len(size)), np.flatnonzero(np.diff(size // INDEX_BYTES)) + 1):
                     texts = batch["text"].slice(part[0] if len(part) else 0, len(part)).to_pylist()
-                    doc, item, first, last, exact = _search(shared.value, texts, slop)
+                    doc, item, first, last, exact = _search(phrases, texts, slop)
                     keys = [batch[c].take(pa.array(part[doc])) for c in KEY]
-                    yield pa.RecordBatch.from_arrays([*keys, shared.value.names.take(pa.array(item)), pa.array(first), pa.array(last), pa.array(exact)], names=[*KEY, "item", "first", "last", "exact"])
+                    yield pa.RecordBatch.from_arrays([*keys, phrases.names.take(pa.array(item)), pa.array(first), pa.array(last), pa.array(exact)], names=[*KEY, "item", "first", "last", "exact"])
 
         return rows.mapInArrow(run, f"{KEY[0]} long, {KEY[1]} long, {MATCH}")
 

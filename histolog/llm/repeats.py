@@ -13,7 +13,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +27,22 @@ BASE = 0x9E3779B97F4A7C15
 SCAN_BYTES = 1 << 20
 STRETCHES_AT_ONCE = 8192
 PLACE = np.uint64(0xFFFFFFFF)
+#: Bits for a distance inside a window.
+SHORT = 12
+
+
+def low(place):
+    return F.shiftright(place, 2 * SHORT)
+
+
+def high(place):
+    return low(place) + (F.shiftright(place, SHORT).bitwiseAND(F.lit((1 << SHORT) - 1)))
+
+
+def shift(place):
+    return F.col(place).bitwiseAND(F.lit((1 << SHORT) - 1))
 
 
-@lru_cache(2)
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
@@ -39,11 +51,10 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def anchors(data: bytes, length: int, gram: int) -> np.ndarray:
     """For each window of the data, where its anchor starts; the first of equal ones."""
-    size = 1 << (len(data) - 1).bit_length()
     raw = np.frombuffer(data, np.uint8)
     total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((raw + np.uint64(1)) * _powers(BASE, size)[: len(raw)], out=total[1:])
-    value = (total[gram:] - total[:-gram]) * _powers(pow(BASE, -1, 1 << 64), size)[: len(raw) - gram + 1]
+    np.cumsum((raw + np.uint64(1)) * _powers(BASE, len(raw)), out=total[1:])
+    value = (total[gram:] - total[:-gram]) * _powers(pow(BASE, -1, 1 << 64), len(raw) - gram + 1)
     value ^= value >> np.uint64(32)
     value *= np.uint64(0xD6E8FEB86659FD93)
     best = value & ~PLACE | np.arange(len(value), dtype=np.uint64)
@@ -56,13 +67,17 @@ def anchors(data: bytes, length: int, gram: int) -> np.ndarray:
 
 
 def find_stretches(documents: DataFrame, length: int, gram: int) -> DataFrame:
-    """Runs of windows with a common anchor: row key, first and last start, the anchor's place in the run, and hashes."""
-    columns = (*KEY, "low", "high", "shift", "anchor", "stretch")
+    """Runs of windows with a common anchor: row key, place and hashes.
+
+    ``place`` packs the first start, the number of further starts and the anchor's distance
+    from the first (see ``low``, ``high`` and ``shift``).
+    """
+    columns = (*KEY, "place", "anchor", "stretch")
 
     def scan(rows: list[int], offsets: list[int], pieces: list[bytes]) -> list[np.ndarray]:
         data = b"".join(pieces)
         if len(data) < length:
-            return [np.empty(0, np.int64)] * 6
+            return [np.empty(0, np.int64)] * 4
         at = anchors(data, length, gram)
         sizes = np.array([len(p) for p in pieces])
         begin = np.cumsum(sizes) - sizes
@@ -73,7 +88,7 @@ def find_stretches(documents: DataFrame, length: int, gram: int) -> DataFrame:
         low, high = low[inside[low]], high[inside[low]]
         hashes = [np.fromiter((xxhash.xxh64_intdigest(data[a:b]) for a, b in zip(x.tolist(), y.tolist())), np.uint64, len(low)).view(np.int64) for x, y in ((at[low], at[low] + gram), (low, high + length))]
         local = np.array(offsets)[piece[low]] - begin[piece[low]]
-        return [np.array(rows)[piece[low]], low + local, high + local, at[low] - low, *hashes]
+        return [np.array(rows)[piece[low]], (low + local) << 2 * SHORT | (high - low) << SHORT | (at[low] - low), *hashes]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +173,7 @@ def compare_stretches(stretches: DataFrame, length: int, gram: int) -> DataFrame
     return stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, ", ".join(f"{c} long" for c in (*KEY, "low", "high")))
 
 
-def cut_out(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+def cut_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` stretches with their text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,22 +186,24 @@ def cut_out(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*keys, own.field("low"), own.field("shift"), own.field("anchor"), part], names=[*KEY, "low", "shift", "anchor", "text"])
 
     per_document = wanted.groupBy(*KEY).agg(F.collect_list(F.struct("low", "end", "shift", "anchor")).alias("wanted"))
-    texts = documents.select(*row_key("doc_id", "text"), F.col("text").cast("binary").alias("text"))
-    joined = texts.join(per_document, KEY).select(*KEY, "text", "wanted")
-    return joined.mapInArrow(run, ", ".join(f"{c} long" for c in (*KEY, "low", "shift", "anchor")) + ", text binary")
+    return texts.join(per_document, KEY).mapInArrow(run, ", ".join(f"{c} long" for c in (*KEY, "low", "shift", "anchor")) + ", text binary")
 
 
-def repeated_windows(documents: DataFrame, length: int = 400, gram: int = 128) -> DataFrame:
-    """Runs of starts, ``low`` to ``high``, at which a string of ``length`` bytes stands that also starts elsewhere."""
+def repeated_windows(documents: DataFrame, texts: DataFrame, length: int = 400, gram: int = 128) -> DataFrame:
+    """Runs of starts, ``low`` to ``high``, at which a string of ``length`` bytes stands that also starts elsewhere.
+
+    ``texts`` holds the documents under their row keys.  It is joined here with the same
+    columns as by the caller, so that Spark moves the texts only once.
+    """
     found = materialize(find_stretches(documents, length, gram), "stretches")
     around = Window.partitionBy("anchor")
     counted = found.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"))
     marked = counted.withColumn("open", (F.count(F.lit(1)).over(around) > 1) & (F.min("n").over(around) == 1)).where("open or n > 1")
     shared = found.join(marked, ["anchor", "stretch"])
-    place = F.struct(*KEY, "low", (F.col("high") + length).alias("end"), "shift")
-    wanted = shared.where("open").groupBy("anchor", "stretch").agg(F.min(place).alias("at")).select("anchor", "at.*")
-    compared = compare_stretches(cut_out(documents, wanted), length, gram)
-    return shared.where("n > 1").select(*KEY, "low", "high").unionByName(compared)
+    one = shared.where("open").groupBy("anchor", "stretch").agg(F.min(F.struct(*KEY, "place")).alias("at")).select("anchor", "at.*")
+    wanted = one.select("anchor", *KEY, low("place").alias("low"), (high("place") + length).alias("end"), shift("place").alias("shift"))
+    compared = compare_stretches(cut_out(texts, wanted), length, gram)
+    return shared.where("n > 1").select(*KEY, low("place").alias("low"), high("place").alias("high")).unionByName(compared)
 
 
 def remove_repeats(documents: DataFrame, length: int = 400, gram: int = 128) -> DataFrame:
@@ -217,11 +234,11 @@ def remove_repeats(documents: DataFrame, length: int = 400, gram: int = 128) ->
                 kept.append(b"".join([*left, text[at:]]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array(spans, kind), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
 
-    runs = repeated_windows(documents, length, gram).groupBy(*KEY).agg(F.collect_set(F.struct("low", "high")).alias("runs"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     texts = documents.select(*row_key("doc_id", "text"), "doc_id", size, F.col("text").cast("binary").alias("text"))
+    runs = repeated_windows(documents, texts, length, gram).groupBy(*KEY).agg(F.collect_set(F.struct("low", "high")).alias("runs"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return texts.join(runs, KEY, "left").select("doc_id", "n_bytes", "text", "runs").mapInArrow(run, f"doc_id {kind}, n_bytes long, spans array<struct<first: long, last: long>>, kept binary")
+    return texts.join(runs, KEY, "left").mapInArrow(run, f"doc_id {kind}, n_bytes long, spans array<struct<first: long, last: long>>, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,9 @@ def repeated_lines(texts: DataFrame, min_words: int = 5) -> DataFrame:
     wanted = kinds.join(close, LINE).select(*LINE, "place", *[F.col(f"place.{k}").alias(k) for k in KEY], "place.pos")
     per_text = wanted.groupBy(*KEY).agg(F.collect_list(F.struct(*LINE, "place", "pos")).alias("wanted"))
     cut = texts.join(per_text, KEY).withColumn("all", normal_lines("text")).select("all", F.explode("wanted").alias("w"))
-    cut = materialize(cut.select("w.line_a", "w.line_b", "w.place", F.trim(F.get("all", F.col("w.pos"))).alias("line")), "close_lines")
+    cut = cut.select("w.line_a", "w.line_b", "w.place", F.trim(F.get("all", F.col("w.pos"))).alias("line"))
+    cut = materialize(cut.withColumn("n", word_count("line").cast("int")), "close_lines")
 
-    cut = cut.withColumn("n", word_count("line").cast("int"))
     variant = lambda shorter: lambda i: F.struct((F.col("n") - shorter).alias("rest"), i.alias("i"), F.xxhash64(_words(F.col("line"), i), _words(F.col("line"), i + shorter - F.col("n"))).alias("hash"))
     variants = F.concat(F.transform(F.sequence(F.lit(0), F.col("n") - 1), variant(1)), F.transform(F.sequence(F.lit(0), F.col("n")), variant(0)))
     filed = cut.select(*LINE, "place", F.explode(variants).alias("v")).select(*LINE, "place", "v.*")

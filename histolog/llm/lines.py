@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histolog.llm.rows import KEY
+from histolog.llm.rows import KEY, bind
 
 
 def normal_lines(text):
@@ -25,10 +25,10 @@ def without_lines(texts: DataFrame, gone: DataFrame) -> DataFrame:
     Adds ``_removed``, the number of lines taken out.
     """
     lists = gone.groupBy(*KEY).agg(F.array_sort(F.collect_set("pos")).alias("_gone"))
-    lines = F.split("text", "\n", -1)
-    before = lambda k: F.when(k == 0, 0).otherwise(F.get("_gone", k - 1) + 1)
-    until = lambda k: F.coalesce(F.get("_gone", k), F.size("_lines"))
-    kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size("_gone")), lambda k: F.slice(F.col("_lines"), before(k) + 1, until(k) - before(k))))
-    joined = texts.join(lists, KEY, "left").withColumn("_lines", F.when(F.col("_gone").isNotNull(), lines))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return joined.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in texts.columns], F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long").alias("_removed"))
+    before = lambda gone, k: F.when(k == 0, 0).otherwise(F.get(gone, k - 1) + 1)
+    until = lambda lines, gone, k: F.coalesce(F.get(gone, k), F.size(lines))
+    parts = lambda lines, gone: F.transform(F.sequence(F.lit(0), F.size(gone)), lambda k: F.slice(lines, before(gone, k) + 1, until(lines, gone, k) - before(gone, k)))
+    kept = bind(F.split("text", "\n", -1), lambda lines: F.array_join(F.flatten(parts(lines, F.col("_gone"))), "\n"))
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text")
+    removed = F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long").alias("_removed")
+    return texts.join(lists, KEY, "left").select(*[text if c == "text" else F.col(f"`{c}`") for c in texts.columns], removed)

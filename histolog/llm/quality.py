@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histolog.llm.lines import normal_lines, without_lines, word_count
-from histolog.llm.rows import KEY, WORD, keyed, read_table
+from histolog.llm.rows import KEY, WORD, bind, keyed, read_table
+from histolog.session import materialize
 
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -14,11 +15,13 @@ SPACE = r"[\x20\x09-\x0D]"
 def _repeated_words(words):
     """Words inside three-word windows that occur twice or more."""
     grams = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), lambda w, k: F.xxhash64(w, F.get(words, k + 1), F.get(words, k + 2)))
-    placed = F.array_sort(F.transform(F.col("_grams"), lambda g, k: F.struct(g.alias("g"), k.alias("k"))))
-    again = F.filter(F.col("_placed"), lambda p, k: F.coalesce(p["g"] == F.get("_placed", k - 1)["g"], F.lit(False)) | F.coalesce(p["g"] == F.get("_placed", k + 1)["g"], F.lit(False)))
-    starts = F.array_sort(F.transform(again, lambda p: p["k"]))
-    widths = F.transform(F.col("_starts"), lambda s, k: F.least(F.lit(3), F.coalesce(F.get("_starts", k + 1), s + 3) - s))
-    return grams, placed, starts, F.aggregate(widths, F.lit(0).cast("long"), lambda s, w: s + w)
+    same = lambda placed, p, k: F.coalesce(p["g"] == F.get(placed, k)["g"], F.lit(False))
+    again = lambda placed: F.filter(placed, lambda p, k: same(placed, p, k - 1) | same(placed, p, k + 1))
+    width = lambda starts: F.transform(starts, lambda s, k: F.least(F.lit(3), F.coalesce(F.get(starts, k + 1), s + 3) - s))
+    covered = lambda starts: F.aggregate(width(starts), F.lit(0), lambda s, w: s + w)
+    placed = lambda g: F.sort_array(F.transform(g, lambda x, k: F.struct(x.alias("g"), k.alias("k"))))
+    starts = lambda g: bind(placed(g), lambda p: F.sort_array(F.transform(again(p), lambda x: x["k"])))
+    return bind(grams, lambda g: F.when(F.size(F.array_distinct(g)) < F.size(g), bind(starts(g), covered)).otherwise(0))
 
 
 def text_measures(texts: DataFrame) -> DataFrame:
@@ -30,17 +33,14 @@ def text_measures(texts: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))
     count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("long")
-    grams, placed, starts, covered = _repeated_words(F.col("_words"))
+    words = lambda w: F.struct(F.size(w).cast("long").alias("n"), _repeated_words(w).cast("long").alias("again"))
     out = texts.withColumns({
-        "_words": F.regexp_extract_all(text, F.lit(WORD), F.lit(0)),
-        "_lines": lines,
-        "word_chars": F.length(text) - count(SPACE),
+        "word_chars": (F.length(text) - count(SPACE)).cast("long"),
         "n_symbols": count(r"[#*$%&|<>]"),
+        "n_dup_lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+        "_words": bind(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), words),
     })
-    out = out.withColumns({"n_words": F.size("_words").cast("long"), "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"), "_grams": grams}).drop("_words", "_lines")
-    out = out.withColumn("_placed", F.when(F.size(F.array_distinct("_grams")) < F.size("_grams"), placed)).drop("_grams")
-    out = out.withColumn("_starts", starts).drop("_placed")
-    out = out.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_starts")
+    out = out.withColumns({"n_words": F.col("_words.n"), "n_repeat_words": F.col("_words.again")}).drop("_words")
     return out.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
@@ -55,12 +55,12 @@ def boilerplate(texts: DataFrame, host: str, min_documents: int = 20, share: flo
     line = F.transform(normal_lines("text"), lambda x: F.trim(x))
     hashes = F.array_distinct(F.transform(F.filter(line, lambda x: x != ""), lambda x: F.xxhash64(x)))
     sets = texts.select(F.col(host).cast("string").alias("host"), hashes.alias("hashes")).where("size(hashes) > 0")
-    each = sets.select("host", F.slice(F.array_sort("hashes"), 1, 2).alias("least"), F.explode("hashes").alias("hash"))
+    each = sets.select("host", F.slice(F.array_sort("hashes"), 1, 2).alias("least"), "hashes").select("host", "least", F.explode("hashes").alias("hash"))
     each = each.select("host", "hash", F.when(F.get("least", F.lit(0)) != F.col("hash"), F.get("least", F.lit(0))).otherwise(F.get("least", F.lit(1))).alias("kind"))
     counts = each.groupBy("host", "hash", "kind").agg(F.count(F.lit(1)).alias("n")).groupBy("host", "hash").agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("kinds"))
     sizes = texts.groupBy(F.col(host).cast("string").alias("of")).agg(F.count(F.lit(1)).alias("all"))
     common = counts.where(F.col("kinds") > min_documents).join(sizes, F.col("host").eqNullSafe(F.col("of"))).where((F.col("kinds") > share * F.col("all")) & (2 * F.col("kinds") > F.col("documents")))
-    common = common.select(F.xxhash64("host", "hash").alias("line"), F.xxhash64("hash", "host").alias("check"))
+    common = materialize(common.select(F.xxhash64("host", "hash").alias("line"), F.xxhash64("hash", "host").alias("check")), "common_lines")
     placed = texts.select(*KEY, F.col(host).cast("string").alias("host"), F.posexplode(line).alias("pos", "text")).where("text != ''")
     placed = placed.select(*KEY, "pos", word_count("text").alias("words"), "host", F.xxhash64("text").alias("hash"))
     placed = placed.select(*KEY, "pos", "words", F.xxhash64("host", "hash").alias("line"), F.xxhash64("hash", "host").alias("check"))

@@ -33,3 +33,8 @@ def once(df: DataFrame) -> DataFrame:
 def lower_ascii(column):
     """Lower-cases A-Z alone, whatever the language."""
     return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def bind(value, body):
+    """``body`` of a value that is computed once, also where ``body`` uses it for every element of an array."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))

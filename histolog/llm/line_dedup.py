@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histolog.llm.lines import normal_lines, without_lines, word_count
-from histolog.llm.rows import KEY, WORD, keyed, read_table
+from histolog.llm.rows import KEY, WORD, bind, keyed, read_table
 from histolog.session import materialize
 
 LINE = ["line_a", "line_b"]
@@ -41,8 +41,8 @@ def repeated_lines(texts: DataFrame, min_words: int = 5) -> DataFrame:
     close = half.join(common, "half").select(*LINE).distinct()
     wanted = kinds.join(close, LINE).select(*LINE, "place", *[F.col(f"place.{k}").alias(k) for k in KEY], "place.pos")
     per_text = wanted.groupBy(*KEY).agg(F.collect_list(F.struct(*LINE, "place", "pos")).alias("wanted"))
-    cut = texts.join(per_text, KEY).withColumn("all", normal_lines("text")).select("all", F.explode("wanted").alias("w"))
-    cut = cut.select("w.line_a", "w.line_b", "w.place", F.trim(F.get("all", F.col("w.pos"))).alias("line"))
+    with_text = lambda all_: F.transform("wanted", lambda w: F.struct(*[w[c].alias(c) for c in (*LINE, "place")], F.trim(F.get(all_, w["pos"])).alias("line")))
+    cut = texts.join(per_text, KEY).select(F.explode(bind(normal_lines("text"), with_text)).alias("w")).select("w.*")
     cut = materialize(cut.withColumn("n", word_count("line").cast("int")), "close_lines")
 
     variant = lambda shorter: lambda i: F.struct((F.col("n") - shorter).alias("rest"), i.alias("i"), F.xxhash64(_words(F.col("line"), i), _words(F.col("line"), i + shorter - F.col("n"))).alias("hash"))

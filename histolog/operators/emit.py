@@ -76,7 +76,7 @@ def emit_rules(df: DataFrame, rules: list[tuple[Column, Column]]) -> DataFrame:
     rule whose predicate holds, so one row can feed several activities.  The
     rows are generated with ``inline`` inside the same stage as the scan.
     """
-    keep = reduce(lambda a, b: a | b, [F.coalesce(p, F.lit(False)) for p, _ in rules])
+    keep = reduce(lambda a, b: a | b, [p for p, _ in rules])
     events = F.array_compact(F.array(*[F.when(p, s) for p, s in rules]))
     return df.filter(keep).select(F.inline(events)).select(*LOG_COLUMNS)
 

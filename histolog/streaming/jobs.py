@@ -35,12 +35,12 @@ from histolog.sources.store import TableVersions, _Files
 def read_event_stream(
     spark: SparkSession, data_dir: str, tables=("lis_events",), cfg: Config = DEFAULT, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The audit files of ``tables`` (names or glob patterns) in ``data_dir`` as one stream, with ``happened_at``."""
-    pattern = tables[0] + ".parquet" if len(tables) == 1 else "{" + ",".join(tables) + "}.parquet"
-    reader = spark.readStream.schema(S.LIS_EVENTS).option("pathGlobFilter", pattern)
+    """``tables`` (names or glob patterns) in ``data_dir``, each a file or a folder of files, as one stream with ``happened_at``."""
+    pattern = "{" + ",".join(tables) + "}.parquet"  # Spark streams a single file only if a pattern names it
+    reader = spark.readStream.schema(S.LIS_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return with_event_time(reader.parquet(data_dir), cfg)
+    return with_event_time(reader.parquet(f"{data_dir}/{pattern}"), cfg)
 
 
 def _run(writer) -> None:

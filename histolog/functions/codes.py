@@ -32,7 +32,8 @@ def parse_duration_minutes(text, pattern: str = r"(\d+(,\d+)?) timer") -> Column
     no match (or null text) gives null.
     """
     hours = F.regexp_extract(_col(text), pattern, 1)
-    value = F.regexp_replace(hours, ",", ".").try_cast("decimal(38,6)")
-    minutes = value * F.lit(60)
-    # Decimal to bigint truncates toward zero; overflow gives null.
-    return F.when(hours != F.lit(""), minutes.try_cast("long"))
+    whole = F.regexp_extract(hours, "^[0-9]*", 0).try_cast("decimal(20,0)") * F.lit(60)
+    # Sixty times the digits after the comma, carried from the last to the first: exact at any length.
+    digits = F.reverse(F.regexp_extract_all(F.regexp_extract(hours, "[,.]([0-9]+)", 1), F.lit("[0-9]"), F.lit(0)))
+    rest = F.aggregate(digits, F.lit(0), lambda carry, d: F.floor((60 * d.cast("int") + carry) / 10).cast("int"))
+    return F.when(hours != F.lit(""), (whole + rest).try_cast("long"))

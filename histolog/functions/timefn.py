@@ -119,4 +119,4 @@ def month_start(ts_or_date) -> Column:
 def digits_to_long(text) -> Column:
     """A string of ASCII digits gives its value; null, other text or overflow gives null."""
     t = _col(text)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("long"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("long"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from histolog import schema as S
 from histolog.config import DEFAULT
@@ -206,9 +207,10 @@ def dispatch_reassignment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def translate_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete event log with default options (a lazy plan)."""
+    """The complete event log with default options, written as Parquet and read back."""
     events, access = read_tables(spark, data_dir)
-    return tr.translate_all(events, access)
+    path = write_log(tr.translate_all(events, access), new_output_dir(spark, "event_log"))
+    return read_source(spark, path, S.EVENT_LOG)
 
 
 def translate_event_log_case_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,13 +221,13 @@ def translate_event_log_case_tokens(spark: SparkSession, data_dir: str) -> DataF
 
 def head_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty events in time order (a top-k over the stored log)."""
-    return tr.head_log(stored_event_log(spark, data_dir), 20)
+    return tr.head_log(translate_event_log(spark, data_dir), 20)
 
 
 def case_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """All events of the case with the largest id, in time order."""
     events, _ = read_tables(spark, data_dir)
-    return tr.case_trace(stored_event_log(spark, data_dir), tr.largest_case(events))
+    return tr.case_trace(translate_event_log(spark, data_dir), tr.largest_case(events))
 
 
 def translate_event_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,12 +237,6 @@ def translate_event_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, path, S.EVENT_LOG)
 
 
-def stored_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete event log written as a Parquet dataset and read back."""
-    path = write_log(translate_event_log(spark, data_dir), new_output_dir(spark, "event_log"))
-    return read_source(spark, path, S.EVENT_LOG)
-
-
 def accessioning_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity 20 written as a Parquet log part and read back."""
     events, access = read_tables(spark, data_dir)
@@ -250,7 +246,7 @@ def accessioning_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log sorted for export, written ordered across files, read back in that order."""
-    log = stored_event_log(spark, data_dir)
+    log = translate_event_log(spark, data_dir)
     order = tr.export_order()
     path = write_sorted(log, new_output_dir(spark, "sorted_event_log"), order)
     return read_source(spark, path, S.EVENT_LOG).orderBy(*order)
@@ -258,8 +254,9 @@ def sort_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_event_log_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log written partitioned by activity and UTC date, read back with ``event_date``."""
-    path = write_partitioned_log(stored_event_log(spark, data_dir), new_output_dir(spark, "event_log_by_date"))
-    return spark.read.parquet(path).select(*S.LOG_COLUMNS, "event_date")
+    path = write_partitioned_log(translate_event_log(spark, data_dir), new_output_dir(spark, "event_log_by_date"))
+    schema = T.StructType([*S.EVENT_LOG.fields, T.StructField("event_date", T.DateType())])
+    return read_source(spark, path, schema).select(*S.LOG_COLUMNS, "event_date")
 
 
 # --- process mining ---------------------------------------------------------------------
@@ -267,47 +264,47 @@ def write_event_log_partitioned(spark: SparkSession, data_dir: str) -> DataFrame
 
 def activity_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, rows without time and cases per activity and event type."""
-    return mining.activity_event_counts(stored_event_log(spark, data_dir))
+    return mining.activity_event_counts(translate_event_log(spark, data_dir))
 
 
 def case_throughput_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last event, elapsed hours and events per case."""
-    return mining.case_throughput_times(stored_event_log(spark, data_dir))
+    return mining.case_throughput_times(translate_event_log(spark, data_dir))
 
 
 def activity_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start-to-finish seconds per activity and token."""
-    return mining.activity_durations(stored_event_log(spark, data_dir))
+    return mining.activity_durations(translate_event_log(spark, data_dir))
 
 
 def directly_follows_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directly-follows graph of activity steps."""
-    return mining.directly_follows_counts(stored_event_log(spark, data_dir))
+    return mining.directly_follows_counts(translate_event_log(spark, data_dir))
 
 
 def trace_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per trace variant."""
-    return mining.trace_variants(stored_event_log(spark, data_dir))
+    return mining.trace_variants(translate_event_log(spark, data_dir))
 
 
 def handover_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handovers of work between users within cases."""
-    return mining.handover_counts(stored_event_log(spark, data_dir))
+    return mining.handover_counts(translate_event_log(spark, data_dir))
 
 
 def lab_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and cases per laboratory and month."""
-    return mining.lab_monthly_volume(stored_event_log(spark, data_dir))
+    return mining.lab_monthly_volume(translate_event_log(spark, data_dir))
 
 
 def case_turnaround_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate throughput percentiles per registration month."""
-    return mining.case_turnaround_percentiles(stored_event_log(spark, data_dir))
+    return mining.case_turnaround_percentiles(translate_event_log(spark, data_dir))
 
 
 def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered but undispatched cases at the end of each day."""
-    return mining.open_case_backlog(stored_event_log(spark, data_dir))
+    return mining.open_case_backlog(translate_event_log(spark, data_dir))
 
 
 def activity_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -458,7 +455,7 @@ def streaming_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Idle time between consecutive activities of each case."""
-    return mining.case_waiting_times(stored_event_log(spark, data_dir))
+    return mining.case_waiting_times(translate_event_log(spark, data_dir))
 
 
 def technician_weekly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

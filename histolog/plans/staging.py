@@ -46,7 +46,7 @@ def stage_events(events: DataFrame, path: str, cfg: Config = DEFAULT) -> DataFra
     preds = family_predicates(cfg)
     families = F.array_compact(F.array(*[F.when(p, F.lit(name)) for name, p in preds.items()]))
     tagged = events.select(*EVENT_COLUMNS, "happened_at", F.explode(families).alias("_family"))
-    tagged.write.partitionBy("_family").parquet(path)
+    tagged.hint("rebalance", F.col("_family")).write.partitionBy("_family").parquet(path)
     return events.sparkSession.read.schema(tagged.schema).parquet(path)
 
 

@@ -8,33 +8,24 @@ from pyspark.sql import functions as F
 from histolog.schema import LOG_COLUMNS
 
 
-def salt(df: DataFrame, exclude: list[str], buckets: int) -> "F.Column":
-    """A value in [0, buckets) hashed from the columns not in ``exclude``."""
-    others = [F.col(c) for c in df.columns if c not in exclude]
-    return F.pmod(F.xxhash64(*others), F.lit(buckets))
-
-
 def repartition_write(
     df: DataFrame,
     path: str,
     keys=("eventid", "requisitionid"),
     partitions: int | None = None,
     mode: str = "errorifexists",
-    salt_buckets: int = 16,
 ) -> str:
     """Hash-partition on the first of ``keys`` present and write a Parquet dataset.
 
     Each file holds rows of few key values, so readers filtering on the key skip
-    most files.  A key value that holds a large share of the rows is spread over
-    up to ``salt_buckets`` tasks by a hash of the other columns (``salt_buckets=1``
-    gives plain hash partitioning).  With none of the keys present the rows are
-    written as they are.  An existing ``path`` is an error unless the caller
+    most files.  Adaptive execution splits a partition that is measured to be too
+    large for one task, so a very common key value becomes several files.  With
+    none of the keys present the rows are written as they are.  An existing ``path`` is an error unless the caller
     passes ``mode="overwrite"``.
     """
     key = next((k for k in keys if k in df.columns), None)
     if key is not None:
-        cols = [F.col(key)] if salt_buckets <= 1 else [F.col(key), salt(df, [key], salt_buckets)]
-        df = df.repartition(partitions, *cols) if partitions else df.repartition(*cols)
+        df = df.hint("rebalance", *([partitions] if partitions else []), F.col(key))
     df.write.mode(mode).parquet(path)
     return path
 

@@ -5,10 +5,10 @@ by local date (range-partitioned on date and case, so a busy date still spans
 several files): a filter on dates skips the other files by their statistics.
 A commit is a
 small JSON manifest ``<root>/_manifests/<n>.json`` listing the folders that make
-up version ``n`` and the deliveries applied so far.  Manifests are created with
-create-if-absent on the cluster file system, so a version appears whole or not
-at all: a job stopped before its commit leaves only an unreferenced folder, and
-re-running it finds the delivery not yet applied and starts over.
+up version ``n`` and the deliveries applied so far.  A manifest is written under
+another name and then renamed, so a version appears whole or not at all: a job
+stopped before its commit leaves only unreferenced files, and re-running it finds
+the delivery not yet applied and starts over.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ class _Files:
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark._jvm
         self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         self._path = jvm.org.apache.hadoop.fs.Path
         self.fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -47,12 +48,19 @@ class _Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Create ``path`` holding ``text``; fails if it already exists."""
-        out = self.fs.create(self._path(path), False)
+        """Create ``path`` holding ``text``, whole or not at all; fails if it already exists."""
+        made = self._path(f"{path}.{uuid.uuid4().hex}.tmp")
+        out = self.fs.create(made, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        hadoop = self._jvm.org.apache.hadoop.fs
+        no_options = self._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            hadoop.FileContext.getFileContext(self.fs.getUri(), self.fs.getConf()).rename(made, self._path(path), no_options)
+        finally:
+            self.fs.delete(made, False)
 
 
 class AuditStore:
@@ -102,16 +110,17 @@ class AuditStore:
         _clustered(rows.select(*self.schema.fieldNames())).write.parquet(folder)
         self._commit(0, [folder], [])
 
-    def merge(self, delivery: DataFrame, delivery_id: str) -> bool:
+    def merge(self, delivery: DataFrame) -> bool:
         """Add the delivery's distinct rows that the store lacks, compared null-safely.
 
-        Returns False when the delivery was applied before.  Only stored rows on
-        the delivery's local dates are compared, and the files are clustered by
-        date, so the comparison reads few of them.
+        Returns False when a delivery of the same rows was applied before.  Only
+        stored rows in the delivery's range of local dates are compared, and the
+        files are clustered by date, so the comparison reads few of them.
         """
         m = self.manifest()
         if m is None:
             raise RuntimeError("initialize the store first")
+        delivery_id = content_id(delivery)
         if delivery_id in m["applied"]:
             return False
         fresh = fresh_rows(self.read(), delivery, self.schema.fieldNames())
@@ -121,7 +130,11 @@ class AuditStore:
         return True
 
 
-MAX_LISTED_DATES = 10_000
+def content_id(rows: DataFrame) -> str:
+    """A name for a bag of rows that depends on its content alone."""
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
+    n, total, mixed = rows.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(20,0)")), F.bit_xor(F.xxhash64(row))).first()
+    return f"{n}:{total}:{mixed}"
 
 
 def _clustered(rows: DataFrame) -> DataFrame:
@@ -131,23 +144,17 @@ def _clustered(rows: DataFrame) -> DataFrame:
 def fresh_rows(events: DataFrame, delivery: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct delivery rows with no null-safe equal row among ``events``.
 
-    The delivery's local dates (one value per day, at most ``MAX_LISTED_DATES``)
-    become a literal filter that Parquet statistics can use to skip files; a
-    longer list falls back to a semi-join.
+    The delivery's first and last local date become a literal filter that Parquet
+    statistics can use to skip files.
     """
     incoming = delivery.select(*columns).distinct()
-    dates = incoming.select("eventdate").distinct()
-    listed = dates.limit(MAX_LISTED_DATES + 1).collect()
-    if len(listed) <= MAX_LISTED_DATES:
-        on_dates = events.where(F.col("eventdate").isin([r.eventdate for r in listed]))
-    else:
-        on_dates = events.join(dates, "eventdate", "left_semi")
+    first, last = delivery.agg(F.min("eventdate"), F.max("eventdate")).first()
+    on_dates = events.where(F.col("eventdate").between(F.lit(first), F.lit(last)) | F.col("eventdate").isNull())
     stored = on_dates.select(*columns).distinct()
     cond = [incoming[c].eqNullSafe(stored[c]) for c in columns]
     return incoming.join(stored, cond, "left_anti")
 
 
-
 class TableVersions:
     """Committed versions of a derived table: each version is one immutable folder."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from histolog import schema as S
 from histolog.config import DEFAULT
 from histolog.plans import accessioning as acc
-from histolog.plans import audit, dispatch, graph, grouped, ingest, mining, rows, sectioning
+from histolog.plans import audit, dispatch, graph, grouped, ingest, mining, rows, sectioning, slides
 from histolog.plans import translate as tr
 from histolog.session import new_output_dir
 from histolog.sources.lis import read_events, read_late, read_source, read_tables, table_path
@@ -183,6 +183,11 @@ def scanning(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.scanning(_events(spark, data_dir))
 
 
+def stain_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from first staining start to scanning finish per slide, with percentiles per stain line."""
+    return slides.stain_turnaround(_events(spark, data_dir))
+
+
 def case_dispatch_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recipients of each case with first dispatch and order."""
     return dispatch.case_dispatch_recipients(_events(spark, data_dir))

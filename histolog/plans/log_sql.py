@@ -524,3 +524,21 @@ r(from_name, from_type, to_name, to_type, hops) AS (
   FROM r JOIN e ON r.to_name = e.from_name AND r.to_type = e.from_type
   WHERE r.hops < (SELECT k FROM n))
 SELECT from_name, from_type, to_name, to_type, CAST(min(hops) AS INT) AS hops FROM r GROUP BY 1, 2, 3, 4"""
+
+STAIN_TURNAROUND_SQL = _with(EV) + """, starts AS (
+  SELECT DISTINCT ON (tokenid) tokenid, status AS stain_line, begun AS started_at FROM (
+    SELECT tokenid, status, CASE WHEN status = 'IN-TTHIST' THEN happened_at - INTERVAL 25 MINUTE ELSE happened_at END AS begun
+    FROM ev WHERE eventcategory = 'FARG' AND tokenid IS NOT NULL AND happened_at IS NOT NULL
+      AND (status = 'IN-TTHIST' OR (status IN ('IN_DAKO_HBE', 'IN_BENCH') AND eventid = 'START')))
+  ORDER BY tokenid, begun, status),
+slides AS (
+  SELECT tokenid AS token_id, stain_line, started_at, min(happened_at) AS scanned_at
+  FROM starts JOIN ev USING (tokenid) WHERE eventcategory = 'SKAN' AND happened_at >= started_at GROUP BY ALL),
+ranked AS (
+  SELECT *, date_diff('microsecond', started_at, scanned_at) / 1000000.0::DOUBLE AS seconds,
+    row_number() OVER (PARTITION BY stain_line ORDER BY scanned_at - started_at) AS nth, count(*) OVER (PARTITION BY stain_line) AS n
+  FROM slides)
+SELECT token_id, stain_line, started_at, scanned_at, seconds,
+""" + ",\n".join(
+    f"  max(CASE WHEN nth = (n * {p} + 99) // 100 THEN seconds END) OVER (PARTITION BY stain_line) AS line_p{p}" for p in (50, 90, 99)
+) + "\nFROM ranked"

@@ -68,6 +68,7 @@ PAIRS = {
     "dst_local_times": L.DST_LOCAL_TIMES_SQL,
     "case_waiting_times": L.CASE_WAITING_TIMES_SQL,
     "technician_weekly_throughput": L.TECHNICIAN_WEEKLY_THROUGHPUT_SQL,
+    "stain_turnaround": L.STAIN_TURNAROUND_SQL,
 }
 
 

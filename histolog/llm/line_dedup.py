@@ -23,6 +23,22 @@ def _words(line, n):
     return F.call_function("substring_index", line, F.lit(" "), n)
 
 
+def _running(hashes):
+    """The exclusive or of each element with all before it, in steps that double their reach."""
+    steps = F.sequence(F.lit(0), F.floor(F.log2(F.size(hashes))).cast("int"))
+    reach = lambda step: F.call_function("shiftleft", F.lit(1), step)
+    return F.aggregate(steps, hashes, lambda all_, step: F.transform(all_, lambda x, k: x.bitwiseXOR(F.coalesce(F.get(all_, k - reach(step)), F.lit(0)))))
+
+
+def _variant(rest, i, head, tail, onward):
+    """The hash of a line's first i words and those from ``onward``, which leaves ``rest`` words.
+
+    ``head`` and ``tail`` are running hashes of its words, by their place from the start and from the end.
+    """
+    upto = lambda running, k: F.coalesce(F.get(running, k - 1), F.lit(0))
+    return F.struct(rest.alias("rest"), i.alias("i"), F.xxhash64(upto(head, i), F.element_at(tail, -1).bitwiseXOR(upto(tail, onward))).alias("hash"))
+
+
 def repeated_lines(texts: DataFrame, min_words: int = 5) -> DataFrame:
     """Row keys and positions ``pos`` of lines that repeat an earlier one (see ``dedupe_lines``)."""
     lines = texts.select(*KEY, "doc_id", F.posexplode(normal_lines("text")).alias("pos", "line"))
@@ -45,9 +61,13 @@ def repeated_lines(texts: DataFrame, min_words: int = 5) -> DataFrame:
     cut = texts.join(per_text, KEY).select(F.explode(bind(normal_lines("text"), with_text)).alias("w")).select("w.*")
     cut = materialize(cut.withColumn("n", word_count("line").cast("int")), "close_lines")
 
-    variant = lambda shorter: lambda i: F.struct((F.col("n") - shorter).alias("rest"), i.alias("i"), F.xxhash64(_words(F.col("line"), i), _words(F.col("line"), i + shorter - F.col("n"))).alias("hash"))
-    variants = F.concat(F.transform(F.sequence(F.lit(0), F.col("n") - 1), variant(1)), F.transform(F.sequence(F.lit(0), F.col("n")), variant(0)))
-    filed = cut.select(*LINE, "place", F.explode(variants).alias("v")).select(*LINE, "place", "v.*")
+    variants = lambda head, tail: F.concat(
+        F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: _variant(F.col("n") - 1, i, head, tail, i + 1)),
+        F.transform(F.sequence(F.lit(0), F.col("n")), lambda i: _variant(F.col("n"), i, head, tail, i)),
+    )
+    tags = lambda words: F.struct(_running(F.transform(words, lambda w, k: F.xxhash64(w, k))).alias("head"), _running(F.transform(words, lambda w, k: F.xxhash64(w, k - F.size(words)))).alias("tail"))
+    variants = bind(bind(F.split("line", " "), tags), lambda t: variants(t["head"], t["tail"]))
+    filed = cut.repartition(*LINE).select(*LINE, "place", F.explode(variants).alias("v")).select(*LINE, "place", "v.*")
     first = filed.groupBy("rest", "i", "hash").agg(F.min("place").alias("earliest"), F.count(F.lit(1)).alias("c")).where("c > 1").drop("c")
     met = filed.join(first, ["rest", "i", "hash"]).where("earliest < place").select(*LINE, "rest", "i", "earliest")
     pairs = met.join(cut.select(*LINE, "line"), LINE).join(cut.select(F.col("place").alias("earliest"), F.col("line").alias("other")), "earliest")

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from histolog.llm.rows import KEY, bind
 
 
+#: White space inside a line that is more or other than a single space.
+UNEVEN = r"[\x09\x0B-\x0D][\x20\x09\x0B-\x0D]*|\x20[\x20\x09\x0B-\x0D]+"
+
+
 def normal_lines(text):
     """The ``\\n``-separated lines of a text in lower case, other white space as single spaces."""
-    return F.split(F.regexp_replace(F.lower(text), r"[\x20\x09\x0B-\x0D]+", " "), "\n", -1)
+    return F.split(F.regexp_replace(F.lower(text), UNEVEN, " "), "\n", -1)
 
 
 def word_count(line):

@@ -44,27 +44,46 @@ def text_measures(texts: DataFrame) -> DataFrame:
     return out.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
+def _copies(pages: DataFrame, common: DataFrame) -> DataFrame:
+    """``line`` and ``extra``: how many of the ``pages`` with a common line are near copies of others.
+
+    Pages are compared with what most pages with their two rarest common lines have in common.  A near
+    copy has nine tenths of these lines and no more lines than them: its own lines stand in the place of
+    others.  A page that adds lines of its own is none, however many common lines it has.
+    """
+    on = pages.select("page", F.size("lines").alias("size"), F.explode("lines").alias("line")).join(common.select("line", "n"), "line")
+    on = on.groupBy("page", "size").agg(F.array_sort(F.collect_list(F.struct("n", "line"))).alias("shared")).where("10 * size(shared) >= 9 * size")
+    on = on.select("page", "size", F.col("shared.line").alias("shared"))
+    near = materialize(on.select("*", F.explode(F.slice("shared", 1, 2)).alias("rare")), "near_pages")
+    usual = near.select("rare", F.explode("shared").alias("line")).groupBy("rare", "line").agg(F.count(F.lit(1)).alias("n"))
+    usual = usual.groupBy("rare").agg(F.max("n").alias("most"), F.collect_list(F.struct("n", "line")).alias("all"))
+    usual = usual.select("rare", F.filter("all", lambda x: 2 * x["n"] > F.col("most"))["line"].alias("usual"))
+    alike = (F.col("size") <= F.size("usual")) & (10 * F.size(F.array_intersect("shared", "usual")) >= 9 * F.size("usual"))
+    copies = near.join(usual, "rare").where(alike).groupBy("page").agg(F.min("rare").alias("rare"), F.first("shared").alias("shared"))
+    groups = copies.select("rare", F.explode("shared").alias("line")).groupBy("line", "rare").agg(F.count(F.lit(1)).alias("n"))
+    return groups.groupBy("line").agg(F.sum(F.col("n") - 1).alias("extra"))
+
+
 def boilerplate(texts: DataFrame, host: str, min_documents: int = 20, share: float = 0.01) -> DataFrame:
     """Row key, position and word count of lines that stand on too many documents of their host.
 
-    That is on more than ``min_documents`` and more than ``share`` of them.  Near copies of a
-    document would make all its lines common, so documents are counted by the smallest
-    hash among their other lines, which copies have in common, and a line counts only if these
-    differ between most of its documents.
+    That is on more than ``min_documents`` different ones, and more than ``share`` of all.  Copies of a
+    document would make all its lines common, so documents with the same set of lines count
+    once, and so do near copies (see ``_copies``).
     """
     line = F.transform(normal_lines("text"), lambda x: F.trim(x))
-    hashes = F.array_distinct(F.transform(F.filter(line, lambda x: x != ""), lambda x: F.xxhash64(x)))
-    sets = texts.select(F.col(host).cast("string").alias("host"), hashes.alias("hashes")).where("size(hashes) > 0")
-    each = sets.select("host", F.slice(F.array_sort("hashes"), 1, 2).alias("least"), "hashes").select("host", "least", F.explode("hashes").alias("hash"))
-    each = each.select("host", "hash", F.when(F.get("least", F.lit(0)) != F.col("hash"), F.get("least", F.lit(0))).otherwise(F.get("least", F.lit(1))).alias("kind"))
-    counts = each.groupBy("host", "hash", "kind").agg(F.count(F.lit(1)).alias("n")).groupBy("host", "hash").agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("kinds"))
-    sizes = texts.groupBy(F.col(host).cast("string").alias("of")).agg(F.count(F.lit(1)).alias("all"))
-    common = counts.where(F.col("kinds") > min_documents).join(sizes, F.col("host").eqNullSafe(F.col("of"))).where((F.col("kinds") > share * F.col("all")) & (2 * F.col("kinds") > F.col("documents")))
-    common = materialize(common.select(F.xxhash64("host", "hash").alias("line"), F.xxhash64("hash", "host").alias("check")), "common_lines")
-    placed = texts.select(*KEY, F.col(host).cast("string").alias("host"), F.posexplode(line).alias("pos", "text")).where("text != ''")
-    placed = placed.select(*KEY, "pos", word_count("text").alias("words"), "host", F.xxhash64("text").alias("hash"))
-    placed = placed.select(*KEY, "pos", "words", F.xxhash64("host", "hash").alias("line"), F.xxhash64("hash", "host").alias("check"))
-    return placed.join(common, ["line", "check"]).select(*KEY, "pos", "words")
+    of = F.col(host).cast("string").alias("host")
+    hashes = F.transform(F.filter(line, lambda x: x != ""), lambda x: F.xxhash64(of, F.xxhash64(x)))
+    pages = texts.select(of, F.array_sort(F.array_distinct(hashes)).alias("lines")).where("size(lines) > 0").distinct()
+    pages = materialize(pages.withColumn("page", F.monotonically_increasing_id()), "pages")
+    counts = pages.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > min_documents)
+    sizes = texts.groupBy(F.col(host).cast("string").alias("of")).agg(F.greatest(F.lit(min_documents), share * F.count(F.lit(1))).alias("limit"))
+    common = materialize(counts.join(sizes, F.col("host").eqNullSafe(F.col("of"))).where("n > limit").select("line", "n", "limit"), "often_lines")
+    common = common.join(_copies(pages, common), "line", "left").where(F.col("n") - F.coalesce("extra", F.lit(0)) > F.col("limit"))
+    common = materialize(common.select("line"), "common_lines")
+    placed = texts.select(*KEY, of, F.posexplode(line).alias("pos", "text")).where("text != ''")
+    placed = placed.select(*KEY, "pos", word_count("text").alias("words"), F.xxhash64("host", F.xxhash64("text")).alias("line"))
+    return placed.join(common, "line").select(*KEY, "pos", "words")
 
 
 def judge_quality(documents: DataFrame, host: str = "source", left: float = 0.2, **limits) -> DataFrame:

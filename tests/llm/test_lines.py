@@ -87,3 +87,17 @@ def test_quality_measures_and_common_lines(spark):
     kept = quality.keep_good_documents(df)
     assert kept.columns == df.columns and kept.count() == sum(r.kept for r in got)
     assert quality.judge_quality(df.limit(0)).count() == 0
+
+
+def test_menus_are_common_lines_but_copied_pages_are_not(spark):
+    rng = random.Random(3)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    menu, page, copied = [text(40) for _ in range(10)], [text(15) for _ in range(30)], text(80) + "\n" + text(20)
+    docs = [(k, "\n".join([*menu, text(20), text(20)]), "a", "x", 1) for k in range(100)]
+    docs += [(1000 + k, copied, "a", "x", 1) for k in range(150)]
+    docs += [(2000 + k, "\n".join([*page[: k % 30], text(15), *page[k % 30 + 1 :]]), "a", "x", 1) for k in range(900)]
+    docs += [(3000 + k, "\n".join([*menu, *[text(60) for _ in range(12)]]), "a", "x", 1) for k in range(30)]
+    df = spark.createDataFrame(docs, SCHEMA)
+    assert {r.doc_id for r in quality.judge_quality(df).where("not kept").collect()} == set(range(100))
+    removed = {r.doc_id: r.text.count("\n") + 1 for r in quality.keep_good_documents(df).collect()}
+    assert all(removed[3000 + k] == 12 for k in range(30)) and removed[1000] == 2 and removed[2000] == 30

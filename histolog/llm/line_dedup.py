@@ -1,7 +1,8 @@
 """Lines that repeat an earlier line of any document, exactly or but for one word.
 
-Only lines that share their first or second half with another can be one word apart, so
-the others are settled without more work.  The rest are written out with each word left
+Exact repeats are found for every line that has a word.  Only lines of some length are compared
+but for one word, as short ones say other things then.  Of these only lines that share their
+first or second half with another can be one word apart, so the others are settled without more work.  The rest are written out with each word left
 out in turn, and as they are with each gap marked; lines that meet in one of these
 variants differ by one word at most, and the earliest of them stays.
 """
@@ -42,14 +43,15 @@ def _variant(rest, i, head, tail, onward):
 def repeated_lines(texts: DataFrame, min_words: int = 5) -> DataFrame:
     """Row keys and positions ``pos`` of lines that repeat an earlier one (see ``dedupe_lines``)."""
     lines = texts.select(*KEY, "doc_id", F.posexplode(normal_lines("text")).alias("pos", "line"))
-    lines = lines.withColumn("line", F.trim("line")).withColumn("n", word_count("line")).where(F.col("n") >= min_words)
+    lines = lines.withColumn("line", F.trim("line")).withColumn("n", word_count("line")).where("n > 0")
     halves = []
     for n in (F.col("n"), F.col("n") - 1):
         left = F.floor(n / 2).cast("int")
         halves += [F.xxhash64(n, F.lit("first"), _words(F.col("line"), left)), F.xxhash64(n, F.lit("second"), _words(F.col("line"), (left - n).cast("int")))]
     line = [F.xxhash64("line").alias(LINE[0]), F.xxhash64(F.lit(1), "line").alias(LINE[1])]
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *KEY, "pos").alias("place")
-    found = materialize(lines.select(*line, place, F.array(*halves).alias("halves")), "lines")
+    halves = F.when(F.col("n") >= min_words, F.array(*halves)).alias("halves")
+    found = materialize(lines.select(*line, place, halves), "lines")
 
     kinds = materialize(found.groupBy(*LINE).agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("place", "halves")).alias("m")).select(*LINE, "times", "m.*"), "line_kinds")
     half = kinds.select(*LINE, F.explode(F.array_distinct("halves")).alias("half"))
@@ -83,8 +85,8 @@ def dedupe_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
     """The documents without lines that repeat an earlier one, exactly or but for one word.
 
     Lines are compared in lower case with white space collapsed; one word may be changed,
-    added or missing.  Earlier means of a smaller ``doc_id`` (null last), then higher up.
-    Lines of fewer than ``min_words`` words stay.  All rows and columns are kept, with the
+    added or missing if both lines have ``min_words`` words or more.  Earlier means of a smaller
+    ``doc_id`` (null last), then higher up.  Lines without a word stay.  All rows and columns are kept, with the
     number of removed lines as ``_removed``; a text can become empty.  Of repeated rows none
     is earlier, so they lose the same lines.  A null text stays null.
     """

@@ -22,10 +22,9 @@ def plain_dedupe(docs, least):
         kept = []
         for line in (text or "").split("\n"):
             w = line.lower().split()
-            if len(w) < least or not any(one_apart(w, s) for s in seen):
+            if not w or not any(w == s or min(len(w), len(s)) >= least and one_apart(w, s) for s in seen):
                 kept.append(line)
-            if len(w) >= least:
-                seen.append(w)
+            seen.append(w)
         out[i] = None if text is None else "\n".join(kept)
     return out
 
@@ -55,6 +54,11 @@ def test_lines_equal_pairwise_comparison(spark):
     assert line_dedup.dedupe_lines(df.limit(0)).count() == 0
 
 
+def test_short_lines_go_only_if_repeated_exactly(spark):
+    df = spark.createDataFrame([(1, "Read more\n\nShare", "s", "x", 1), (2, "read  more\n\nRead this\nshare", "s", "x", 1)], SCHEMA)
+    assert {r.doc_id: r.text for r in line_dedup.dedupe_lines(df).collect()} == {1: "Read more\n\nShare", 2: "\nRead this"}
+
+
 def plain_measures(text):
     spaces = " \t\n\x0b\f\r"
     words = "".join(" " if c in spaces else c for c in text or "").split(" ")

@@ -8,27 +8,52 @@ from pyspark.sql import functions as F
 from histolog.session import materialize
 
 
+CALL = ["conv_id", "call_id"]
+
+
+def _chains(needs: DataFrame) -> DataFrame:
+    """For each call that needs exactly one other: the ``root`` of its chain and the ``steps`` to there.
+
+    A root needs no call or several.  Each round doubles the steps, so long chains take few
+    rounds.  In a cycle there is no root; what is left there is a call of the cycle.
+    """
+    chains = needs.groupBy(*CALL).agg(F.min("needed").alias("root"), F.count(F.lit(1)).alias("n")).where("n = 1")
+    chains = materialize(chains.select(*CALL, "root", F.lit(1).cast("long").alias("steps"), F.lit(True).alias("moved")), "call_chains")
+    longest = chains.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    reach = 1
+    while reach <= longest and not chains.where("moved").isEmpty():
+        onward = chains.select("conv_id", F.col("call_id").alias("root"), F.col("root").alias("next"), F.col("steps").alias("more"))
+        moved = chains.where("moved").join(onward, ["conv_id", "root"], "left")
+        moved = moved.select(*CALL, F.coalesce("next", "root").alias("root"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), F.col("next").isNotNull().alias("moved"))
+        chains = materialize(moved.unionByName(chains.where("not moved")), "call_chains")
+        reach *= 2
+    return chains.drop("moved")
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
     """``conv_id``, ``call_id`` and ``level``: 0 without dependencies, else one more than the highest of them.
 
     Calls in a cycle, or after one, get a null level.  Dependencies on unknown calls do not count.
     """
-    nodes = calls.select("conv_id", "call_id").distinct()
-    needs = calls.select("conv_id", "call_id", F.explode("depends_on").alias("needed")).distinct()
+    nodes = calls.select(*CALL).distinct()
+    needs = calls.select(*CALL, F.explode("depends_on").alias("needed")).distinct()
     needs = materialize(needs.join(nodes.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"]), "call_needs")
-    waiting = materialize(nodes, "call_nodes")
-    done, level = None, 0
-    while True:
-        open_ = waiting.select("conv_id", F.col("call_id").alias("needed"))
-        blocked = needs.join(open_, ["conv_id", "needed"]).select("conv_id", "call_id").distinct()
-        ready = waiting.join(blocked, ["conv_id", "call_id"], "left_anti").withColumn("level", F.lit(level))
-        ready = materialize(ready, "call_level")
+    chains = _chains(needs)
+    done = materialize(nodes.join(needs, CALL, "left_anti").select(*CALL, F.lit(0).cast("long").alias("level")), "call_level")
+    to_root = chains.select("conv_id", F.col("call_id").alias("needed"), "root", "steps")
+    waiting = needs.join(chains, CALL, "left_anti").join(to_root, ["conv_id", "needed"], "left")
+    waiting = materialize(waiting.select(*CALL, F.coalesce("root", "needed").alias("root"), (F.coalesce("steps", F.lit(0)) + 1).alias("steps")), "call_waiting")
+    while not waiting.isEmpty():
+        known = waiting.join(done.select("conv_id", F.col("call_id").alias("root"), "level"), ["conv_id", "root"], "left")
+        ready = known.groupBy(*CALL).agg(F.max(F.col("level") + F.col("steps")).alias("level"), F.count("level").alias("found"), F.count(F.lit(1)).alias("all"))
+        ready = materialize(ready.where("found = all").select(*CALL, "level"), "call_level")
         if ready.isEmpty():
-            rest = waiting.withColumn("level", F.lit(None).cast("int"))
-            return rest if done is None else done.unionByName(rest)
-        done = ready if done is None else done.unionByName(ready)
-        waiting = materialize(waiting.join(ready, ["conv_id", "call_id"], "left_anti").select("conv_id", "call_id"), "call_nodes")
-        level += 1
+            break
+        done = done.unionByName(ready)
+        waiting = materialize(waiting.join(ready, CALL, "left_anti"), "call_waiting")
+    after = chains.join(done.select("conv_id", F.col("call_id").alias("root"), "level"), ["conv_id", "root"], "left")
+    levels = done.unionByName(after.select(*CALL, (F.col("level") + F.col("steps")).alias("level")))
+    return levels.unionByName(waiting.select(*CALL, F.lit(None).cast("long").alias("level")).distinct()).withColumn("level", F.col("level").cast("int"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:

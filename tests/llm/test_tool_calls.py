@@ -21,3 +21,11 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert by[1, "a"].message == json.dumps(want, ensure_ascii=False, separators=(",", ":"), sort_keys=True)
     assert all(json.loads(x.message)["id"] == x.call_id for x in got)
     assert tool_calls.link_tool_calls(c.limit(0), r, s).count() == 0
+
+
+def test_levels_along_chains_branches_and_cycles(spark):
+    needs = {k: [k - 1] for k in range(1, 40)} | {0: [], 50: [39, 7], 51: [50], 52: [51, 0], 53: [52], 60: [61], 61: [62], 62: [60], 63: [62], 64: [63, 1], 65: [64], 70: [70], 71: [99]}
+    rows = [(1, str(k), [str(x) for x in v]) for k, v in needs.items()]
+    got = tool_calls.call_levels(spark.createDataFrame(rows, "conv_id long, call_id string, depends_on array<string>")).collect()
+    want = {k: k for k in range(40)} | {50: 40, 51: 41, 52: 42, 53: 43, 71: 0} | dict.fromkeys([60, 61, 62, 63, 64, 65, 70])
+    assert len(got) == len(rows) and {int(r.call_id): r.level for r in got} == want

@@ -5,10 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from histolog.llm.rows import bind
 from histolog.session import materialize
 
-
 CALL = ["conv_id", "call_id"]
+#: A string, a sign, or a number or name of a JSON text.
+TOKEN = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|[\[\]{},:]|[^\s"\[\]{},:]++'
+NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
+def _plain_number(x):
+    """A number without zeros at the end of its fraction; one with an exponent stays as it is."""
+    short = F.regexp_replace(F.regexp_replace(x, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.when(x.rlike("[eE]"), x).when(short == "-0", "0").otherwise(short)
+
+
+def canonical_json(text):
+    """A JSON text without spaces, the names of all its objects sorted; null if it is not valid.
+
+    Numbers keep all their digits: they are sorted as strings, told from others by their first letter.
+    """
+    marked = lambda t: F.when(t.startswith('"'), F.concat(F.lit('"s'), F.substr(t, F.lit(2)))).when(t.rlike(NUMBER), F.concat(F.lit('"n'), _plain_number(t), F.lit('"'))).otherwise(t)
+    unmarked = lambda t: F.when(t.startswith('"s'), F.concat(F.lit('"'), F.substr(t, F.lit(3)))).when(t.startswith('"n'), F.substr(t, F.lit(3), F.length(t) - 3)).otherwise(t)
+    tokens = lambda x: F.regexp_extract_all(x, F.lit(TOKEN), F.lit(0))
+    sorted_ = lambda all_: F.to_json(F.try_parse_json(F.array_join(F.transform(all_, marked), "")))
+    whole = lambda all_: bind(tokens(sorted_(all_)), lambda new: F.when(F.size(new) == F.size(all_), F.array_join(F.transform(new, unmarked), "")))
+    return F.when(F.try_parse_json(text).isNotNull(), bind(tokens(text), whole))
+
+
+def json_type(value):
+    """``string``, ``integer``, ``number``, ``boolean``, ``object``, ``array`` or ``null``, of a canonical JSON text."""
+    first = F.left(value, F.lit(1))
+    kinds = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+    kind = F.when(value.isNull(), None)
+    for sign, name in kinds.items():
+        kind = kind.when(first == sign, name)
+    return kind.when(value.rlike("[.eE]"), "number").otherwise("integer")
 
 
 def _chains(needs: DataFrame) -> DataFrame:
@@ -61,21 +93,30 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
 
     ``calls``: ``conv_id``, ``call_id``, ``tool``, ``arguments`` (a map of JSON values by name)
     and ``depends_on`` (call ids).  ``results``: ``conv_id``, ``call_id``, ``content``.
-    ``schemas``: ``tool``, ``required`` and ``allowed`` (names).  Arguments are ``valid`` if the
-    tool is known, all required names have a value and no other names than the allowed ones
-    occur.  ``message`` is a JSON object without spaces, its keys sorted.  Calls without an id
+    ``schemas``: ``tool``, ``required`` and ``allowed`` (names), and ``types``, the JSON types of
+    the allowed names in their order (see ``json_type``; any type where it is null or left out).
+    Arguments are ``valid`` if the tool is known, all required names have a value, no other names
+    than the allowed ones occur and all values are JSON of their type.  ``message`` is a JSON
+    object without spaces, with sorted keys at every depth; a value that is no JSON stands in it as a string.  Calls without an id
     cannot be linked and keep a null result; repeated calls stay; of several results for a
     call the smallest counts.
     """
     answer = results.groupBy("conv_id", "call_id").agg(F.min("content").alias("result"))
-    rule = schemas.groupBy("tool").agg(F.min(F.struct("required", "allowed")).alias("rule"))
+    types = F.col("types") if "types" in schemas.columns else F.lit(None).cast("array<string>")
+    rule = schemas.groupBy("tool").agg(F.min(F.struct("required", "allowed", types.alias("types"))).alias("rule"))
     rows = calls.select("conv_id", "call_id", "tool", "arguments", "depends_on")
     linked = rows.join(answer, ["conv_id", "call_id"], "left").join(call_levels(rows.where("conv_id is not null and call_id is not null")), ["conv_id", "call_id"], "left").join(rule, "tool", "left")
-    names = F.coalesce(F.map_keys("arguments"), F.array().cast("array<string>"))
-    given = F.filter(names, lambda k: F.col("arguments")[k].isNotNull())
-    valid = (F.size(F.array_except("rule.required", given)) == 0) & (F.size(F.array_except(names, "rule.allowed")) == 0)
     quoted = lambda x: F.regexp_extract(F.to_json(F.struct(x.alias("v"))), r"(?s)^\{\"v\":(.*)\}$", 1)
     text = lambda x: F.when(x.isNull(), "null").otherwise(quoted(x))
-    arguments = F.array_join(F.transform(F.array_sort(names), lambda k: F.concat(quoted(k), F.lit(":"), F.coalesce(F.col("arguments")[k], F.lit("null")))), ",")
-    message = F.concat(F.lit('{"arguments":{'), arguments, F.lit('},"id":'), text(F.col("call_id").cast("string")), F.lit(',"result":'), text(F.col("result")), F.lit(',"tool":'), text(F.col("tool")), F.lit("}"))
+    names = F.coalesce(F.map_keys("arguments"), F.array().cast("array<string>"))
+    value = lambda k: F.struct(k.alias("name"), F.col("arguments")[k].alias("given"), canonical_json(F.col("arguments")[k]).alias("json"))
+    due = lambda k: F.get("rule.types", F.array_position("rule.allowed", k).cast("int") - 1)
+    fits = lambda kind, due: due.isNull() | (kind == due) | ((kind == "integer") & (due == "number"))
+    right = lambda v: v["given"].isNull() | (v["json"].isNotNull() & fits(json_type(v["json"]), due(v["name"])))
+    written = lambda v: F.concat(quoted(v["name"]), F.lit(":"), F.coalesce(v["json"], text(v["given"])))
+    checked = lambda all_: F.struct(F.forall(all_, lambda v: F.coalesce(right(v), F.lit(False))).alias("right"), F.array_join(F.transform(all_, written), ",").alias("text"))
+    linked = linked.withColumn("_arguments", bind(F.transform(F.array_sort(names), value), checked))
+    given = F.filter(names, lambda k: F.col("arguments")[k].isNotNull())
+    valid = (F.size(F.array_except("rule.required", given)) == 0) & (F.size(F.array_except(names, "rule.allowed")) == 0) & F.col("_arguments.right")
+    message = F.concat(F.lit('{"arguments":{'), F.col("_arguments.text"), F.lit('},"id":'), text(F.col("call_id").cast("string")), F.lit(',"result":'), text(F.col("result")), F.lit(',"tool":'), text(F.col("tool")), F.lit("}"))
     return linked.select("conv_id", "call_id", "tool", "level", "result", F.coalesce(valid, F.lit(False)).alias("valid"), message.alias("message"))

@@ -29,3 +29,19 @@ def test_levels_along_chains_branches_and_cycles(spark):
     got = tool_calls.call_levels(spark.createDataFrame(rows, "conv_id long, call_id string, depends_on array<string>")).collect()
     want = {k: k for k in range(40)} | {50: 40, 51: 41, 52: 42, 53: 43, 71: 0} | dict.fromkeys([60, 61, 62, 63, 64, 65, 70])
     assert len(got) == len(rows) and {int(r.call_id): r.level for r in got} == want
+
+
+def test_values_have_their_type_and_one_form(spark):
+    # Arguments made up for the test; some are no JSON.
+    big = "1" * 44
+    cases = [
+        ("n", "3", True, "3"), ("n", '"3"', False, '"3"'), ("n", "2.50", True, "2.5"), ("i", "2.0", True, "2"), ("i", "2.5", False, "2.5"), ("n", big, True, big), ("n", "1e400", True, "1e400"),
+        ("o", '{"b" : [1, {"y":"n1","x":null}],\n "a":"\\u00e9 \\"s"}', True, '{"a":"é \\"s","b":[1,{"x":null,"y":"n1"}]}'), ("o", "[]", False, "[]"), ("any", " true ", True, "true"),
+        ("any", "1 2", False, '"1 2"'), ("any", "{1:2}", False, '"{1:2}"'), ("any", "no", False, '"no"'), ("n", None, True, "null"),
+    ]
+    rows = [(1, str(k), "t", {name: value}, None) for k, (name, value, *_) in enumerate(cases)]
+    c = spark.createDataFrame(rows, "conv_id long, call_id string, tool string, arguments map<string, string>, depends_on array<string>")
+    s = spark.createDataFrame([("t", [], ["n", "i", "o", "any"], ["number", "integer", "object", None])], "tool string, required array<string>, allowed array<string>, types array<string>")
+    got = {int(x.call_id): x for x in tool_calls.link_tool_calls(c, spark.createDataFrame([], "conv_id long, call_id string, content string"), s).collect()}
+    for k, (name, value, valid, json_) in enumerate(cases):
+        assert (got[k].valid, got[k].message) == (valid, f'{{"arguments":{{"{name}":{json_}}},"id":"{k}","result":null,"tool":"t"}}'), value

@@ -72,24 +72,27 @@ def plain_spans(text):
     return order(F.concat(*found))
 
 
-def learnt_values(mentions: DataFrame, support: int = 5, trust: float = 0.8, rounds: int = 3) -> DataFrame:
+def learnt_values(mentions: DataFrame, support: int = 5, trust: float = 0.8) -> DataFrame:
     """``value`` and ``kind`` of identifiers that trusted patterns introduce.
 
     ``mentions`` has ``pattern``, ``value`` and ``kind`` (null if unknown).  In each round a
     pattern's trust in a kind is the share of its different values known as that kind; it
-    needs ``support`` known values.  A value takes the kind of its most trusted pattern.
+    needs ``support`` known values.  A value takes the kind of its most trusted pattern and
+    keeps it; rounds go on until one learns nothing new.
     """
     edges = materialize(mentions.where("pattern != ''").groupBy("pattern", "value").agg(F.min("kind").alias("seed")), "pattern_values")
     size = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("values"))
     known = edges.where("seed is not null").select("value", F.col("seed").alias("kind")).distinct()
-    seeds = known
-    for _ in range(rounds):
+    learnt = None
+    while True:
         votes = edges.join(known, "value").groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= support)
         good = votes.join(size, "pattern").where(F.col("n") >= trust * F.col("values")).select("pattern", "kind", (F.col("n") / F.col("values")).alias("score"))
-        learnt = edges.where("seed is null").join(good, "pattern").groupBy("value").agg(F.max(F.struct("score", -F.col("kind"), "kind")).alias("b")).select("value", "b.kind")
-        learnt = materialize(learnt.join(seeds, "value", "left_anti"), "learnt_values")
-        known = seeds.unionByName(learnt)
-    return learnt
+        new = edges.where("seed is null").join(good, "pattern").groupBy("value").agg(F.max(F.struct("score", -F.col("kind"), "kind")).alias("b")).select("value", "b.kind")
+        new = materialize(new.join(known, "value", "left_anti"), "learnt_values")
+        if new.isEmpty():
+            return new if learnt is None else learnt
+        learnt = new if learnt is None else learnt.unionByName(new)
+        known = known.unionByName(new)
 
 
 def find_personal_data(documents: DataFrame, **limits) -> DataFrame:

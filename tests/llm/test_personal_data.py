@@ -36,3 +36,11 @@ def test_plain_patterns_and_learnt_values(spark):
         assert {tuple(x) for x in got[k].plain} <= {tuple(x) for x in got[k].spans}
     assert [tuple(x)[:3] for x in got[len(texts) - 2].spans] == [(20, 0, 20 + len("user99(at)example1234.org"))] and not got[len(texts) - 1].spans
     assert p.find_personal_data(df.limit(0)).count() == 0
+
+
+def test_values_are_learnt_along_a_long_chain_of_patterns(spark):
+    # Identifiers made up for the test: each pattern introduces one value of the pattern before it.
+    rows = [(f"p{k}", f"v{k + j}", 0 if k + j == 0 else None) for k in range(7) for j in (0, 1)]
+    mentions = spark.createDataFrame(rows, "pattern string, value string, kind int")
+    got = p.learnt_values(mentions, support=1, trust=0.5).collect()
+    assert sorted((r.value, r.kind) for r in got) == [(f"v{k}", 0) for k in range(1, 8)]

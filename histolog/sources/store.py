@@ -180,3 +180,43 @@ class TableVersions:
         body = json.dumps({"version": version, "folder": folder, "meta": meta})
         self.files.create_text(os.path.join(self._manifest_dir(), f"{version:08d}.json"), body)
         return version
+
+
+class BucketedLog:
+    """A stored log in which each row belongs to a key, dealt into buckets that are replaced one by one.
+
+    A version names the folder of every bucket.  Replacing some buckets writes these alone and commits
+    a version that still names the old folders of all others, so their files stay as they are.
+    ``keys`` are the columns that make up the key; their hash gives the bucket, also for null keys.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema, keys: list[str], buckets: int = 256):
+        self.spark, self.schema, self.keys = spark, schema, keys
+        self.versions = TableVersions(spark, root)
+        self.buckets = (self.current() or {"of": buckets})["of"]
+
+    def current(self) -> dict | None:
+        """What the last commit said: its own ``meta``, number ``of`` buckets, and ``folders`` by bucket."""
+        found = self.versions.current()
+        return found and found["meta"]
+
+    def bucket(self):
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """All rows, or those of some buckets."""
+        folders = (self.current() or {"folders": {}})["folders"]
+        paths = [path for b, path in folders.items() if buckets is None or int(b) in set(buckets)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def replace(self, rows: DataFrame, buckets: list[int], meta: dict) -> None:
+        """Put ``rows``, which must all belong to ``buckets``, in the place of what these held."""
+        folder = self.versions.new_folder()
+        rows = rows.select(*self.schema.fieldNames(), self.bucket().alias("_bucket"))
+        rows.hint("rebalance", F.col("_bucket")).write.partitionBy("_bucket").parquet(folder)
+        kept = {b: path for b, path in (self.current() or {"folders": {}})["folders"].items() if int(b) not in set(buckets)}
+        names = [n for n in self.versions.files.list_names(folder) if n.startswith("_bucket=")]
+        written = {n.split("=")[1]: f"{folder}/{n}" for n in names}
+        self.versions.commit(folder, {"meta": meta, "of": self.buckets, "folders": {**kept, **written}})

@@ -29,7 +29,7 @@ from histolog.operators.timeline import sessionize
 from histolog.plans import ingest
 from histolog.plans.rows import row_activities
 from histolog.sources.lis import normalize_access, read_source, table_path, with_event_time
-from histolog.sources.store import TableVersions, _Files
+from histolog.sources.store import _Files
 
 
 def read_event_stream(
@@ -194,37 +194,28 @@ def streaming_event_log(spark: SparkSession, data_dir: str, out_dir: str, cfg: C
     """The complete event log, revised per micro-batch.
 
     Each batch appends its rows to the audit store, then recomputes the cases,
-    tokens and users they touch (:func:`histolog.plans.ingest.refresh_scoped_log`)
-    and commits a new log version.  A replayed batch finds its version committed
+    tokens and users they touch (:func:`histolog.plans.ingest.refresh_log`)
+    and commits a new version of the log in which only their buckets are written.  A replayed batch finds its version committed
     and is skipped.
     """
     events_table = os.path.join(out_dir, "events")
-    logs = TableVersions(spark, os.path.join(out_dir, "event_log"))
+    log = ingest.scoped_log_store(spark, os.path.join(out_dir, "event_log"))
     cp = os.path.join(out_dir, "_checkpoint")
     access = with_event_time(normalize_access(read_source(spark, table_path(data_dir, "lis_access"), S.LIS_ACCESS_RAW)), cfg)
     stream = read_event_stream(spark, data_dir, cfg=cfg).select(*S.EVENT_COLUMNS)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        current = logs.current()
+        current = log.current()
         if current is not None and current["meta"]["batch"] >= batch_id:
             return
         batch.write.mode("overwrite").parquet(os.path.join(events_table, f"batch={batch_id}"))
         all_rows = spark.read.schema(T.StructType(S.LIS_EVENTS.fields + [T.StructField("batch", T.LongType())])).parquet(events_table)
         events = with_event_time(all_rows.where(F.col("batch") <= batch_id).select(*S.EVENT_COLUMNS), cfg)
         new_rows = with_event_time(all_rows.where(F.col("batch") == batch_id).select(*S.EVENT_COLUMNS), cfg)
-        if current is None:
-            stored = spark.createDataFrame([], ingest.SCOPED_LOG)
-        else:
-            stored = spark.read.schema(ingest.SCOPED_LOG).parquet(current["folder"])
-        folder = logs.new_folder()
-        ingest.refresh_scoped_log(stored, events, access, new_rows, cfg).write.parquet(folder)
-        logs.commit(folder, {"batch": batch_id})
+        ingest.refresh_log(log, events, access, new_rows, {"batch": batch_id}, cfg)
 
     _run(stream.writeStream.foreachBatch(revise).option("checkpointLocation", cp))
-    current = logs.current()
-    if current is None:
-        return spark.createDataFrame([], S.EVENT_LOG)
-    return spark.read.schema(ingest.SCOPED_LOG).parquet(current["folder"]).select(*S.LOG_COLUMNS)
+    return log.read().select(*S.LOG_COLUMNS)
 
 
 __all__ = [

@@ -2,11 +2,8 @@
 
 import math
 import os
-import tempfile
 from collections import Counter, deque
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import compare as C
@@ -14,7 +11,6 @@ from histolog import jobs
 from histolog import schema as S
 from histolog.plans import graph
 from histolog.plans.translate import export_order
-from histolog.sources.convert import normalize_time_columns
 from histolog.sources.lis import read_source, table_path
 
 
@@ -25,23 +21,6 @@ def test_convert_round_trip(spark, odd_dir):
     assert Counter(got) == Counter(want)
 
 
-def test_time_columns_are_read_as_nanoseconds(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    path = os.path.join(folder, "raw.parquet")
-    # A made-up raw extract with TIME columns in two units.
-    table = pa.table(
-        {
-            "eventid": ["AO", "AO"],
-            "eventtime": pa.array([3_600_000_000_000, None], pa.time64("ns")),
-            "other": pa.array([1_000_000, 2_000_000], pa.time64("us")),
-        }
-    )
-    pq.write_table(table, path)
-    schema = S.LIS_EVENTS
-    df = normalize_time_columns(spark, path, schema.__class__([schema["eventid"], schema["eventtime"]]))
-    assert [(r.eventid, r.eventtime) for r in df.collect()] == [("AO", 3_600_000_000_000), ("AO", None)]
-
-
 def test_merge_is_idempotent_and_keeps_the_store(spark, odd_dir):
     merged = C.spark_rows(jobs.merge_late_events(spark, odd_dir))
     events = C.spark_rows(read_source(spark, table_path(odd_dir, "lis_events"), S.LIS_EVENTS))

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from histolog.llm.rows import KEY, row_key
 
 #: Words of a tile that are its own; what it shares with its neighbours comes on top.
 TILE = 4096
-WORDS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 19
 
 
 def cut_tiles(documents: DataFrame, tile: int = TILE) -> DataFrame:
@@ -116,6 +117,20 @@ def fragments(words: np.ndarray, scale: int, places: list[int]) -> list[list[int
     return out
 
 
+def solve(tiles: list[np.ndarray], scale: int) -> Iterator[tuple[int, int, int, int]]:
+    """The fragments of tiles of one scale, each with the number of its tile."""
+    # Tiles side by side, each from a multiple of the scale on.
+    starts = np.cumsum([0, *(-(-len(w) // scale) * scale for w in tiles)])
+    side = np.full(starts[-1], -1, np.int32)
+    for at, words in zip(starts, tiles):
+        side[at : at + len(words)] = words
+    marked = marked_places(side, scale)
+    tile = np.searchsorted(starts, marked, side="right") - 1
+    for k in np.unique(tile).tolist():
+        for found in fragments(tiles[k], scale, (marked[tile == k] - starts[k]).tolist()):
+            yield k, *found
+
+
 def solve_tiles(tiles: DataFrame) -> DataFrame:
     """Fragments of repetition in each tile: row key, ``period``, ``low`` and ``high`` (see ``fragments``)."""
 
@@ -123,19 +138,13 @@ def solve_tiles(tiles: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             scales, firsts = batch["scale"].to_numpy(), batch["first"].to_numpy()
+            sizes = pc.binary_length(batch["words"]).to_numpy() // 4
             for scale in np.unique(scales).tolist():
                 rows = np.flatnonzero(scales == scale)
-                # Tiles side by side, each from a multiple of the scale on.
-                words = [np.frombuffer(batch["words"][int(r)].as_buffer(), np.int32) for r in rows]
-                starts = np.cumsum([0, *(-(-len(w) // scale) * scale for w in words)])
-                side = np.full(starts[-1], -1, np.int32)
-                for at, w in zip(starts, words):
-                    side[at : at + len(w)] = w
-                marked = marked_places(side, scale)
-                tile = np.searchsorted(starts, marked, side="right") - 1
-                for k in np.unique(tile).tolist():
-                    first, row = int(firsts[rows[k]]), int(rows[k])
-                    found += [(row, p, first + a, first + b) for p, a, b in fragments(words[k], scale, (marked[tile == k] - starts[k]).tolist())]
+                for some in np.split(rows, np.flatnonzero(np.diff(np.cumsum(sizes[rows]) // WORDS_AT_ONCE)) + 1):
+                    words = [np.frombuffer(batch["words"][int(r)].as_buffer(), np.int32) for r in some]
+                    for k, period, low, high in solve(words, scale):
+                        found.append((int(some[k]), period, int(firsts[some[k]]) + low, int(firsts[some[k]]) + high))
             row, *columns = zip(*found) if found else ((),) * 4
             keys = [batch[c].take(pa.array(row, pa.int64())) for c in KEY]
             yield pa.RecordBatch.from_arrays([*keys, *(pa.array(c, pa.int64()) for c in columns)], names=[*KEY, "period", "low", "high"])

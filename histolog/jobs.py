@@ -8,6 +8,9 @@ Jobs that write tables write them under the session's shared folder
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,11 +18,13 @@ from pyspark.sql import types as T
 from histolog import schema as S
 from histolog.config import DEFAULT
 from histolog.plans import accessioning as acc
-from histolog.plans import audit, dispatch, graph, grouped, ingest, mining, rows, sectioning, slides
+from histolog.plans import audit, dispatch, forecast, graph, grouped, ingest, mining, nightly, pseudonyms, rows, sectioning, slides
 from histolog.plans import translate as tr
-from histolog.session import new_output_dir
+from histolog.session import new_output_dir, shared_dir
 from histolog.sources.lis import read_events, read_late, read_source, read_tables, table_path
 from histolog.sources.sinks import write_log, write_partitioned_log, write_sorted
+from histolog.sources.store import TableVersions, files_id
+from histolog.sources.xes import read_xes, write_xes
 from histolog.streaming import jobs as streams
 
 
@@ -211,13 +216,27 @@ def dispatch_reassignment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- whole log ------------------------------------------------------------------------
 
 
+def _stored_logs(spark: SparkSession, data_dir: str) -> TableVersions:
+    """Versions of the event log made from the audit files as they are now."""
+    source = files_id(spark, table_path(data_dir, "lis_events"), table_path(data_dir, "lis_access"))
+    return TableVersions(spark, f"{shared_dir(spark)}/event_logs/{source.replace(':', '_')}")
+
+
 def translate_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete event log with default options, written as Parquet and read back."""
     events, access = read_tables(spark, data_dir)
-    path = write_log(tr.translate_all(events, access), new_output_dir(spark, "event_log"))
+    logs = _stored_logs(spark, data_dir)
+    path = write_log(tr.translate_all(events, access), logs.new_folder())
+    logs.commit(path, {})
     return read_source(spark, path, S.EVENT_LOG)
 
 
+def stored_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log as last stored; translated first if the audit files have changed since."""
+    current = _stored_logs(spark, data_dir).current()
+    return read_source(spark, current["folder"], S.EVENT_LOG) if current else translate_event_log(spark, data_dir)
+
+
 def translate_event_log_case_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log with the case id as token id on every row."""
     events, access = read_tables(spark, data_dir)
@@ -226,13 +245,13 @@ def translate_event_log_case_tokens(spark: SparkSession, data_dir: str) -> DataF
 
 def head_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty events in time order (a top-k over the stored log)."""
-    return tr.head_log(translate_event_log(spark, data_dir), 20)
+    return tr.head_log(stored_event_log(spark, data_dir), 20)
 
 
 def case_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All events of the case with the largest id, in time order."""
-    events, _ = read_tables(spark, data_dir)
-    return tr.case_trace(translate_event_log(spark, data_dir), tr.largest_case(events))
+    """All events of the case with the largest id, in time order, without translating the other cases."""
+    events, access = read_tables(spark, data_dir)
+    return tr.order_log(tr.translate_case(events, access, tr.largest_case(events)))
 
 
 def translate_event_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +270,7 @@ def accessioning_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log sorted for export, written ordered across files, read back in that order."""
-    log = translate_event_log(spark, data_dir)
+    log = stored_event_log(spark, data_dir)
     order = tr.export_order()
     path = write_sorted(log, new_output_dir(spark, "sorted_event_log"), order)
     return read_source(spark, path, S.EVENT_LOG).orderBy(*order)
@@ -259,7 +278,7 @@ def sort_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_event_log_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log written partitioned by activity and UTC date, read back with ``event_date``."""
-    path = write_partitioned_log(translate_event_log(spark, data_dir), new_output_dir(spark, "event_log_by_date"))
+    path = write_partitioned_log(stored_event_log(spark, data_dir), new_output_dir(spark, "event_log_by_date"))
     schema = T.StructType([*S.EVENT_LOG.fields, T.StructField("event_date", T.DateType())])
     return read_source(spark, path, schema).select(*S.LOG_COLUMNS, "event_date")
 
@@ -269,47 +288,47 @@ def write_event_log_partitioned(spark: SparkSession, data_dir: str) -> DataFrame
 
 def activity_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, rows without time and cases per activity and event type."""
-    return mining.activity_event_counts(translate_event_log(spark, data_dir))
+    return mining.activity_event_counts(stored_event_log(spark, data_dir))
 
 
 def case_throughput_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last event, elapsed hours and events per case."""
-    return mining.case_throughput_times(translate_event_log(spark, data_dir))
+    return mining.case_throughput_times(stored_event_log(spark, data_dir))
 
 
 def activity_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start-to-finish seconds per activity and token."""
-    return mining.activity_durations(translate_event_log(spark, data_dir))
+    return mining.activity_durations(stored_event_log(spark, data_dir))
 
 
 def directly_follows_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directly-follows graph of activity steps."""
-    return mining.directly_follows_counts(translate_event_log(spark, data_dir))
+    return mining.directly_follows_counts(stored_event_log(spark, data_dir))
 
 
 def trace_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per trace variant."""
-    return mining.trace_variants(translate_event_log(spark, data_dir))
+    return mining.trace_variants(stored_event_log(spark, data_dir))
 
 
 def handover_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handovers of work between users within cases."""
-    return mining.handover_counts(translate_event_log(spark, data_dir))
+    return mining.handover_counts(stored_event_log(spark, data_dir))
 
 
 def lab_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and cases per laboratory and month."""
-    return mining.lab_monthly_volume(translate_event_log(spark, data_dir))
+    return mining.lab_monthly_volume(stored_event_log(spark, data_dir))
 
 
 def case_turnaround_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate throughput percentiles per registration month."""
-    return mining.case_turnaround_percentiles(translate_event_log(spark, data_dir))
+    return mining.case_turnaround_percentiles(stored_event_log(spark, data_dir))
 
 
 def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered but undispatched cases at the end of each day."""
-    return mining.open_case_backlog(translate_event_log(spark, data_dir))
+    return mining.open_case_backlog(stored_event_log(spark, data_dir))
 
 
 def activity_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,6 +344,37 @@ def handover_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return cc.select(F.col("node").alias("username"), "component", "component_size")
 
 
+def process_order_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases that skipped or reversed the usual order of activities."""
+    return mining.process_order_deviations(translate_event_log_clean(spark, data_dir))
+
+
+def export_xes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log written as XES documents; returns the events read back from them."""
+    path = write_xes(stored_event_log(spark, data_dir), new_output_dir(spark, "xes"), mining.CASE_ORDER)
+    return read_xes(spark, path)
+
+
+SECRET_VARIABLE = "HISTOLOG_SECRET"
+
+
+def pseudonymous_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log with keys in the place of ids, written as a dataset of its own and read back.
+
+    The secret comes from the environment variable HISTOLOG_SECRET.  Where it is not set, a random one
+    serves this run alone, so keys of different exports cannot be linked.
+    """
+    secret = os.environ.get(SECRET_VARIABLE, "").encode() or secrets.token_bytes(32)
+    path = new_output_dir(spark, "pseudonymous_event_log")
+    pseudonyms.pseudonymous_log(stored_event_log(spark, data_dir), secret).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def remaining_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours that remain until dispatch, forecast two days after registration for the last fifth of the cases."""
+    return forecast.remaining_time_forecast(_events(spark, data_dir), new_output_dir(spark, "remaining_time"))
+
+
 # --- raw tables -----------------------------------------------------------------------------
 
 
@@ -425,6 +475,16 @@ def refresh_event_log_incremental(spark: SparkSession, data_dir: str) -> DataFra
     return ingest.refresh_after_delivery(spark, data_dir, new_output_dir(spark, "refresh_event_log"))
 
 
+def nightly_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of one nightly run over the extract and the late delivery, read back as published."""
+    events = read_source(spark, table_path(data_dir, "lis_events"), S.LIS_EVENTS)
+    late = read_source(spark, table_path(data_dir, "lis_events_late"), S.LIS_EVENTS_LATE)
+    access = read_source(spark, table_path(data_dir, "lis_access"), S.LIS_ACCESS_RAW)
+    root = new_output_dir(spark, "nightly")
+    nightly.run_nightly(spark, [events, late], access, root)
+    return nightly.published_log(spark, root)
+
+
 # --- streaming --------------------------------------------------------------------------------
 
 
@@ -460,7 +520,7 @@ def streaming_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Idle time between consecutive activities of each case."""
-    return mining.case_waiting_times(translate_event_log(spark, data_dir))
+    return mining.case_waiting_times(stored_event_log(spark, data_dir))
 
 
 def technician_weekly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,26 +4,17 @@ bucketed timeline windows and grouped statistics."""
 from histolog.operators.emit import (
     emit_event,
     emit_rules,
-    empty_log,
     event_columns,
     event_struct,
-    expand_interval,
     union_logs,
 )
-from histolog.operators.frames import combine_date_time, convert_zone, filter_codes, filter_regex
 from histolog.operators.joins import attach_batch_bounds, attach_group_latest, earliest_preceding, exclude_matching
 from histolog.operators.pick import extreme_time, order_key, pick_record
-from histolog.operators.stats import actor_cadence, capped_median
+from histolog.operators.stats import rows_at_rank
 from histolog.operators.timeline import gap_to_next, neighbour, neighbours, previous_action, running_total, sessionize
 
 __all__ = [
-    "actor_cadence",
     "attach_batch_bounds",
-    "capped_median",
-    "combine_date_time",
-    "convert_zone",
-    "filter_codes",
-    "filter_regex",
     "gap_to_next",
     "previous_action",
     "sessionize",
@@ -31,16 +22,15 @@ __all__ = [
     "earliest_preceding",
     "emit_event",
     "emit_rules",
-    "empty_log",
     "event_columns",
     "event_struct",
     "exclude_matching",
-    "expand_interval",
     "extreme_time",
     "neighbour",
     "neighbours",
     "order_key",
     "pick_record",
+    "rows_at_rank",
     "running_total",
     "union_logs",
 ]

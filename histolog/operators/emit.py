@@ -81,17 +81,6 @@ def emit_rules(df: DataFrame, rules: list[tuple[Column, Column]]) -> DataFrame:
     return df.filter(keep).select(F.inline(events)).select(*LOG_COLUMNS)
 
 
-def expand_interval(df: DataFrame, activity: int, at: str, start_at: Column, finish_at: Column, **kw) -> DataFrame:
-    """A start row and a finish row from one input row, in one pass."""
-    start = event_struct(activity, 1, at=start_at, **kw)
-    finish = event_struct(activity, 2, at=finish_at, **kw)
-    return df.select(F.inline(F.array(start, finish))).select(*LOG_COLUMNS)
-
-
-def empty_log(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], EVENT_LOG)
-
-
 def union_logs(*logs: DataFrame) -> DataFrame:
     """UNION ALL by column name; duplicates are kept."""
     return reduce(lambda a, b: a.unionByName(b), logs)

@@ -1,40 +1,35 @@
-"""Grouped statistics used by the inference rules."""
+"""Exact percentiles of groups, however many rows one group holds."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from histolog.functions.timefn import micros_between
+#: Bound of the estimate's rank error, one part in so many; the margin searched around it is larger.
+ACCURACY = 10_000
+MARGIN = 0.001
 
 
-def actor_cadence(df: DataFrame, actor: str, at: str, label: str) -> DataFrame:
-    """Per actor with two or more rows: row count, span in microseconds, mean gap and first label.
+def rows_at_rank(rows: DataFrame, keys: list[str], order: list[str], percents: list[int]) -> DataFrame:
+    """For each group of ``keys`` and each percentage, the row number ceil(n * percent / 100) of its n rows.
 
-    The mean gap between consecutive rows is ``(last - first) / (rows - 1)``, so no
-    window is needed; the label is taken from the earliest row.
+    Rows are ordered by the columns in ``order``, of which the first must be a number and not null.
+    An estimate of the percentile narrows the search to a small share of the group.  Rows below it
+    are only counted, and equal rows count as one, so no task has to sort a whole group.
+    Returns ``keys``, ``percent`` and the ``order`` columns.
     """
-    g = df.where(F.col(actor).isNotNull() & F.col(at).isNotNull()).groupBy(actor).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min(at).alias("_first"),
-        F.max(at).alias("_last"),
-        F.min_by(label, F.col(at)).alias(label),
-    )
-    g = g.where(F.col("rows") >= 2).withColumn("span_us", micros_between("_first", "_last"))
-    return g.select(actor, "rows", "span_us", (F.col("span_us") / (F.col("rows") - 1)).alias("mean_gap_us"), label)
-
-
-def capped_median(df: DataFrame, keys: list[str], value: str, cap, order: list[str] | None = None) -> DataFrame:
-    """Per key, the lower median of ``value`` (the ceil(k/2)-th smallest of its k non-null values),
-    rounded half to even and capped.
-
-    The rank runs per key over that key's values only.  Returns ``keys``,
-    ``median``, ``rounded`` and ``capped``.
-    """
-    vals = df.where(F.col(value).isNotNull())
-    w = Window.partitionBy(*keys).orderBy(F.col(value), *[F.col(c) for c in (order or [])])
-    ranked = vals.select(*keys, value, F.row_number().over(w).alias("_r"), F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_k"))
-    med = ranked.where(F.col("_r") == F.ceil(F.col("_k") / 2)).select(*keys, F.col(value).alias("median"))
-    rounded = F.bround(F.col("median"), 0)
-    limit = cap if isinstance(cap, Column) else F.lit(cap)
-    return med.select(*keys, "median", F.least(rounded, limit).alias("rounded"), (rounded > limit).alias("capped"))
+    value = order[0]
+    near = [min(max(p / 100 + m, 0.0), 1.0) for p in percents for m in (-MARGIN, MARGIN)]
+    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, near, ACCURACY).alias("_near"))
+    wanted = [
+        F.struct(F.lit(p).alias("percent"), F.call_function("div", F.col("_n") * p + 99, F.lit(100)).alias("_rank"), F.col("_near")[2 * i].alias("_low"), F.col("_near")[2 * i + 1].alias("_high"))
+        for i, p in enumerate(percents)
+    ]
+    groups = groups.select(*[F.col(k).alias(f"_{k}") for k in keys], F.inline(F.array(*wanted)))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    inside = rows.join(groups, same).where(F.col(value) <= F.col("_high"))
+    at = F.when(F.col(value) >= F.col("_low"), F.struct(*order)).alias("_at")
+    counted = inside.groupBy(*keys, "percent", "_rank", at).agg(F.count(F.lit(1)).alias("_same"))
+    upto = F.sum("_same").over(Window.partitionBy(*keys, "percent").orderBy("_at"))
+    found = counted.withColumn("_upto", upto).where((F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_same") < F.col("_rank")))
+    return found.select(*keys, "percent", *[f"_at.{c}" for c in order])

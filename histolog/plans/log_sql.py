@@ -463,6 +463,15 @@ REFRESH_EVENT_LOG_INCREMENTAL_SQL = TRANSLATE_EVENT_LOG_SQL.replace(
     "FROM lis_events))", f"FROM ({MERGE_LATE_EVENTS_SQL})))", 1
 )
 
+# The log of the cleaned tables: rows of both deliveries that pass every check, and accesses, each counted once.
+NIGHTLY_EVENT_LOG_SQL = TRANSLATE_EVENT_LOG_SQL.replace(
+    "FROM lis_events))",
+    f"""FROM (SELECT DISTINCT {_ALL11} FROM (SELECT {_ALL11} FROM lis_events UNION ALL SELECT {_ALL11} FROM lis_events_late)
+      WHERE requisitionid IS NOT NULL AND eventdate IS NOT NULL AND eventtime BETWEEN 0 AND 86399999999999
+        AND NOT coalesce(regexp_matches(eventid, '^\\s|\\s$'), false) AND NOT coalesce(regexp_matches(eventcategory, '^\\s|\\s$'), false))))""",
+    1,
+).replace("FROM lis_access)", "FROM (SELECT DISTINCT * FROM lis_access))", 1)
+
 # A wall time is skipped when neither offset (+1 h, +2 h) shows it in Oslo, and
 # shown twice when both do.
 _SHOWN = "timezone('Europe/Oslo', timezone('UTC', _l - INTERVAL {h} HOUR)) = _l"
@@ -542,3 +551,24 @@ SELECT token_id, stain_line, started_at, scanned_at, seconds,
 """ + ",\n".join(
     f"  max(CASE WHEN nth = (n * {p} + 99) // 100 THEN seconds END) OVER (PARTITION BY stain_line) AS line_p{p}" for p in (50, 90, 99)
 ) + "\nFROM ranked"
+
+# Shares are compared as whole numbers: 100 * kept >= 90 * reached.
+PROCESS_ORDER_DEVIATIONS_SQL = f"""WITH reached AS (
+  SELECT requisitionid, event_name AS activity, min(happened_at) AS at FROM ({TRANSLATE_EVENT_LOG_CLEAN_SQL})
+  WHERE requisitionid IS NOT NULL AND happened_at IS NOT NULL GROUP BY ALL),
+pairs AS (SELECT a.activity, p.activity AS prior_activity, count(*) AS kept FROM reached a JOIN reached p
+  ON a.requisitionid = p.requisitionid AND p.at < a.at GROUP BY ALL),
+rules AS (SELECT activity, prior_activity, kept / n AS normal_share
+  FROM pairs JOIN (SELECT activity, count(*) AS n FROM reached GROUP BY ALL) USING (activity) WHERE 100 * kept >= 90 * n)
+SELECT a.requisitionid, a.activity, r.prior_activity, a.at AS reached_at, p.at AS prior_at, r.normal_share
+FROM reached a JOIN rules r USING (activity)
+LEFT JOIN reached p ON p.requisitionid = a.requisitionid AND p.activity = r.prior_activity
+WHERE p.at IS NULL OR p.at >= a.at"""
+
+_XML = "regexp_replace(workstation, '[^\\x09\\x0A\\x0D\\x{20}-\\x{D7FF}\\x{E000}-\\x{FFFD}\\x{10000}-\\x{10FFFF}]', chr(65533), 'g')"
+EXPORT_XES_SQL = f"""SELECT CAST(requisitionid AS VARCHAR) AS trace,
+  CAST(row_number() OVER (PARTITION BY requisitionid ORDER BY happened_at, event_name, event_type, token_id NULLS FIRST,
+    token_type NULLS FIRST, username NULLS FIRST, workstation NULLS FIRST, lab_ref NULLS FIRST) AS INT) AS position,
+  CAST(event_name AS VARCHAR) AS activity, CASE WHEN event_type = 1 THEN 'start' ELSE 'complete' END AS transition,
+  happened_at, CAST(username AS VARCHAR) AS resource, token_id, token_type, {_XML} AS workstation, lab_ref
+FROM ({TRANSLATE_EVENT_LOG_SQL}) WHERE requisitionid IS NOT NULL AND happened_at IS NOT NULL"""

@@ -17,6 +17,7 @@ from histolog import config as C
 from histolog.config import DEFAULT, Config
 from histolog.functions.timefn import MICROS_PER_HOUR, MICROS_PER_SECOND, hour_bucket, micros_between
 from histolog.operators.timeline import neighbour
+from histolog.session import materialize
 
 CASE_ORDER = ["happened_at", "event_name", "event_type", "token_id", "token_type", "username", "workstation", "lab_ref"]
 
@@ -178,3 +179,31 @@ def case_waiting_times(log: DataFrame) -> DataFrame:
     ).where(F.col("to_activity").isNotNull())
     waited = micros_between("ended_at", "next_began_at") / F.lit(float(MICROS_PER_SECOND))
     return pairs.select("requisitionid", "from_activity", "to_activity", "ended_at", "next_began_at", waited.alias("waited_seconds"))
+
+
+def process_order_deviations(log: DataFrame, percent: int = 90) -> DataFrame:
+    """Cases that reached an activity without the activities that normally come before it.
+
+    A case reaches an activity at its earliest timed event.  Another activity is normally needed before
+    it if at least ``percent`` of all cases that reach it had reached the other strictly earlier, which is
+    decided on whole numbers.  ``prior_at`` is when the case reached the needed activity after all, and
+    ``normal_share`` the share of cases that kept the order.
+
+    A case has one entry for each activity it reached, and there are at most as many rules as pairs of
+    activity codes, so both fit into any task.
+    """
+    timed = log.where(F.col("requisitionid").isNotNull() & F.col("happened_at").isNotNull())
+    reached = timed.groupBy("requisitionid", "event_name").agg(F.min("happened_at").alias("at"))
+    cases = reached.groupBy("requisitionid").agg(F.collect_list(F.struct("event_name", "at")).alias("steps"))
+    cases = materialize(cases, "case_steps")
+    each = cases.select("requisitionid", "steps", F.inline("steps").alias("activity", "reached_at"))
+
+    earlier = each.select("activity", F.explode(F.filter("steps", lambda s: s["at"] < F.col("reached_at"))["event_name"]).alias("prior_activity"))
+    kept = earlier.groupBy("activity", "prior_activity").agg(F.count(F.lit(1)).alias("kept"))
+    rules = kept.join(each.groupBy("activity").agg(F.count(F.lit(1)).alias("all")), "activity").where(100 * F.col("kept") >= percent * F.col("all"))
+    rules = rules.groupBy("activity").agg(F.collect_list(F.struct("prior_activity", (F.col("kept") / F.col("all")).alias("normal_share"))).alias("needed"))
+
+    needed = each.join(rules, "activity").select("requisitionid", "activity", "reached_at", "steps", F.inline("needed"))
+    prior_at = F.get(F.filter("steps", lambda s: s["event_name"] == F.col("prior_activity")), F.lit(0))["at"]
+    needed = needed.withColumn("prior_at", prior_at).where(F.col("prior_at").isNull() | (F.col("prior_at") >= F.col("reached_at")))
+    return needed.select("requisitionid", "activity", "prior_activity", "reached_at", "prior_at", "normal_share")

@@ -7,13 +7,12 @@ finish is inferred from the neighbouring batch.
 
 One plan handles all technicians: scan-level windows are partitioned by
 technician and time bucket, batch-level windows by technician and block of batch
-numbers (see :mod:`histolog.operators.timeline`); only the exact median ranks one
-technician's per-batch values together.
+numbers (see :mod:`histolog.operators.timeline`), and the exact median sorts only values near it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from histolog import config as C
@@ -23,6 +22,7 @@ from histolog.functions.timefn import MICROS_PER_SECOND, add_seconds, hour_bucke
 from histolog.operators.emit import emit_event, emit_rules, event_struct, union_logs
 from histolog.operators.joins import attach_batch_bounds
 from histolog.operators.pick import order_key
+from histolog.operators.stats import rows_at_rank
 from histolog.operators.timeline import neighbour, neighbours, running_total
 from histolog.schema import EVENT_COLUMNS
 from histolog.session import materialize
@@ -179,11 +179,7 @@ def median_time_per_item(summary: DataFrame, cfg: Config = DEFAULT, approximate:
         med = vals.groupBy("username", "mode").agg(F.percentile_approx("raw_seconds", 0.5, 10000).alias("raw_seconds"))
         rounded = F.bround(F.col("raw_seconds"), 0).cast("long")
     else:
-        w = Window.partitionBy("username").orderBy("raw_seconds", "diff_us", "scans")
-        ranked = vals.select(
-            "*", F.row_number().over(w).alias("_r"), F.count(F.lit(1)).over(Window.partitionBy("username")).alias("_k")
-        )
-        med = ranked.where(F.col("_r") == F.ceil(F.col("_k") / 2))
+        med = rows_at_rank(vals, ["username", "mode"], ["raw_seconds", "diff_us", "scans"], [50])
         rounded = _round_half_even(F.col("diff_us"), F.col("scans") * F.lit(MICROS_PER_SECOND))
     return med.select(
         "username",
@@ -251,6 +247,10 @@ def _emit_batched(batched: DataFrame, bounds: DataFrame, mode: str, cfg: Config)
     return emit_rules(rows, rules)
 
 
+def quick_starts(rows: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    return emit_event(rows, C.SECTIONING, C.START, token="tokenid", token_type=C.BLOCK_TOKEN, lab_ref=_lab(cfg))
+
+
 class Sectioning:
     """The shared intermediate tables of activity 60, built once per translation.
 
@@ -271,8 +271,7 @@ class Sectioning:
         self.bounds = batch_bounds(self.summary, self.median, clean)
 
     def quick(self) -> DataFrame:
-        rows = self.batched.where(F.col("mode") == "quick")
-        return emit_event(rows, C.SECTIONING, C.START, token="tokenid", token_type=C.BLOCK_TOKEN, lab_ref=_lab(self.cfg))
+        return quick_starts(self.batched.where(F.col("mode") == "quick"), self.cfg)
 
     def open_start(self) -> DataFrame:
         return _emit_batched(self.batched, self.bounds, "open", self.cfg)
@@ -285,7 +284,10 @@ class Sectioning:
 
 
 def sectioning_quick(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    return Sectioning(events, cfg).quick()
+    """Every scan of a fast technician as a start; needs their profiles, not their batches."""
+    found = scans(events, cfg)
+    fast = profile(found, cfg).where(F.col("mode") == "quick").select("username")
+    return quick_starts(found.join(fast, "username"), cfg)
 
 
 def sectioning_open_start(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histolog import config as C
 from histolog.config import DEFAULT, Config
 from histolog.functions.timefn import seconds_between
+from histolog.operators.stats import rows_at_rank
 from histolog.plans.rows import automatic_staining_rules, ihc_staining_rules, scanning
 from histolog.session import materialize
 
@@ -15,21 +16,8 @@ PERCENTS = (50, 90, 99)
 
 
 def line_percentiles(slides: DataFrame, percents=PERCENTS) -> DataFrame:
-    """Exact percentiles of ``seconds`` per ``stain_line``: of n values, number ceil(n * percent / 100).
-
-    Slides are counted per minute of ``seconds`` first; only the minutes that hold a
-    wanted value are sorted, so no task sees all slides of a line.
-    """
-    slides = slides.select("stain_line", "seconds", F.floor(F.col("seconds") / 60).alias("minute"))
-    line = Window.partitionBy("stain_line")
-    counts = slides.groupBy("stain_line", "minute").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.withColumns({"upto": F.sum("n").over(line.orderBy("minute")), "all": F.sum("n").over(line)})
-    wanted = counts.withColumn("percent", F.explode(F.array(*map(F.lit, percents))))
-    wanted = wanted.withColumn("nth", F.call_function("div", F.col("all") * F.col("percent") + 99, F.lit(100)) - F.col("upto") + F.col("n"))
-    wanted = wanted.where("nth between 1 and n").select("stain_line", "minute", "percent", "nth")
-    ranked = slides.join(wanted.select("stain_line", "minute").distinct(), ["stain_line", "minute"], "left_semi")
-    ranked = ranked.withColumn("nth", F.row_number().over(Window.partitionBy("stain_line", "minute").orderBy("seconds")))
-    found = ranked.join(wanted, ["stain_line", "minute", "nth"])
+    """Exact percentiles of ``seconds`` per ``stain_line``: of n values, number ceil(n * percent / 100)."""
+    found = rows_at_rank(slides, ["stain_line"], ["seconds"], list(percents))
     return found.groupBy("stain_line").agg(*[F.max(F.when(F.col("percent") == p, F.col("seconds"))).alias(f"line_p{p}") for p in percents])
 
 

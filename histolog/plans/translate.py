@@ -17,7 +17,7 @@ from histolog.config import DEFAULT, Config
 from histolog.operators.emit import union_logs
 from histolog.plans import accessioning as acc
 from histolog.plans import dispatch, grouped, rows
-from histolog.plans.staging import Families, should_stage, staged_families
+from histolog.plans.staging import Families, family_predicates, should_stage, staged_families
 from histolog.plans.sectioning import Sectioning
 from histolog.schema import LOG_COLUMNS
 
@@ -170,6 +170,34 @@ def case_trace(log: DataFrame, case_id: int) -> DataFrame:
     return order_log(log.where(F.col("requisitionid") == F.lit(case_id).cast("long")))
 
 
+def translate_case(events: DataFrame, access: DataFrame, case_id: int | None, cfg: Config = DEFAULT, clean: bool = False) -> DataFrame:
+    """The log rows of one case, from no more input rows than these depend on.
+
+    Most rules look at the case's own rows.  Coordination also needs the other rows of its blocks,
+    sectioning all scans of the technicians who cut them, and a manual requisition the registrations
+    of its user, with the first accesses of the cases that this user opened.  Nothing is written.
+    """
+    case = F.lit(case_id).cast("long")
+    of_case = F.col("requisitionid") == case
+    own, own_access = events.where(of_case), access.where(of_case)
+    among = lambda df, column, keys: df.join(keys.select(F.col(column).alias("_k")).distinct(), F.col(column) == F.col("_k"), "left_semi")
+    family = lambda name: family_predicates(cfg)[name]
+
+    coordinated = among(events.where(family("coordination")), "tokenid", own.where(family("coordination")))
+    scans = among(events.where(family("sectioning")), "username", own.where(family("sectioning")))
+    manual = own.where(F.col("eventid") == F.lit(cfg.manual_code)).where(family("accessioning"))
+    opened = among(access, "username", manual)
+    registered = events.where(family("accessioning"))
+    starts = acc.start_access_rows(among(registered, "requisitionid", opened), among(access, "requisitionid", opened), cfg)
+    timelines = among(registered, "username", manual)
+    shared = union_logs(
+        *token_parts(coordinated, cfg),
+        acc.accessioning_start_manual(timelines, None, cfg, among(starts, "username", manual)),
+        Sectioning(scans, cfg, clean, materialized=False).log(),
+    )
+    return union_logs(*case_parts(own, own_access, cfg, clean), shared.where(of_case)).select(*LOG_COLUMNS)
+
+
 EXPORT_KEYS = ["happened_at", "requisitionid", "event_name", "event_type"]
 
 

@@ -137,6 +137,12 @@ def content_id(rows: DataFrame) -> str:
     return f"{n}:{total}:{mixed}"
 
 
+def files_id(spark: SparkSession, *paths: str) -> str:
+    """A name for the files of some tables that changes when one is added, removed or written anew."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return content_id(files.select("path", "length", "modificationTime"))
+
+
 def _clustered(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange("eventdate", "requisitionid").sortWithinPartitions("eventdate")
 
@@ -220,3 +226,12 @@ class BucketedLog:
         names = [n for n in self.versions.files.list_names(folder) if n.startswith("_bucket=")]
         written = {n.split("=")[1]: f"{folder}/{n}" for n in names}
         self.versions.commit(folder, {"meta": meta, "of": self.buckets, "folders": {**kept, **written}})
+
+
+def rename_files(spark: SparkSession, folder: str, ending: str, new: str) -> None:
+    """Give the files in ``folder`` that end in ``ending`` the ending ``new``."""
+    files = _Files(spark, folder)
+    for name in files.list_names(folder):
+        if name.endswith(ending):
+            path = lambda n: files._path(f"{folder}/{n}")
+            files.fs.rename(path(name), path(name[: -len(ending)] + new))

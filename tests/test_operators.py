@@ -3,9 +3,7 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
-
-from histolog.operators import actor_cadence, capped_median, gap_to_next, previous_action, sessionize
+from histolog.operators import gap_to_next, previous_action, rows_at_rank, sessionize
 
 BASE = dt.datetime(2024, 5, 1)
 
@@ -57,20 +55,15 @@ def test_sessionize_matches_python(spark):
     assert got == want
 
 
-def test_cadence_and_capped_median(spark):
-    rows = _rows(3)
-    df = spark.createDataFrame(rows, "id long, actor long, at timestamp_ntz, code string")
-    got = {r.actor: (r.rows, r.mean_gap_us) for r in actor_cadence(df, "actor", "at", "code").collect()}
-    for actor, line in _timelines(rows).items():
-        if len(line) >= 2:
-            span = (line[-1][2] - line[0][2]).total_seconds() * 1e6
-            assert got[actor] == (len(line), span / (len(line) - 1))
-    vals = spark.createDataFrame([(1, 2.5), (1, 7.0), (1, 1.0), (1, None), (2, 3000.0), (2, 10.0)], "k long, v double")
-    med = {r.k: (r.median, r.rounded, r.capped) for r in capped_median(vals, ["k"], "v", 1800).collect()}
-    assert med == {1: (2.5, 2.0, False), 2: (10.0, 10.0, False)}
-    # Lower median of {7} is 7; of {3000} is 3000, capped to 1800.
-    med = {r.k: (r.rounded, r.capped) for r in capped_median(vals.where(F.col("v").isin(7.0, 3000.0)), ["k"], "v", 1800).collect()}
-    assert med == {1: (7.0, False), 2: (1800.0, True)}
+def test_rows_at_rank_equal_sorting(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.choice([1, 2, None]), rnd.choice([float(rnd.randrange(8)), rnd.expovariate(1e-3)]), rnd.randrange(3)) for _ in range(9000)] + [(4, 7.0, 1)]
+    got = rows_at_rank(spark.createDataFrame(rows, "k long, v double, tie int"), ["k"], ["v", "tie"], [1, 50, 99]).collect()
+    want = []
+    for k in (1, 2, 4, None):
+        own = sorted(r[1:] for r in rows if r[0] == k)
+        want += [(str(k), p, *own[-(-len(own) * p // 100) - 1]) for p in (1, 50, 99)]
+    assert sorted((str(r.k), r.percent, r.v, r.tie) for r in got) == sorted(want)
 
 
 def test_neighbours_in_one_pass_match_python(spark):

@@ -175,7 +175,7 @@ def translate_case(events: DataFrame, access: DataFrame, case_id: int | None, cf
 
     Most rules look at the case's own rows.  Coordination also needs the other rows of its blocks,
     sectioning all scans of the technicians who cut them, and a manual requisition the registrations
-    of its user, with the first accesses of the cases that this user opened.  Nothing is written.
+    of its user, with the first accesses of the cases that this user opened.  The log itself is not written.
     """
     case = F.lit(case_id).cast("long")
     of_case = F.col("requisitionid") == case
@@ -193,7 +193,7 @@ def translate_case(events: DataFrame, access: DataFrame, case_id: int | None, cf
     shared = union_logs(
         *token_parts(coordinated, cfg),
         acc.accessioning_start_manual(timelines, None, cfg, among(starts, "username", manual)),
-        Sectioning(scans, cfg, clean, materialized=False).log(),
+        Sectioning(scans, cfg, clean).log(),
     )
     return union_logs(*case_parts(own, own_access, cfg, clean), shared.where(of_case)).select(*LOG_COLUMNS)
 

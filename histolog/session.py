@@ -26,6 +26,7 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "his
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")  # Plans are built faster without call sites.
     )
     for k, v in (extra or {}).items():
         b = b.config(k, v)

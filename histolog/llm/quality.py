@@ -44,46 +44,29 @@ def text_measures(texts: DataFrame) -> DataFrame:
     return out.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
-def _copies(pages: DataFrame, common: DataFrame) -> DataFrame:
-    """``line`` and ``extra``: how many of the ``pages`` with a common line are near copies of others.
-
-    Pages are compared with what most pages with their two rarest common lines have in common.  A near
-    copy has nine tenths of these lines and no more lines than them: its own lines stand in the place of
-    others.  A page that adds lines of its own is none, however many common lines it has.
-    """
-    on = pages.select("page", F.size("lines").alias("size"), F.explode("lines").alias("line")).join(common.select("line", "n"), "line")
-    on = on.groupBy("page", "size").agg(F.array_sort(F.collect_list(F.struct("n", "line"))).alias("shared")).where("10 * size(shared) >= 9 * size")
-    on = on.select("page", "size", F.col("shared.line").alias("shared"))
-    near = materialize(on.select("*", F.explode(F.slice("shared", 1, 2)).alias("rare")), "near_pages")
-    usual = near.select("rare", F.explode("shared").alias("line")).groupBy("rare", "line").agg(F.count(F.lit(1)).alias("n"))
-    usual = usual.groupBy("rare").agg(F.max("n").alias("most"), F.collect_list(F.struct("n", "line")).alias("all"))
-    usual = usual.select("rare", F.filter("all", lambda x: 2 * x["n"] > F.col("most"))["line"].alias("usual"))
-    alike = (F.col("size") <= F.size("usual")) & (10 * F.size(F.array_intersect("shared", "usual")) >= 9 * F.size("usual"))
-    copies = near.join(usual, "rare").where(alike).groupBy("page").agg(F.min("rare").alias("rare"), F.first("shared").alias("shared"))
-    groups = copies.select("rare", F.explode("shared").alias("line")).groupBy("line", "rare").agg(F.count(F.lit(1)).alias("n"))
-    return groups.groupBy("line").agg(F.sum(F.col("n") - 1).alias("extra"))
-
-
 def boilerplate(texts: DataFrame, host: str, min_documents: int = 20, share: float = 0.01) -> DataFrame:
     """Row key, position and word count of lines that stand on too many documents of their host.
 
-    That is on more than ``min_documents`` different ones, and more than ``share`` of all.  Copies of a
-    document would make all its lines common, so documents with the same set of lines count
-    once, and so do near copies (see ``_copies``).
+    That is on more than ``min_documents`` different ones, and more than ``share`` of all.  Documents with
+    the same set of lines are copies and count as one, or a copied document would lose all its lines.
     """
     line = F.transform(normal_lines("text"), lambda x: F.trim(x))
     of = F.col(host).cast("string").alias("host")
     hashes = F.transform(F.filter(line, lambda x: x != ""), lambda x: F.xxhash64(of, F.xxhash64(x)))
     pages = texts.select(of, F.array_sort(F.array_distinct(hashes)).alias("lines")).where("size(lines) > 0").distinct()
-    pages = materialize(pages.withColumn("page", F.monotonically_increasing_id()), "pages")
     counts = pages.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > min_documents)
     sizes = texts.groupBy(F.col(host).cast("string").alias("of")).agg(F.greatest(F.lit(min_documents), share * F.count(F.lit(1))).alias("limit"))
-    common = materialize(counts.join(sizes, F.col("host").eqNullSafe(F.col("of"))).where("n > limit").select("line", "n", "limit"), "often_lines")
-    common = common.join(_copies(pages, common), "line", "left").where(F.col("n") - F.coalesce("extra", F.lit(0)) > F.col("limit"))
-    common = materialize(common.select("line"), "common_lines")
+    common = materialize(counts.join(sizes, F.col("host").eqNullSafe(F.col("of"))).where("n > limit").select("line"), "common_lines")
     placed = texts.select(*KEY, of, F.posexplode(line).alias("pos", "text")).where("text != ''")
     placed = placed.select(*KEY, "pos", word_count("text").alias("words"), F.xxhash64("host", F.xxhash64("text")).alias("line"))
-    return placed.join(common, "line").select(*KEY, "pos", "words")
+    return materialize(placed.join(common, "line").select(*KEY, "pos", "words"), "common_line_places")
+
+
+def _judge(texts: DataFrame, common: DataFrame, left: float) -> DataFrame:
+    """``texts`` with their measures and ``kept``, given the places of common lines."""
+    lost = common.distinct().groupBy(*KEY).agg(F.sum("words").alias("_lost"))
+    depleted = F.coalesce("_lost", F.lit(0)) > (1 - left) * F.col("n_words")
+    return text_measures(texts).join(lost, KEY, "left").withColumn("kept", ~F.col("base_failed") & ~depleted).drop("_lost")
 
 
 def judge_quality(documents: DataFrame, host: str = "source", left: float = 0.2, **limits) -> DataFrame:
@@ -93,20 +76,18 @@ def judge_quality(documents: DataFrame, host: str = "source", left: float = 0.2,
     if its host's common lines (see ``boilerplate``) leave less than ``left`` of its words.
     Returns for every row its key (over ``doc_id``, ``text`` and the host), ``doc_id``, the
     measures, ``base_failed`` and ``kept``.  A null host is a host of its own; repeated rows
-    each count as a document; other columns are ignored.
+    are copies of each other; other columns are ignored.
     """
     texts = keyed(documents.select("doc_id", "text", host), "doc_id", "text", host)
-    measured = text_measures(texts).drop("text", host)
-    lost = boilerplate(texts, host, **limits).distinct().groupBy(*KEY).agg(F.sum("words").alias("_lost"))
-    depleted = F.coalesce("_lost", F.lit(0)) > (1 - left) * F.col("n_words")
-    return measured.join(lost, KEY, "left").withColumn("kept", ~F.col("base_failed") & ~depleted).drop("_lost")
+    return _judge(texts, boilerplate(texts, host, **limits), left).drop("text", host)
 
 
-def keep_good_documents(documents: DataFrame, host: str = "source", **limits) -> DataFrame:
+def keep_good_documents(documents: DataFrame, host: str = "source", left: float = 0.2, **limits) -> DataFrame:
     """The kept documents, with all their columns and without the lines common on their host."""
-    kept = judge_quality(documents, host, **limits).where("kept").select(*KEY).distinct()
     texts = keyed(documents, "doc_id", "text", host)
-    return without_lines(texts, boilerplate(texts, host, **limits)).join(kept, KEY, "left_semi").drop(*KEY, "_removed")
+    common = boilerplate(texts, host, **limits)
+    kept = _judge(texts.select(*KEY, "text"), common, left).where("kept").select(*KEY).distinct()
+    return without_lines(texts, common).join(kept, KEY, "left_semi").drop(*KEY, "_removed")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,18 @@ def plain_measures(text):
     return (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(hit), failed)
 
 
+def plain_verdicts(docs, least=20, share=0.01, left=0.2):
+    lines = lambda text: [" ".join(x.lower().split()) for x in (text or "").split("\n")]
+    common = {}
+    for host in {d[2] for d in docs}:
+        own = [d for d in docs if d[2] == host]
+        pages = {frozenset(lines(d[1])) - {""} for d in own}
+        common[host] = {x for x, n in Counter(x for p in pages for x in p).items() if n > max(least, share * len(own))}
+    for doc_id, text, host, *_ in docs:
+        words, lost = plain_measures(text), sum(len(x.split()) for x in lines(text) if x in common[host])
+        yield str(doc_id), not words[-1] and lost <= (1 - left) * words[0]
+
+
 def test_quality_measures_and_common_lines(spark):
     rng = random.Random(6)
     text = lambda n, v=900: " ".join(f"é{rng.randrange(v)}" + rng.choice(["", "#", "."]) for _ in range(n))
@@ -79,29 +91,31 @@ def test_quality_measures_and_common_lines(spark):
     bar = text(400)
     docs += [(200 + k, bar + "\n" + text(30), "b", "x", 1) for k in range(60)]
     docs += [(300 + k, bar + "\n" + text(30), "c", "x", 1) for k in range(5)]
-    page = [text(15) for _ in range(30)]
-    docs += [(400 + k, "\n".join([*page[:k % 30], text(15), *page[k % 30 + 1:]]), "b", "x", 1) for k in range(60)]
+    menu = [text(4) for _ in range(20)]
+    # Pages that leave out their own entry of a menu, and copies of one document.
+    docs += [(400 + k, "\n".join([*menu[: k % 20], *menu[k % 20 + 1 :], text(9)]), "d", "x", 1) for k in range(300)]
+    docs += [(800 + k, menu[0] + "\n" + bar, "d", "x", 1) for k in range(40)]
     docs += [(500, None, None, "x", 1), (501, "", "a", "x", 1), (502, "a b \x0b\f\r\n\n c", "a", "x", 1), (503, "w " * 50_000, "a", "x", 1), (None, text(60), None, "x", 1), (None, text(60), None, "x", 1)]
     df = spark.createDataFrame(docs, SCHEMA)
     got = quality.judge_quality(df).collect()
     measured = lambda r: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed)
     assert sorted(((str(r.doc_id), *measured(r)) for r in got)) == sorted((str(d[0]), *plain_measures(d[1])) for d in docs)
-    for r in got:
-        assert r.kept == (not r.base_failed and not 200 <= (r.doc_id or 0) < 300), r
+    assert sorted((str(r.doc_id), r.kept) for r in got) == sorted(plain_verdicts(docs))
+    verdicts = {r.doc_id: r.kept for r in got}
+    assert not any(verdicts[k] for k in (*range(200, 260), *range(400, 700))) and all(verdicts[k] for k in (*range(300, 305), *range(800, 840)))
     kept = quality.keep_good_documents(df)
     assert kept.columns == df.columns and kept.count() == sum(r.kept for r in got)
     assert quality.judge_quality(df.limit(0)).count() == 0
 
 
-def test_menus_are_common_lines_but_copied_pages_are_not(spark):
+def test_menus_go_and_copies_stay(spark):
     rng = random.Random(3)
     text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
-    menu, page, copied = [text(40) for _ in range(10)], [text(15) for _ in range(30)], text(80) + "\n" + text(20)
+    menu, copied = [text(40) for _ in range(10)], text(80) + "\n" + text(20)
     docs = [(k, "\n".join([*menu, text(20), text(20)]), "a", "x", 1) for k in range(100)]
     docs += [(1000 + k, copied, "a", "x", 1) for k in range(150)]
-    docs += [(2000 + k, "\n".join([*page[: k % 30], text(15), *page[k % 30 + 1 :]]), "a", "x", 1) for k in range(900)]
     docs += [(3000 + k, "\n".join([*menu, *[text(60) for _ in range(12)]]), "a", "x", 1) for k in range(30)]
     df = spark.createDataFrame(docs, SCHEMA)
     assert {r.doc_id for r in quality.judge_quality(df).where("not kept").collect()} == set(range(100))
     removed = {r.doc_id: r.text.count("\n") + 1 for r in quality.keep_good_documents(df).collect()}
-    assert all(removed[3000 + k] == 12 for k in range(30)) and removed[1000] == 2 and removed[2000] == 30
+    assert all(removed[3000 + k] == 12 for k in range(30)) and removed[1000] == 2

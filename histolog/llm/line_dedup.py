@@ -2,9 +2,9 @@
 
 Exact repeats are found for every line that has a word.  Only lines of some length are compared
 but for one word, as short ones say other things then.  Of these only lines that share their
-first or second half with another can be one word apart, so the others are settled without more work.  The rest are written out with each word left
-out in turn, and as they are with each gap marked; lines that meet in one of these
-variants differ by one word at most, and the earliest of them stays.
+first or second half with another can be one word apart, so the others are settled without more work.  The rest
+are filed under a hash of themselves and of what is left without each of their words in turn.  Of lines
+that meet under a hash, the place in the collection and the text are looked up, and the earliest stays.
 """
 
 from __future__ import annotations
@@ -31,13 +31,24 @@ def _running(hashes):
     return F.aggregate(steps, hashes, lambda all_, step: F.transform(all_, lambda x, k: x.bitwiseXOR(F.coalesce(F.get(all_, k - reach(step)), F.lit(0)))))
 
 
-def _variant(rest, i, head, tail, onward):
-    """The hash of a line's first i words and those from ``onward``, which leaves ``rest`` words.
+def _variants(words):
+    """``i`` and ``hash`` of a line without its word number i, for each word, and of the whole line with i = -1.
 
-    ``head`` and ``tail`` are running hashes of its words, by their place from the start and from the end.
+    A hash mixes the words with their places, so a word after the gap counts one place further up.
     """
+    tagged = lambda up: _running(F.transform(words, lambda w, k: F.xxhash64(w, k - up)))
     upto = lambda running, k: F.coalesce(F.get(running, k - 1), F.lit(0))
-    return F.struct(rest.alias("rest"), i.alias("i"), F.xxhash64(upto(head, i), F.element_at(tail, -1).bitwiseXOR(upto(tail, onward))).alias("hash"))
+    filed = lambda i, hash_: F.struct(i.cast("int").alias("i"), hash_.alias("hash"))
+    without = lambda t, i: upto(t["here"], i).bitwiseXOR(F.element_at(t["up"], -1)).bitwiseXOR(F.get(t["up"], i))
+    each = lambda t: F.transform(words, lambda _, i: filed(i, without(t, i)))
+    return bind(F.struct(tagged(0).alias("here"), tagged(1).alias("up")), lambda t: F.concat(F.array(filed(F.lit(-1), F.element_at(t["here"], -1))), each(t)))
+
+
+def _one_word_apart(line, other):
+    """Whether two different lists of words, at most one word different in length, are equal but for one word."""
+    at = F.array_position(F.zip_with(line, other, lambda a, b: a.eqNullSafe(b)), F.lit(False)).cast("int")
+    after = lambda words, longer: F.slice(words, at + F.when(longer, 1).otherwise(0), F.size(words))
+    return after(line, F.size(line) >= F.size(other)) == after(other, F.size(other) >= F.size(line))
 
 
 def repeated_lines(texts: DataFrame, min_words: int = 5) -> DataFrame:
@@ -61,20 +72,22 @@ def repeated_lines(texts: DataFrame, min_words: int = 5) -> DataFrame:
     per_text = wanted.groupBy(*KEY).agg(F.collect_list(F.struct(*LINE, "place", "pos")).alias("wanted"))
     with_text = lambda all_: F.transform("wanted", lambda w: F.struct(*[w[c].alias(c) for c in (*LINE, "place")], F.trim(F.get(all_, w["pos"])).alias("line")))
     cut = texts.join(per_text, KEY).select(F.explode(bind(normal_lines("text"), with_text)).alias("w")).select("w.*")
-    cut = materialize(cut.withColumn("n", word_count("line").cast("int")), "close_lines")
-
-    variants = lambda head, tail: F.concat(
-        F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: _variant(F.col("n") - 1, i, head, tail, i + 1)),
-        F.transform(F.sequence(F.lit(0), F.col("n")), lambda i: _variant(F.col("n"), i, head, tail, i)),
-    )
-    tags = lambda words: F.struct(_running(F.transform(words, lambda w, k: F.xxhash64(w, k))).alias("head"), _running(F.transform(words, lambda w, k: F.xxhash64(w, k - F.size(words)))).alias("tail"))
-    variants = bind(bind(F.split("line", " "), tags), lambda t: variants(t["head"], t["tail"]))
-    filed = cut.repartition(*LINE).select(*LINE, "place", F.explode(variants).alias("v")).select(*LINE, "place", "v.*")
-    first = filed.groupBy("rest", "i", "hash").agg(F.min("place").alias("earliest"), F.count(F.lit(1)).alias("c")).where("c > 1").drop("c")
-    met = filed.join(first, ["rest", "i", "hash"]).where("earliest < place").select(*LINE, "rest", "i", "earliest")
-    pairs = met.join(cut.select(*LINE, "line"), LINE).join(cut.select(F.col("place").alias("earliest"), F.col("line").alias("other")), "earliest")
-    same = lambda n: _words(F.col("line"), n) == _words(F.col("other"), n)
-    near = pairs.where(same(F.col("i")) & same(F.col("i") - F.col("rest"))).select(*LINE).distinct().withColumn("near", F.lit(True))
+    cut = materialize(cut.withColumn("id", F.monotonically_increasing_id()), "close_lines")
+
+    filed = cut.repartition("id").select("id", F.explode(bind(F.split("line", " "), _variants)).alias("v")).select("id", "v.*")
+    filed = materialize(filed, "line_variants")
+    shared = materialize(filed.groupBy("hash").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("hash"), "shared_variants")
+    met = materialize(filed.join(shared, "hash").join(cut.select("id", "place"), "id"), "met_variants")
+    # Lines without the same word number differ by that word; a whole line differs from all the others by one.
+    gaps = met.groupBy("hash", "i").agg(F.min("place").alias("same"))
+    whole = gaps.where("i = -1").select("hash", F.col("same").alias("whole"))
+    any_ = gaps.groupBy("hash").agg(F.min("same").alias("any"))
+    earliest = F.when(F.col("i") == -1, F.col("any")).when(F.col("whole") < F.col("same"), F.col("whole")).otherwise(F.col("same"))
+    first = gaps.join(any_, "hash").join(whole, "hash", "left").select("hash", "i", earliest.alias("earliest"))
+    pairs = met.join(first, ["hash", "i"]).where("earliest < place").select("id", "earliest").distinct()
+    words = F.split("line", " ")
+    pairs = pairs.join(cut.select("id", *LINE, words.alias("words")), "id").join(cut.select(F.col("place").alias("earliest"), words.alias("other")), "earliest")
+    near = pairs.where(_one_word_apart(F.col("words"), F.col("other"))).select(*LINE).distinct().withColumn("near", F.lit(True))
 
     marks = kinds.join(near, LINE, "left").where("times > 1 or near").select(*LINE, F.col("place").alias("earliest"), "near")
     gone = found.select(*LINE, "place").join(marks, LINE).where("near or place != earliest")

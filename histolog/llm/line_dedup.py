@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histolog.llm.lines import normal_lines, without_lines, word_count
-from histolog.llm.rows import KEY, WORD, bind, keyed, read_table
+from histolog.llm.rows import KEY, WORD, bind, keyed, read_table, running
 from histolog.session import materialize
 
 LINE = ["line_a", "line_b"]
@@ -24,19 +24,12 @@ def _words(line, n):
     return F.call_function("substring_index", line, F.lit(" "), n)
 
 
-def _running(hashes):
-    """The exclusive or of each element with all before it, in steps that double their reach."""
-    steps = F.sequence(F.lit(0), F.floor(F.log2(F.size(hashes))).cast("int"))
-    reach = lambda step: F.call_function("shiftleft", F.lit(1), step)
-    return F.aggregate(steps, hashes, lambda all_, step: F.transform(all_, lambda x, k: x.bitwiseXOR(F.coalesce(F.get(all_, k - reach(step)), F.lit(0)))))
-
-
 def _variants(words):
     """``i`` and ``hash`` of a line without its word number i, for each word, and of the whole line with i = -1.
 
     A hash mixes the words with their places, so a word after the gap counts one place further up.
     """
-    tagged = lambda up: _running(F.transform(words, lambda w, k: F.xxhash64(w, k - up)))
+    tagged = lambda up: running(F.transform(words, lambda w, k: F.xxhash64(w, k - up)), lambda a, b: a.bitwiseXOR(b))
     upto = lambda running, k: F.coalesce(F.get(running, k - 1), F.lit(0))
     filed = lambda i, hash_: F.struct(i.cast("int").alias("i"), hash_.alias("hash"))
     without = lambda t, i: upto(t["here"], i).bitwiseXOR(F.element_at(t["up"], -1)).bitwiseXOR(F.get(t["up"], i))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histolog.llm.rows import KEY, bind, keyed, read_table
+from histolog.llm.rows import KEY, bind, keyed, read_table, running
 from histolog.session import materialize
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -49,17 +49,24 @@ def _valid(kind: str, value):
 
 def spans_of(text, pattern: str, kind: int):
     """All matches of a pattern, with their places in characters."""
-    none = F.array().cast(f"array<{SPAN}>")
+    ends = lambda p: running(F.transform(p["hits"], lambda h, k: F.length(F.get(p["gaps"], k)) + F.length(h)), lambda a, b: a + b)
+    span = lambda h, last: F.struct(F.lit(kind).alias("kind"), (last - F.length(h)).alias("first"), last.alias("last"), h.alias("value")).cast(SPAN)
+    placed = lambda p: bind(ends(p), lambda last: F.transform(p["hits"], lambda h, k: span(h, F.get(last, k))))
+    return bind(F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits")), placed)
 
-    def placed(parts):
-        step = lambda s, x: bind(s["at"] + F.length(x["gap"]), lambda first: F.struct(
-            (first + F.length(x["hit"])).alias("at"),
-            F.array_append(s["out"], F.struct(F.lit(kind).alias("kind"), first.alias("first"), (first + F.length(x["hit"])).alias("last"), x["hit"].alias("value")).cast(SPAN)).alias("out"),
-        ))
-        pairs = F.transform(parts["hits"], lambda h, k: F.struct(F.get(parts["gaps"], k).alias("gap"), h.alias("hit")))
-        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda s: s["out"])
 
-    return bind(F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits")), placed)
+def _apart(spans, known):
+    """Those of the unknown spans that overlap none of the known ones."""
+    never = F.lit(2**31 - 1)
+    value = lambda field, other: lambda m: F.when(m["x"]["kind"] >= 0, m["x"][field]).otherwise(other)
+    upto = lambda marks: running(F.transform(marks, value("last", F.lit(0))), F.greatest)
+    from_ = lambda marks: F.reverse(running(F.reverse(F.transform(marks, value("first", never))), F.least))
+    free = lambda b: F.filter(b["marks"], lambda m, k: (m["x"]["kind"] < 0) & (F.get(b["upto"], k) <= m["x"]["first"]) & (F.get(b["from"], k) >= m["x"]["last"]))
+    both = lambda marks: F.struct(marks.alias("marks"), upto(marks).alias("upto"), from_(marks).alias("from"))
+    # By their first character, what ends before a span and what starts after it are neighbours in this order.
+    marks = lambda all_: F.array_sort(F.transform(all_, lambda x: F.struct(x["first"].alias("a"), x.alias("x"))))
+    left = bind(bind(marks(F.concat(spans, known)), both), lambda b: F.transform(free(b), lambda m: m["x"]))
+    return F.when((F.size(known) == 0) | (F.size(spans) == 0), spans).otherwise(left)
 
 
 def plain_spans(text):
@@ -98,16 +105,17 @@ def learnt_values(mentions: DataFrame, support: int = 5, trust: float = 0.8) ->
 def find_personal_data(documents: DataFrame, **limits) -> DataFrame:
     """Adds nothing to a text but says where its personal data stands.
 
+    Learnt patterns are the two words before a value, as far as they stand within 60 characters of it.
+
     Returns for every row its key, ``doc_id``, ``plain`` (spans of the plain patterns) and
     ``spans`` (these and the learnt ones that do not overlap them), each sorted by start and
     kind, places in characters.  A null text counts as empty; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     unknown = F.filter(spans_of(text, VALUE, -1), lambda x: (F.length(x["value"]) >= 6) & (F.length(F.regexp_replace(x["value"], "[^0-9]", "")) >= 4))
-    apart = lambda plain, x: ~F.exists(plain, lambda p: (p["first"] < x["last"]) & (x["first"] < p["last"]))
     before = lambda x: F.lower(F.regexp_extract(F.substring(text, F.greatest(x["first"] - 59, F.lit(1)), F.least(x["first"], F.lit(60))), r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1))
     with_pattern = lambda spans: F.transform(spans, lambda x: F.struct(x.alias("x"), before(x).alias("pattern")))
-    both = lambda plain: F.struct(plain.alias("plain"), with_pattern(F.concat(plain, F.filter(unknown, lambda x: apart(plain, x)))).alias("mentions"))
+    both = lambda plain: F.struct(plain.alias("plain"), with_pattern(F.concat(plain, _apart(unknown, plain))).alias("mentions"))
     rows = keyed(documents.select("doc_id", "text"), "doc_id", "text")
     found = materialize(rows.select(*KEY, "doc_id", bind(plain_spans(text), both).alias("f")).select(*KEY, "doc_id", "f.*"), "mentions")
     mentions = found.select(*KEY, F.explode("mentions").alias("m")).select(*KEY, "m.x.*", "m.pattern")

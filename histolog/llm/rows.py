@@ -38,3 +38,11 @@ def lower_ascii(column):
 def bind(value, body):
     """``body`` of a value that is computed once, also where ``body`` uses it for every element of an array."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running(values, mix):
+    """Each element mixed with all before it, in steps that double their reach; ``mix`` must be associative."""
+    steps = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+    reach = lambda step: F.call_function("shiftleft", F.lit(1), step)
+    longer = lambda all_, step: F.transform(all_, lambda x, k: F.when(k >= reach(step), mix(F.get(all_, k - reach(step)), x)).otherwise(x))
+    return F.aggregate(steps, values, longer)

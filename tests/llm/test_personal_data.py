@@ -44,3 +44,10 @@ def test_values_are_learnt_along_a_long_chain_of_patterns(spark):
     mentions = spark.createDataFrame(rows, "pattern string, value string, kind int")
     got = p.learnt_values(mentions, support=1, trust=0.5).collect()
     assert sorted((r.value, r.kind) for r in got) == [(f"v{k}", 0) for k in range(1, 8)]
+
+
+def test_long_table_of_numbers(spark):
+    text = " ".join(f"10.0.{k % 300}.{k % 7}" for k in range(12_000))
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = p.find_personal_data(df).first().plain
+    assert len(spans) == sum(k % 300 < 256 for k in range(12_000)) and all(text[s.first : s.last] == s.value for s in spans)

@@ -1,3 +1,5 @@
+import time
+
 from histolog.llm import warc
 
 PAGE = """<html><head><title>A &amp; B</title><style>p{}</style><script>var t="</p>";</script></head>
@@ -19,3 +21,19 @@ def test_records_point_back_and_round_trip(spark):
     assert fields["WARC-Block-Digest"] == warc.digest(text.content.encode()) and fields["WARC-Source-Payload-Digest"] == warc.digest(PAGE.encode())
     assert by[2, "conversion"].content == "" and "Target-URI" not in by[2, "conversion"].headers
     assert by[4, "conversion"].content == "end" and warc.derive_records(df.limit(0)).count() == 0
+
+
+def test_known_ids_and_headers_are_kept(spark):
+    rows = [(1, "u", PAGE, "<urn:uuid:1>", "Content-Type: text/html\r\nServer: a:b\r\n"), (2, "u", PAGE, None, None)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string, rid string, http string")
+    by = {(r.page_id, r.record_type): r for r in warc.derive_records(df, "rid", "http").collect()}
+    assert by[1, "metadata"].refers_to == by[1, "conversion"].refers_to == "<urn:uuid:1>" != by[2, "metadata"].refers_to
+    assert by[1, "metadata"].content == by[2, "metadata"].content + "http-content-type: text/html\r\nhttp-server: a:b\r\n"
+
+
+def test_broken_pages_of_megabytes_take_seconds():
+    began = time.time()
+    for part in ("<a ", "<title>", "<a href=", "<p", "<!--", "<script>", "<a href=\">"):
+        warc.derivatives("1", "u", part * 1_000_000 + "x")
+        warc.derivatives("1", "u", part * 1_000_000 + ">")
+    assert time.time() - began < 60

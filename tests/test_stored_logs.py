@@ -14,6 +14,7 @@ from histolog.plans import ingest, nightly
 from histolog.plans import log_sql as L
 from histolog.plans import translate as tr
 from histolog.sources.lis import read_source, read_tables, table_path, with_event_time
+from histolog.sources.sinks import write_partitioned_log
 from histolog.sources.store import TableVersions
 
 
@@ -67,6 +68,16 @@ def test_refreshed_and_streamed_logs_equal_a_rebuild(spark, data_root, folder):
         assert C.same_bag(got, want), C.diff(got, want)
 
 
+def test_partitioned_log_replaces_only_partitions_written(spark):
+    at = lambda day: datetime.datetime(2024, 5, day, 9)
+    row = lambda activity, day, case: (activity, 2, day and at(day), case, case, 0, 2, 1, None, None)
+    log = lambda *rows: spark.createDataFrame(rows, S.EVENT_LOG)
+    path = write_partitioned_log(log(row(20, 1, 1), row(20, 2, 2), row(30, 1, 3), row(30, None, 4)), new_folder() + "/log")
+    write_partitioned_log(log(row(20, 2, 5), row(30, None, 6)), path, mode="overwrite")
+    got = read_source(spark, path, S.EVENT_LOG).select("event_name", "happened_at", "requisitionid").collect()
+    assert sorted((r.event_name, str(r.happened_at), r.requisitionid) for r in got) == [(20, str(at(1)), 1), (20, str(at(2)), 5), (30, str(at(1)), 3), (30, "None", 6)]
+
+
 def test_nightly_run_publishes_all_or_nothing(spark, odd_dir, monkeypatch):
     root = new_folder()
     events = read_source(spark, table_path(odd_dir, "lis_events"), S.LIS_EVENTS)

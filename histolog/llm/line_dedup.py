@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histolog.llm.lines import normal_lines, without_lines, word_count
-from histolog.llm.rows import KEY, WORD, bind, keyed, read_table, running
+from histolog.llm.rows import KEY, WORD, bind, drop_finished_shuffles, keyed, read_table, running
 from histolog.session import materialize
 
 LINE = ["line_a", "line_b"]
@@ -66,6 +66,7 @@ def repeated_lines(texts: DataFrame, min_words: int = 5) -> DataFrame:
     with_text = lambda all_: F.transform("wanted", lambda w: F.struct(*[w[c].alias(c) for c in (*LINE, "place")], F.trim(F.get(all_, w["pos"])).alias("line")))
     cut = texts.join(per_text, KEY).select(F.explode(bind(normal_lines("text"), with_text)).alias("w")).select("w.*")
     cut = materialize(cut.withColumn("id", F.monotonically_increasing_id()), "close_lines")
+    drop_finished_shuffles(texts.sparkSession)
 
     filed = cut.repartition("id").select("id", F.explode(bind(F.split("line", " "), _variants)).alias("v")).select("id", "v.*")
     filed = materialize(filed, "line_variants")
@@ -81,6 +82,8 @@ def repeated_lines(texts: DataFrame, min_words: int = 5) -> DataFrame:
     words = F.split("line", " ")
     pairs = pairs.join(cut.select("id", *LINE, words.alias("words")), "id").join(cut.select(F.col("place").alias("earliest"), words.alias("other")), "earliest")
     near = pairs.where(_one_word_apart(F.col("words"), F.col("other"))).select(*LINE).distinct().withColumn("near", F.lit(True))
+    near = materialize(near, "near_lines")
+    drop_finished_shuffles(texts.sparkSession)
 
     marks = kinds.join(near, LINE, "left").where("times > 1 or near").select(*LINE, F.col("place").alias("earliest"), "near")
     gone = found.select(*LINE, "place").join(marks, LINE).where("near or place != earliest")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,3 +48,12 @@ def running(values, mix):
     reach = lambda step: F.call_function("shiftleft", F.lit(1), step)
     longer = lambda all_, step: F.transform(all_, lambda x, k: F.when(k >= reach(step), mix(F.get(all_, k - reach(step)), x)).otherwise(x))
     return F.aggregate(steps, values, longer)
+
+
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of steps that are written out and that nothing refers to any more.
+
+    Spark does so only when the garbage of its driver is collected, which can take half an hour.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -349,6 +349,16 @@ def process_order_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.process_order_deviations(translate_event_log_clean(spark, data_dir))
 
 
+def activity_queues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items waiting for each activity, hour by hour."""
+    return mining.activity_queues(translate_event_log_clean(spark, data_dir))
+
+
+def event_log_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the late delivery changes in the event log."""
+    return mining.event_log_changes(stored_event_log(spark, data_dir), refresh_event_log_incremental(spark, data_dir))
+
+
 def export_xes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log written as XES documents; returns the events read back from them."""
     path = write_xes(stored_event_log(spark, data_dir), new_output_dir(spark, "xes"), mining.CASE_ORDER)

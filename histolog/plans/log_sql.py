@@ -572,3 +572,17 @@ EXPORT_XES_SQL = f"""SELECT CAST(requisitionid AS VARCHAR) AS trace,
   CAST(event_name AS VARCHAR) AS activity, CASE WHEN event_type = 1 THEN 'start' ELSE 'complete' END AS transition,
   happened_at, CAST(username AS VARCHAR) AS resource, token_id, token_type, {_XML} AS workstation, lab_ref
 FROM ({TRANSLATE_EVENT_LOG_SQL}) WHERE requisitionid IS NOT NULL AND happened_at IS NOT NULL"""
+
+_COPIES = "event_name, event_type, happened_at, requisitionid, token_id, token_type, revision, username, workstation, lab_ref"
+EVENT_LOG_CHANGES_SQL = f"""SELECT {_COPIES}, CAST(sum(b) AS BIGINT) AS copies_before, CAST(sum(a) AS BIGINT) AS copies_after FROM (
+  SELECT {_COPIES}, 1 AS b, 0 AS a FROM ({TRANSLATE_EVENT_LOG_SQL})
+  UNION ALL SELECT {_COPIES}, 0, 1 FROM ({REFRESH_EVENT_LOG_INCREMENTAL_SQL}))
+GROUP BY {_COPIES} HAVING sum(b) <> sum(a)"""
+
+ACTIVITY_QUEUES_SQL = f"""WITH l AS (SELECT DISTINCT event_name, token_type, token_id, happened_at AS t FROM ({TRANSLATE_EVENT_LOG_CLEAN_SQL})
+  WHERE token_type IN (2, 3) AND token_id IS NOT NULL AND happened_at IS NOT NULL),
+e AS (SELECT event_name, token_type, token_id, min(t) AS entered FROM l GROUP BY ALL),
+w AS (SELECT e.event_name, e.token_type, e.token_id, entered, max(t) AS since FROM e JOIN l USING (token_type, token_id) WHERE t < entered GROUP BY ALL),
+h AS (SELECT event_name, since, entered, unnest(generate_series(date_trunc('hour', since), entered, INTERVAL 1 HOUR)) AS hour_at FROM w)
+SELECT event_name, hour_at, count(*) AS waiting, date_diff('microsecond', min(since), hour_at) / 3600e6 AS longest_wait_hours
+FROM h WHERE hour_at >= since AND hour_at < entered GROUP BY event_name, hour_at"""

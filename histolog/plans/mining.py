@@ -17,6 +17,7 @@ from histolog import config as C
 from histolog.config import DEFAULT, Config
 from histolog.functions.timefn import MICROS_PER_HOUR, MICROS_PER_SECOND, hour_bucket, micros_between
 from histolog.operators.timeline import neighbour
+from histolog.schema import LOG_COLUMNS
 from histolog.session import materialize
 
 CASE_ORDER = ["happened_at", "event_name", "event_type", "token_id", "token_type", "username", "workstation", "lab_ref"]
@@ -207,3 +208,39 @@ def process_order_deviations(log: DataFrame, percent: int = 90) -> DataFrame:
     prior_at = F.get(F.filter("steps", lambda s: s["event_name"] == F.col("prior_activity")), F.lit(0))["at"]
     needed = needed.withColumn("prior_at", prior_at).where(F.col("prior_at").isNull() | (F.col("prior_at") >= F.col("reached_at")))
     return needed.select("requisitionid", "activity", "prior_activity", "reached_at", "prior_at", "normal_share")
+
+
+def event_log_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Log rows whose number of copies differs between two versions of a log, with both numbers.
+
+    Rows are the same if all ten columns are, null counting as equal to null.  An event that was revised
+    therefore shows twice, as it was and as it is.
+    """
+    count = lambda log, b, a: log.select(*LOG_COLUMNS, F.lit(b).alias("b"), F.lit(a).alias("a"))
+    both = count(before, 1, 0).unionAll(count(after, 0, 1)).groupBy(*LOG_COLUMNS)
+    return both.agg(F.sum("b").alias("copies_before"), F.sum("a").alias("copies_after")).where("copies_before != copies_after")
+
+
+def activity_queues(log: DataFrame) -> DataFrame:
+    """Blocks and slides that wait in front of each activity at every full hour, and the longest wait so far.
+
+    An item waits for an activity from its last event before it first gets there.  Waits that span the
+    same hours are merged before they are spread over these, so the rows to spread depend on the length
+    of the log in time, not on the number of items.
+    """
+    item = ["token_type", "token_id"]
+    timed = log.where(F.col("token_type").isin(C.BLOCK_TOKEN, C.SLIDE_TOKEN) & F.col("token_id").isNotNull() & F.col("happened_at").isNotNull())
+    entries = timed.groupBy(*item, "event_name").agg(F.min("happened_at").alias("entered"))
+    entries = entries.groupBy(*item).agg(F.collect_list(F.struct("event_name", "entered")).alias("entries"))
+    times = timed.select(*item, F.col("happened_at").alias("at")).distinct()
+    later = F.filter("entries", lambda e: e["entered"] > F.col("at"))
+    waits = times.join(entries, item).select(*item, "at", F.inline(later)).groupBy(*item, "event_name", "entered").agg(F.max("at").alias("since"))
+
+    hour = lambda c: F.date_trunc("hour", c).cast("timestamp_ntz")
+    full = lambda c: F.when(hour(c) == F.col(c), F.col(c)).otherwise(F.timestamp_add("HOUR", F.lit(1), hour(c)))
+    spans = waits.select("event_name", "since", full("since").alias("first"), F.timestamp_add("HOUR", F.lit(-1), full("entered")).alias("last")).where("first <= last")
+    spans = spans.groupBy("event_name", "first", "last").agg(F.count(F.lit(1)).alias("n"), F.min("since").alias("since"))
+    hours = spans.select("event_name", "n", "since", F.explode(F.sequence("first", "last", F.expr("interval 1 hour"))).alias("hour_at"))
+    queues = hours.groupBy("event_name", "hour_at").agg(F.sum("n").alias("waiting"), F.min("since").alias("since"))
+    waited = micros_between("since", "hour_at") / F.lit(float(MICROS_PER_HOUR))
+    return queues.select("event_name", "hour_at", "waiting", waited.alias("longest_wait_hours"))

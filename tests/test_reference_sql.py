@@ -69,6 +69,8 @@ PAIRS = {
     "case_waiting_times": L.CASE_WAITING_TIMES_SQL,
     "technician_weekly_throughput": L.TECHNICIAN_WEEKLY_THROUGHPUT_SQL,
     "stain_turnaround": L.STAIN_TURNAROUND_SQL,
+    "activity_queues": L.ACTIVITY_QUEUES_SQL,
+    "event_log_changes": L.EVENT_LOG_CHANGES_SQL,
     "streaming_row_activities": L.STREAMING_ROW_ACTIVITIES_SQL,
     "streaming_case_progress": L.STREAMING_CASE_PROGRESS_SQL,
     "streaming_hourly_counts": L.STREAMING_HOURLY_COUNTS_SQL,

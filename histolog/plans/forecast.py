@@ -57,9 +57,11 @@ def progress(cases: DataFrame, events: DataFrame, cfg: Config = DEFAULT) -> Data
         "decalcified": [cfg.decalcination_category],
     }
     known = events.join(cases.select("requisitionid", moment().alias("_moment")), "requisitionid").where("happened_at <= _moment")
-    tokens = [F.approx_count_distinct(F.when(F.col("eventcategory").isin(codes), F.col("tokenid")), 0.02).cast("double").alias(c) for c, codes in steps.items()]
-    idle = (epoch_micros(F.first("_moment")) - epoch_micros(F.max("happened_at"))) / F.lit(float(MICROS_PER_HOUR))
-    seen = known.groupBy("requisitionid").agg(*tokens, F.count(F.lit(1)).cast("double").alias("rows"), idle.alias("idle"))
+    # Each token is first reduced to the steps it reached, so that no case needs a set or sketch of its tokens.
+    reached = [F.max(F.when(F.col("eventcategory").isin(codes) & F.col("tokenid").isNotNull(), 1).otherwise(0)).alias(c) for c, codes in steps.items()]
+    tokens = known.groupBy("requisitionid", "tokenid").agg(*reached, F.count(F.lit(1)).alias("rows"), F.min("_moment").alias("_moment"), F.max("happened_at").alias("_last"))
+    idle = (epoch_micros(F.min("_moment")) - epoch_micros(F.max("_last"))) / F.lit(float(MICROS_PER_HOUR))
+    seen = tokens.groupBy("requisitionid").agg(*[F.sum(c).cast("double").alias(c) for c in [*steps, "rows"]], idle.alias("idle"))
     share = lambda done, of: (F.col(done) / F.greatest(F.col(of), F.lit(1.0))).alias(f"{done}_share")
     seen = seen.select("*", share("sectioned", "embedded"), share("stained", "sectioned"), share("scanned", "stained"), share("embedded", "processed"))
     calendar = [F.dayofweek(moment()).cast("double").alias("weekday"), F.hour(moment()).cast("double").alias("hour")]

@@ -17,6 +17,7 @@ from histolog.functions.timefn import (
 )
 from histolog.operators.timeline import gap_to_next, previous_action
 from histolog.schema import EVENT_COLUMNS
+from histolog.session import spread
 
 
 def event_timestamps(events: DataFrame) -> DataFrame:
@@ -68,8 +69,12 @@ def approx_distinct_cases_per_day(events: DataFrame, rsd: float = 0.01) -> DataF
 
 
 def duplicate_rows(events: DataFrame, at_least: int = 1) -> DataFrame:
-    """Distinct rows over the eleven columns (nulls equal) with their number of copies."""
-    g = events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct rows over the eleven columns (nulls equal) with their number of copies.
+
+    Few rows repeat, so they are dealt out before they are counted: a task that counted the rows of
+    its own files first would only hold them all in memory.
+    """
+    g = spread(events.select(*EVENT_COLUMNS), *EVENT_COLUMNS).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return g.where(F.col("copies") >= at_least) if at_least > 1 else g
 
 

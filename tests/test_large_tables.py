@@ -4,7 +4,18 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from histolog.plans import forecast
+from histolog import schema as S
+from histolog.plans import audit, forecast
+from histolog.session import SHARE_BYTES, spread
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def audit_rows(spark, n):
+    given = {"eventid": F.lit("START"), "eventdate": F.lit(datetime.date(2024, 1, 1)), "eventtime": F.col("id"), "requisitionid": F.lit(1)}
+    return spark.range(n).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in S.LIS_EVENTS.fields])
 
 
 def test_tokens_of_a_large_case_are_counted_exactly(spark):
@@ -18,3 +29,16 @@ def test_tokens_of_a_large_case_are_counted_exactly(spark):
     )
     seen = forecast.progress(cases, rows).first()
     assert (seen["processed"], seen["rows"], seen["idle"], seen["scanned"]) == (2000.0, 9000.0, 48.0, 0.0)
+
+
+def test_larger_tables_are_dealt_to_more_tasks(spark):
+    rows = spark.range(100 * SHARE_BYTES // 8)
+    assert spread(rows, "id").rdd.getNumPartitions() == 100
+
+
+def test_repeated_rows_are_counted_after_they_were_dealt_out(spark, tmp_path):
+    audit_rows(spark, 10).write.parquet(f"{tmp_path}/rows")
+    counted = audit.dedupe_lis_events(spark.read.parquet(f"{tmp_path}/rows"))
+    steps = plan(counted)
+    assert steps.rindex("HashAggregate") < steps.index("Exchange hashpartitioning")
+    assert counted.count() == 10

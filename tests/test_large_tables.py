@@ -42,3 +42,11 @@ def test_repeated_rows_are_counted_after_they_were_dealt_out(spark, tmp_path):
     steps = plan(counted)
     assert steps.rindex("HashAggregate") < steps.index("Exchange hashpartitioning")
     assert counted.count() == 10
+
+
+def test_repeated_rows_are_reported_after_they_were_dealt_out(spark, tmp_path):
+    audit_rows(spark, 10).union(audit_rows(spark, 3)).write.parquet(f"{tmp_path}/rows")
+    repeated = audit.duplicate_event_rows(spark.read.parquet(f"{tmp_path}/rows"))
+    steps = plan(repeated)
+    assert steps.rindex("HashAggregate") < steps.index("Exchange hashpartitioning")
+    assert sorted((r["eventtime"], r["copies"]) for r in repeated.collect()) == [(0, 2), (1, 2), (2, 2)]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from histolog import schema as S
 from histolog.plans import audit, forecast
+from histolog.plans.staging import stage_events
 from histolog.session import SHARE_BYTES, spread
 from histolog.sources.store import fresh_rows
 
@@ -57,3 +58,10 @@ def test_only_the_delivery_is_made_distinct_before_it_is_compared(spark):
     found = fresh_rows(audit_rows(spark, 10), audit_rows(spark, 12), S.EVENT_COLUMNS)
     assert plan(found).count("HashAggregate") == 2
     assert sorted(r["eventtime"] for r in found.collect()) == [10, 11]
+
+
+def test_rows_are_staged_by_the_tasks_that_read_them(spark, tmp_path):
+    rows = audit_rows(spark, 9).withColumn("eventcategory", F.lit("SKAN")).withColumn("happened_at", F.lit(None).cast("timestamp_ntz"))
+    staged = stage_events(rows.coalesce(3), f"{tmp_path}/staged")
+    assert len(list(tmp_path.glob("staged/_family=scanning/*.parquet"))) == 3
+    assert staged.where("_family = 'scanning'").count() == 9

@@ -30,17 +30,22 @@ def neighbour(
     (or next) row of the same key's timeline; null at the timeline's edge."""
     keys = list(key) + [bucket]
     previous = direction == "previous"
-    shift = F.lag if previous else F.lead
+    shift, back = (F.lag, F.lead) if previous else (F.lead, F.lag)
     w = Window.partitionBy(*keys).orderBy(*order)
     out = df.select(
         "*",
         *[shift(F.col(v)).over(w).alias(prefix + v) for v in values],
         shift(F.lit(True)).over(w).alias("_inside"),
+        back(F.lit(True)).over(w).alias("_followed"),
     )
-    edge = F.max if previous else F.min
-    fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)] + [F.col(v).alias(f"_v{i}") for i, v in enumerate(values)]
-    # Derived from ``out`` so that both uses share the window's exchange.
-    ends = out.groupBy(*keys).agg(edge(F.struct(*fields)).alias("_end"))
+    fields = [F.col(v).alias(f"_v{i}") for i, v in enumerate(values)]
+    if set(df.columns) <= {*keys, *order, *values}:
+        # Both uses of ``out`` read the same columns, so they share the window's exchange.
+        ends = out.where(F.col("_followed").isNull()).select(*keys, F.struct(*fields).alias("_end"))
+    else:
+        # The rows would be dealt out again for this; one row per bucket and task is less.
+        edge = F.max if previous else F.min
+        ends = df.groupBy(*keys).agg(edge(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *fields)).alias("_end"))
     wb = Window.partitionBy(*key).orderBy(bucket)
     carry = ends.select(*keys, shift(F.col("_end")).over(wb).alias("_carry"))
     out = out.join(carry, on=keys, how="left")
@@ -48,7 +53,7 @@ def neighbour(
         out = out.withColumn(
             prefix + v, F.when(F.col("_inside").isNull(), F.col("_carry")[f"_v{i}"]).otherwise(F.col(prefix + v))
         )
-    return out.drop("_inside", "_carry")
+    return out.drop("_inside", "_followed", "_carry")
 
 
 def neighbours(

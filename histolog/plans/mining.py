@@ -56,7 +56,8 @@ def activity_durations(log: DataFrame) -> DataFrame:
 
 
 def _consecutive(log: DataFrame, cfg: Config, values: list[str]) -> DataFrame:
-    return neighbour(_timed_cases(log, cfg), ["requisitionid"], CASE_ORDER, values, "_bucket", "previous")
+    timed = _timed_cases(log, cfg).select("requisitionid", "_bucket", *CASE_ORDER)
+    return neighbour(timed, ["requisitionid"], CASE_ORDER, values, "_bucket", "previous")
 
 
 def directly_follows_counts(log: DataFrame, cfg: Config = DEFAULT) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from histolog import schema as S
-from histolog.plans import audit, forecast
+from histolog.plans import audit, forecast, mining
 from histolog.plans.staging import stage_events
 from histolog.session import SHARE_BYTES, spread
 from histolog.sources.store import fresh_rows
@@ -65,3 +65,24 @@ def test_rows_are_staged_by_the_tasks_that_read_them(spark, tmp_path):
     staged = stage_events(rows.coalesce(3), f"{tmp_path}/staged")
     assert len(list(tmp_path.glob("staged/_family=scanning/*.parquet"))) == 3
     assert staged.where("_family = 'scanning'").count() == 9
+
+
+def made_up_log(spark, path):
+    """A log of two cases; the events of case 1 at noon differ only in what is no part of a step."""
+    noon = datetime.datetime(2024, 1, 1, 12)
+    days = lambda n: noon + datetime.timedelta(days=n)
+    rows = [
+        (20, 1, noon, 1, 5, 1, 0, 7, "b", None),
+        (20, 1, noon, 1, 4, 1, 0, 8, "a", None),
+        (30, 2, days(1), 1, 4, 1, 0, 9, "a", None),
+        (31, 3, days(40), 1, 4, 1, 0, 7, "a", None),
+        (20, 1, None, 2, 4, 1, 0, 7, "a", None),
+    ]
+    spark.createDataFrame(rows, S.EVENT_LOG).write.parquet(path)
+    return spark.read.schema(S.EVENT_LOG).parquet(path)
+
+
+def test_handovers_deal_the_log_out_once(spark, tmp_path):
+    found = mining.handover_counts(made_up_log(spark, f"{tmp_path}/log"))
+    assert sorted(map(tuple, found.collect())) == [(7, 9, 1), (8, 7, 1), (9, 7, 1)]
+    assert "ReusedExchange" in plan(found)

@@ -86,21 +86,17 @@ def trace_variants(log: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
 
     Steps are first joined per (case, time bucket) in order, then the bucket
     strings per case in bucket order, so no single sort holds a whole case.
-    Cases whose rows all lack a time have the empty variant.
+    Cases whose rows all lack a time have the empty variant.  Events that agree in
+    time, activity and type are the same step, so no other column decides the order.
     """
-    timed = _timed_cases(log, cfg)
-    step = F.concat(F.col("event_name").cast("string"), F.lit(":"), F.col("event_type").cast("string"))
-    keyed = timed.select(
-        "requisitionid", "_bucket", F.struct(*[F.col(c) for c in CASE_ORDER], step.alias("step")).alias("s")
-    )
-    per_bucket = keyed.groupBy("requisitionid", "_bucket").agg(F.array_sort(F.collect_list("s")).alias("steps"))
-    per_bucket = per_bucket.select(
-        "requisitionid", "_bucket", F.concat_ws(",", F.transform("steps", lambda s: s["step"])).alias("part")
-    )
-    per_case = per_bucket.groupBy("requisitionid").agg(F.array_sort(F.collect_list(F.struct("_bucket", "part"))).alias("parts"))
-    timed_variants = per_case.select("requisitionid", F.concat_ws(",", F.transform("parts", lambda p: p["part"])).alias("variant"))
-    all_cases = log.where(F.col("requisitionid").isNotNull()).select("requisitionid").distinct()
-    variants = all_cases.join(timed_variants, "requisitionid", "left").select(F.coalesce("variant", F.lit("")).alias("variant"))
+    known = log.where(F.col("requisitionid").isNotNull()).withColumn("_bucket", hour_bucket("happened_at", 7 * cfg.timeline_bucket_hours))
+    timed = F.col("_bucket").isNotNull()
+    step = F.when(timed, F.struct("happened_at", "event_name", "event_type"))
+    per_bucket = known.groupBy("requisitionid", "_bucket").agg(F.array_sort(F.collect_list(step)).alias("steps"))
+    text = lambda s: F.concat(s["event_name"].cast("string"), F.lit(":"), s["event_type"].cast("string"))
+    part = F.struct("_bucket", F.concat_ws(",", F.transform("steps", text)).alias("part"))
+    per_case = per_bucket.groupBy("requisitionid").agg(F.array_sort(F.collect_list(F.when(timed, part))).alias("parts"))
+    variants = per_case.select(F.concat_ws(",", F.col("parts.part")).alias("variant"))
     return variants.groupBy("variant").agg(F.count(F.lit(1)).alias("cases"))
 
 

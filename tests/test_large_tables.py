@@ -82,6 +82,12 @@ def made_up_log(spark, path):
     return spark.read.schema(S.EVENT_LOG).parquet(path)
 
 
+def test_variants_read_only_what_makes_a_step(spark, tmp_path):
+    found = mining.trace_variants(made_up_log(spark, f"{tmp_path}/log"))
+    assert "workstation" not in plan(found) and "token_id" not in plan(found)
+    assert sorted(map(tuple, found.collect())) == [("", 1), ("20:1,20:1,30:2,31:3", 1)]
+
+
 def test_handovers_deal_the_log_out_once(spark, tmp_path):
     found = mining.handover_counts(made_up_log(spark, f"{tmp_path}/log"))
     assert sorted(map(tuple, found.collect())) == [(7, 9, 1), (8, 7, 1), (9, 7, 1)]

@@ -67,6 +67,11 @@ def test_rows_are_staged_by_the_tasks_that_read_them(spark, tmp_path):
     assert staged.where("_family = 'scanning'").count() == 9
 
 
+def test_dealt_out_rows_are_not_put_together_again(spark):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spread(spark.range(1000), "id").rdd.getNumPartitions() == least
+
+
 def made_up_log(spark, path):
     """A log of two cases; the events of case 1 at noon differ only in what is no part of a step."""
     noon = datetime.datetime(2024, 1, 1, 12)

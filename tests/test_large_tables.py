@@ -5,10 +5,12 @@ import datetime
 from pyspark.sql import functions as F
 
 from histolog import schema as S
-from histolog.plans import audit, forecast, mining
+from histolog.config import DEFAULT
+from histolog.plans import audit, forecast, ingest, mining
 from histolog.plans.staging import stage_events
 from histolog.session import SHARE_BYTES, spread
 from histolog.sources.store import fresh_rows
+from histolog.streaming.jobs import streaming_event_log
 
 
 def plan(df):
@@ -97,3 +99,14 @@ def test_handovers_deal_the_log_out_once(spark, tmp_path):
     found = mining.handover_counts(made_up_log(spark, f"{tmp_path}/log"))
     assert sorted(map(tuple, found.collect())) == [(7, 9, 1), (8, 7, 1), (9, 7, 1)]
     assert "ReusedExchange" in plan(found)
+
+
+def test_first_rows_of_a_stream_are_translated_without_a_search_for_changes(spark, tmp_path, monkeypatch):
+    registrations = audit_rows(spark, 3).withColumn("eventid", F.lit(DEFAULT.registration_code))
+    registrations.write.parquet(f"{tmp_path}/lis_events.parquet")
+    spark.createDataFrame([], S.LIS_ACCESS_RAW).write.parquet(f"{tmp_path}/lis_access.parquet")
+    searched = []
+    monkeypatch.setattr(ingest, "changed_scopes", lambda *given: searched.append(given))
+    found = streaming_event_log(spark, str(tmp_path), f"{tmp_path}/out")
+    assert [(r["event_name"], r["requisitionid"]) for r in found.collect()] == [(20, 1)] * 3
+    assert not searched

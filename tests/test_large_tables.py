@@ -10,6 +10,7 @@ from histolog.plans import audit, forecast, ingest, mining
 from histolog.plans.staging import stage_events
 from histolog.session import SHARE_BYTES, spread
 from histolog.sources.store import fresh_rows
+from histolog.sources.xes import read_xes, write_xes
 from histolog.streaming.jobs import streaming_event_log
 
 
@@ -110,3 +111,19 @@ def test_first_rows_of_a_stream_are_translated_without_a_search_for_changes(spar
     found = streaming_event_log(spark, str(tmp_path), f"{tmp_path}/out")
     assert [(r["event_name"], r["requisitionid"]) for r in found.collect()] == [(20, 1)] * 3
     assert not searched
+
+
+def test_a_large_xes_document_is_read_by_several_tasks(spark, tmp_path):
+    log = made_up_log(spark, f"{tmp_path}/log").where("requisitionid = 1")
+    cases = log.withColumn("requisitionid", F.explode(F.sequence(F.lit(1), F.lit(50)).cast("array<long>"))).coalesce(1)
+    path = write_xes(cases, f"{tmp_path}/xes", ["happened_at", "username"])
+    whole = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(whole)
+    spark.conf.set(whole, "4k")
+    try:
+        found = read_xes(spark, path)
+        documents = len(list((tmp_path / "xes").glob("*.xes")))
+        assert found.rdd.getNumPartitions() > 2 * documents
+        assert sorted((int(r["trace"]), r["position"], r["resource"]) for r in found.collect()) == [(case, k, user) for case in range(1, 51) for k, user in enumerate("7897", 1)]
+    finally:
+        spark.conf.set(whole, before)

@@ -8,6 +8,7 @@ from histolog import schema as S
 from histolog.config import DEFAULT, Config
 from histolog.plans.audit import validate
 from histolog.plans.translate import translate_all
+from histolog.session import spread
 from histolog.sources.lis import normalize_access, read_source, with_event_time
 from histolog.sources.sinks import write_partitioned_log
 from histolog.sources.store import TableVersions, content_id
@@ -33,7 +34,7 @@ def run_nightly(spark: SparkSession, deliveries: list[DataFrame], access: DataFr
     passing, failing = validate(rows, cfg)
     tables = {name: f"{folder}/{name}" for name in ("quarantine", "events", "access", "log")}
     failing.write.parquet(tables["quarantine"])
-    passing.distinct().write.parquet(tables["events"])
+    distinct_rows(passing).write.parquet(tables["events"])
     access.select(*S.LIS_ACCESS_RAW.fieldNames()).distinct().write.parquet(tables["access"])
 
     events = read_source(spark, tables["events"], S.LIS_EVENTS)
@@ -52,6 +53,11 @@ def run_nightly(spark: SparkSession, deliveries: list[DataFrame], access: DataFr
     return published
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Equal rows once.  Few repeat, so they are dealt out first, and no task holds more than its share."""
+    return spread(rows, *rows.columns).distinct()
+
+
 def published_log(spark: SparkSession, root: str) -> DataFrame:
     """The event log of the last run that ended."""
     tables = TableVersions(spark, root).current()["meta"]["tables"]

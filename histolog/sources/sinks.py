@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histolog.schema import LOG_COLUMNS
+from histolog.session import shares
 
 
 def repartition_write(
@@ -47,9 +48,10 @@ def write_partitioned_log(log: DataFrame, path: str, mode: str = "errorifexists"
     partitions present in ``log``; rows without a time go to the null-date
     partition.  Rows are range-partitioned on (activity, date, case) first, so
     each task writes a contiguous run of folders (about one file per folder) and
-    a busy activity-day is split between tasks by case.
+    a busy activity-day is split between tasks by case.  A larger log means more
+    tasks, as each sorts its rows by folder and should do so in memory.
     """
-    out = with_event_date(log).repartitionByRange("event_name", "event_date", "requisitionid")
+    out = with_event_date(log).repartitionByRange(shares(log), "event_name", "event_date", "requisitionid")
     (
         out.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")

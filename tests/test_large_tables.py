@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from histolog import schema as S
 from histolog.config import DEFAULT
-from histolog.plans import audit, forecast, ingest, mining
+from histolog import session
+from histolog.plans import audit, forecast, ingest, mining, nightly
 from histolog.plans.staging import stage_events
 from histolog.session import SHARE_BYTES, spread
+from histolog.sources.sinks import write_partitioned_log
 from histolog.sources.store import fresh_rows
 from histolog.sources.xes import read_xes, write_xes
 from histolog.streaming.jobs import streaming_event_log
@@ -57,6 +59,22 @@ def test_repeated_rows_are_reported_after_they_were_dealt_out(spark, tmp_path):
     assert sorted((r["eventtime"], r["copies"]) for r in repeated.collect()) == [(0, 2), (1, 2), (2, 2)]
 
 
+def test_nightly_rows_are_dealt_out_before_repeats_go(spark):
+    kept = nightly.distinct_rows(audit_rows(spark, 10).union(audit_rows(spark, 3)))
+    steps = plan(kept)
+    assert steps.rindex("HashAggregate") < steps.index("Exchange hashpartitioning")
+    assert kept.count() == 10
+
+
+def test_a_larger_log_is_written_by_more_tasks(spark, tmp_path, monkeypatch):
+    at = F.lit(datetime.datetime(2024, 5, 1, 9)).cast("timestamp_ntz")
+    given = {"event_name": F.lit(20), "happened_at": at, "requisitionid": F.col("id")}
+    log = spark.range(2000).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in S.EVENT_LOG.fields])
+    monkeypatch.setattr(session, "SHARE_BYTES", 800)
+    write_partitioned_log(log, f"{tmp_path}/log")
+    assert len(list(tmp_path.glob("log/event_name=20/event_date=2024-05-01/*.parquet"))) == 20
+
+
 def test_only_the_delivery_is_made_distinct_before_it_is_compared(spark):
     found = fresh_rows(audit_rows(spark, 10), audit_rows(spark, 12), S.EVENT_COLUMNS)
     assert plan(found).count("HashAggregate") == 2

@@ -11,7 +11,7 @@ from histolog.plans import audit, forecast, ingest, mining, nightly
 from histolog.plans.staging import stage_events
 from histolog.session import SHARE_BYTES, spread
 from histolog.sources.sinks import write_partitioned_log
-from histolog.sources.store import fresh_rows
+from histolog.sources.store import AuditStore, fresh_rows, possibly_among
 from histolog.sources.xes import read_xes, write_xes
 from histolog.streaming.jobs import streaming_event_log
 
@@ -81,6 +81,20 @@ def test_only_the_delivery_is_made_distinct_before_it_is_compared(spark):
     assert sorted(r["eventtime"] for r in found.collect()) == [10, 11]
 
 
+def test_stored_rows_that_were_not_delivered_are_sorted_out_before_the_comparison(spark):
+    delivered = audit_rows(spark, 50)
+    left = possibly_among(audit_rows(spark, 20_000), delivered.union(delivered), 100)
+    assert left.where("eventtime < 50").count() == 50
+    assert left.count() < 200
+
+
+def test_an_extract_is_stored_by_the_tasks_that_read_it(spark, tmp_path):
+    store = AuditStore(spark, f"{tmp_path}/store")
+    store.initialize(audit_rows(spark, 9).coalesce(3))
+    assert len(list(tmp_path.glob("store/data/*/*.parquet"))) == 3
+    assert store.read().count() == 9
+
+
 def test_rows_are_staged_by_the_tasks_that_read_them(spark, tmp_path):
     rows = audit_rows(spark, 9).withColumn("eventcategory", F.lit("SKAN")).withColumn("happened_at", F.lit(None).cast("timestamp_ntz"))
     staged = stage_events(rows.coalesce(3), f"{tmp_path}/staged")

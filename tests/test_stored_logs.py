@@ -6,6 +6,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import compare as C
 from histolog import jobs
@@ -59,6 +60,19 @@ def test_refresh_rewrites_only_touched_buckets(spark, small_dir):
     assert Counter(C.spark_rows(log.read().select(*S.LOG_COLUMNS))) == Counter(C.spark_rows(tr.translate_all(events, access)))
 
 
+def test_versions_of_a_log_are_compared_where_their_files_differ(spark):
+    log = ingest.scoped_log_store(spark, new_folder(), buckets=16)
+    given = {"requisitionid": F.col("id"), "_scope": F.lit("case"), "_key": F.col("id")}
+    rows = spark.range(100).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in log.schema.fields])
+    log.replace(rows, [], {})
+    bucket = rows.where("_key = 7").select(log.bucket()).first()[0]
+    there = {r[0] for r in rows.where(log.bucket() == bucket).select("_key").collect()}
+    log.replace(rows.where(log.bucket() == bucket).where("_key != 7"), [bucket], {})
+    before, after = ({r["_key"] for r in version.collect()} for version in log.since(0))
+    assert before == there and after == there - {7}
+    assert log.read().count() == 99
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_refreshed_and_streamed_logs_equal_a_rebuild(spark, data_root, folder):
     d = os.path.join(data_root, folder)
